@@ -189,3 +189,100 @@ UNION ALL
 SELECT 'ordinary', row_number() OVER (ORDER BY price DESC NULLS LAST, product_id), product_id, price
 FROM ({ORDINARY_WINES})
 """
+
+WEB_POSTS_PER_SKU = f"""
+SELECT {key('sku')} AS sku, count(*) AS posts,
+       count(*) FILTER (WHERE post_type = 'product') AS product_posts,
+       count(*) FILTER (WHERE post_type = 'attachment') AS attachment_posts,
+       count(*) FILTER (WHERE post_type IS NULL OR post_type NOT IN ('product', 'attachment')) AS other_posts,
+       count(DISTINCT post_id) AS distinct_posts, max(post_modified) AS latest_modified
+FROM web_posts WHERE {key('sku')} IS NOT NULL GROUP BY 1
+"""
+
+KEY_DISTINCT_COUNTS = f"""
+SELECT 'erp_products' AS table_name, 'product_id' AS column_name, count(*) AS rows,
+       count(product_id) AS non_null, count(DISTINCT product_id) AS distinct_values FROM erp_products
+UNION ALL SELECT 'sku_links', 'product_id', count(*), count(product_id), count(DISTINCT product_id) FROM sku_links
+UNION ALL SELECT 'sku_links', 'id_web', count(*), count({key('id_web')}), count(DISTINCT {key('id_web')}) FROM sku_links
+UNION ALL SELECT 'web_posts', 'sku', count(*), count({key('sku')}), count(DISTINCT {key('sku')}) FROM web_posts
+UNION ALL SELECT 'web_posts', 'post_id', count(*), count(post_id), count(DISTINCT post_id) FROM web_posts
+"""
+
+DUPLICATE_KEY_REPORT = """
+SELECT 'erp_products' AS source, product_id, count(*) AS copies,
+       count(DISTINCT (onsale_web, CASE WHEN isnan(price) THEN NULL ELSE price END, stock_quantity, stock_status)) AS versions,
+       count(DISTINCT (onsale_web, CASE WHEN isnan(price) THEN NULL ELSE price END, stock_quantity, stock_status)) > 1 AS conflicting
+FROM erp_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'sku_links', product_id, count(*), count(DISTINCT row(id_web)), count(DISTINCT row(id_web)) > 1
+FROM sku_links WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) >= 2
+"""
+
+CLEANING_REJECTS = f"""
+WITH e AS (
+  SELECT source_file, source_row, product_id,
+         row_number() OVER (PARTITION BY product_id ORDER BY source_file DESC, source_row DESC) AS rn
+  FROM erp_products),
+l AS (
+  SELECT source_file, source_row, product_id,
+         row_number() OVER (PARTITION BY product_id ORDER BY source_file DESC, source_row DESC) AS rn
+  FROM sku_links),
+w AS (
+  SELECT source_file, source_row, {key('sku')} AS k,
+         row_number() OVER (PARTITION BY {key('sku')}
+           ORDER BY CASE WHEN post_type = 'product' THEN 0 ELSE 1 END,
+                    post_modified DESC NULLS LAST, source_file, source_row) AS rn
+  FROM web_posts)
+SELECT 'erp_products' AS source, source_file, source_row, CAST(product_id AS VARCHAR) AS key_value,
+       CASE WHEN product_id IS NULL THEN 'null_key' ELSE 'duplicate' END AS reason
+FROM e WHERE product_id IS NULL OR rn > 1
+UNION ALL
+SELECT 'sku_links', source_file, source_row, CAST(product_id AS VARCHAR),
+       CASE WHEN product_id IS NULL THEN 'null_key' ELSE 'duplicate' END
+FROM l WHERE product_id IS NULL OR rn > 1
+UNION ALL
+SELECT 'web_posts', source_file, source_row, k, CASE WHEN k IS NULL THEN 'blank_key' ELSE 'duplicate' END
+FROM w WHERE k IS NULL OR rn > 1
+"""
+
+UNMATCHED_ERP_PRODUCTS = f"""
+WITH erp AS ({ERP_CLEAN}), link AS ({LIAISON_CLEAN}), web AS ({WEB_CLEAN})
+SELECT e.product_id, e.price, l.id_web,
+       CASE WHEN l.product_id IS NULL THEN 'no_link'
+            WHEN l.id_web IS NULL THEN 'no_web_key' ELSE 'unknown_sku' END AS reason
+FROM erp e LEFT JOIN link l USING (product_id)
+WHERE l.id_web IS NULL OR l.id_web NOT IN (SELECT clean_sku FROM web)
+"""
+
+UNMATCHED_WEB_SKUS = f"""
+WITH link AS ({LIAISON_CLEAN}), web AS ({WEB_CLEAN})
+SELECT clean_sku AS sku, post_type, post_title, total_sales
+FROM web WHERE clean_sku NOT IN (SELECT id_web FROM link WHERE id_web IS NOT NULL)
+"""
+
+DANGLING_LINKS = f"""
+WITH erp AS ({ERP_CLEAN}), link AS ({LIAISON_CLEAN}), web AS ({WEB_CLEAN}),
+f AS (
+  SELECT product_id, id_web,
+         product_id IN (SELECT product_id FROM erp) AS in_erp,
+         id_web IN (SELECT clean_sku FROM web) AS sku_found
+  FROM link WHERE id_web IS NOT NULL)
+SELECT * FROM f WHERE NOT (in_erp AND sku_found)
+"""
+
+SHARED_SKU_PRODUCTS = f"""
+WITH pm AS ({PRODUCTS_MERGED}),
+c AS (SELECT sku, count(*) AS products FROM pm GROUP BY sku HAVING count(*) >= 2)
+SELECT pm.sku, pm.product_id, c.products, pm.total_sales, pm.price FROM pm JOIN c USING (sku)
+"""
+
+ATTACHMENT_ONLY_MATCHES = f"""
+SELECT product_id, sku, post_type, post_title, total_sales, post_modified
+FROM ({PRODUCTS_MERGED}) WHERE post_type IS DISTINCT FROM 'product'
+"""
+
+NORMALIZE_KEY = f"""
+SELECT 'sku_links' AS source, source_file, source_row, id_web AS raw_key, {key('id_web')} AS key FROM sku_links
+UNION ALL
+SELECT 'web_posts', source_file, source_row, sku, {key('sku')} FROM web_posts
+"""

@@ -38,9 +38,25 @@ class Expectations:
         return (self.row_counts or {}).get(table)
 
 
+def input_fingerprint(spark: SparkSession, extracts: Extracts) -> dict:
+    """Path, size and modification time of every input file (file metadata
+    only; the binary content column is never read)."""
+    out = {}
+    for k, df in extracts.items():
+        paths = sorted(df.inputFiles())
+        meta = (
+            spark.read.format("binaryFile").load(paths).select("path", "length", F.col("modificationTime").cast("string"))
+            if paths
+            else None
+        )
+        out[k] = sorted(tuple(r) for r in meta.collect()) if meta is not None else []
+    return out
+
+
 def run_tag_for(extracts: Extracts, expectations: Expectations, extra: str = "") -> str:
     """A tag for one logical run: the input files and the parameters."""
-    files = {k: sorted(df.inputFiles()) for k, df in extracts.items()}
+    spark = extracts.erp.sparkSession
+    files = input_fingerprint(spark, extracts)
     payload = json.dumps(
         {"files": files, "counts": expectations.row_counts, "total": expectations.total_revenue, "extra": extra},
         sort_keys=True,

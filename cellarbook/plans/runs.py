@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cellarbook import schemas
 from cellarbook.operators import analytics, clean, joins, quality, ranking, revenue, stats
 from cellarbook.sources.extracts import Extracts, read_extracts
-from cellarbook.sources.store import TableStore, stage_table
+from cellarbook.sources.store import TableStore
+from cellarbook.sources.store import stage_table as store_table
 
 
 class Catalogue:
@@ -63,7 +64,7 @@ def _store(spark: SparkSession) -> TableStore:
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return stage_table(_store(spark), name, df)
+    return store_table(_store(spark), name, df)
 
 
 # --- keys and typing -------------------------------------------------------
@@ -225,3 +226,276 @@ def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_variance(Catalogue(spark, data_dir).merged)
+
+
+# --- profiles and diagnostics ----------------------------------------------
+
+
+def inspect_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and missing-value counts per column of the three raw extracts."""
+    from cellarbook.operators.profile import source_profile
+    from cellarbook.sources.extracts import EXTRACT_TABLES, read_table
+
+    parts = [source_profile(read_table(spark, data_dir, t), t) for t in EXTRACT_TABLES.values()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def key_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.functions.keys import normalize_key as nk
+    from cellarbook.operators.profile import key_distinct_counts as kdc
+
+    raw = read_extracts(spark, data_dir)
+    return kdc(
+        [
+            ("erp_products", "product_id", raw.erp, F.col("product_id")),
+            ("sku_links", "product_id", raw.links, F.col("product_id")),
+            ("sku_links", "id_web", raw.links, nk("id_web")),
+            ("web_posts", "sku", raw.web, nk("sku")),
+            ("web_posts", "post_id", raw.web, F.col("post_id")),
+        ]
+    )
+
+
+def web_posts_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.operators.profile import web_posts_per_sku as per_sku
+
+    return per_sku(read_extracts(spark, data_dir).web)
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.operators.profile import duplicate_keys
+
+    raw = read_extracts(spark, data_dir)
+    return duplicate_keys(
+        raw.erp, "erp_products", "product_id", ["onsale_web", "price", "stock_quantity", "stock_status"]
+    ).unionByName(duplicate_keys(raw.links, "sku_links", "product_id", ["id_web"]))
+
+
+def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows left out by cleaning, written as a quarantine table."""
+    from cellarbook.operators.diagnostics import cleaning_rejects as rejects
+
+    raw = read_extracts(spark, data_dir)
+    return _written(spark, "cleaning_rejects", rejects(raw.erp, raw.links, raw.web))
+
+
+def unmatched_erp_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.operators.diagnostics import unmatched_erp_products as unmatched
+
+    c = Catalogue(spark, data_dir)
+    return unmatched(c.erp_clean, c.liaison_clean, c.web_clean)
+
+
+def unmatched_web_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.operators.diagnostics import unmatched_web_skus as unmatched
+
+    c = Catalogue(spark, data_dir)
+    return unmatched(c.liaison_clean, c.web_clean)
+
+
+def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.operators.diagnostics import dangling_links as dangling
+
+    c = Catalogue(spark, data_dir)
+    return dangling(c.erp_clean, c.liaison_clean, c.web_clean)
+
+
+def shared_sku_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.operators.diagnostics import shared_sku_products as shared
+
+    return shared(Catalogue(spark, data_dir).merged)
+
+
+def attachment_only_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.operators.diagnostics import attachment_only_matches as attachments
+
+    return attachments(Catalogue(spark, data_dir).merged)
+
+
+def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows at every stage, from raw extracts to segments, in one job.
+
+    Segment counts are NULL when segmentation would be refused (empty table
+    or constant prices)."""
+    c = Catalogue(spark, data_dir)
+    merged = c.merged
+    st = stats.collect_price_stats(merged)
+    refused = st.products == 0 or st.constant
+    premium_flag = stats.threshold_flag(stats.zscore("price", st))
+    stages_ = [
+        ("raw_erp", c.raw.erp),
+        ("raw_liaison", c.raw.links),
+        ("raw_web", c.raw.web),
+        ("erp_clean", c.erp_clean),
+        ("liaison_clean", c.liaison_clean),
+        ("web_without_missing_sku", clean.web_without_missing_sku(c.raw.web)),
+        ("web_clean", c.web_clean),
+        ("products_merged", merged),
+        ("revenue_by_product", c.revenue),
+    ]
+    parts = [
+        df.agg(F.lit(i + 1).alias("stage_order"), F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for i, (name, df) in enumerate(stages_)
+    ]
+    for i, (name, flag) in enumerate((("premium_wines", premium_flag), ("ordinary_wines", ~premium_flag))):
+        n = F.lit(None).cast("long") if refused else F.count_if(flag)
+        parts.append(merged.agg(F.lit(10 + i).alias("stage_order"), F.lit(name).alias("table_name"), n.alias("row_count")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(F.col("stage_order").cast("int"), "table_name", F.col("row_count").cast("long"))
+
+
+# --- staged jobs, storage and deliverables ---------------------------------
+
+
+def _job(spark: SparkSession, data_dir: str):
+    """Stage context, extracts and publication store of one run over
+    ``data_dir``; stages that this run already committed are reused."""
+    from cellarbook.plans.reconcile import Expectations, run_tag_for
+    from cellarbook.plans.stages import StageContext
+
+    extracts = read_extracts(spark, data_dir)
+    tag = run_tag_for(extracts, Expectations())
+    ctx = StageContext(TableStore.default(spark, "catalog"), tag)
+    return ctx, extracts, TableStore.default(spark, "deliverables")
+
+
+def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the web export as raw_web twice; the second write replaces the
+    first whole.  Returns the table as read back."""
+    store = TableStore.default(spark, "staging")
+    web = read_extracts(spark, data_dir).web
+    store_table(store, "raw_web", web)
+    return store_table(store, "raw_web", web)
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.plans import stages
+
+    ctx, extracts, _ = _job(spark, data_dir)
+    return stages.load_staging(ctx, extracts)
+
+
+def clean_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.plans import stages
+
+    ctx, extracts, _ = _job(spark, data_dir)
+    stages.load_staging(ctx, extracts)
+    return stages.clean_sources(ctx)
+
+
+def _through_merge(spark: SparkSession, data_dir: str):
+    from cellarbook.plans import stages
+
+    ctx, extracts, publish = _job(spark, data_dir)
+    stages.load_staging(ctx, extracts)
+    stages.clean_sources(ctx)
+    merge = stages.merge_and_revenue(ctx, enforce=False)
+    return ctx, publish, merge
+
+
+def merge_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merge report row; it is returned whether or not the uniqueness
+    checks pass (the staged job itself raises on a failure)."""
+    _, _, merge = _through_merge(spark, data_dir)
+    return merge.as_frame(spark)
+
+
+def _through_segments(spark: SparkSession, data_dir: str):
+    from cellarbook.plans import stages
+
+    ctx, publish, _ = _through_merge(spark, data_dir)
+    seg = stages.segment_wines(ctx, enforce=True)
+    return ctx, publish, seg
+
+
+def segment_wines(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, seg = _through_segments(spark, data_dir)
+    return seg.as_frame(spark)
+
+
+def export_deliverables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish report and CSV segments; one row per deliverable."""
+    from cellarbook.plans import stages
+
+    ctx, publish, _ = _through_segments(spark, data_dir)
+    counts = stages.publish_deliverables(ctx, publish)
+    return spark.createDataFrame(list(counts.items()), "deliverable string, data_rows bigint")
+
+
+def check_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.plans import stages
+    from cellarbook.plans.reconcile import check_export as audit
+
+    ctx, publish, _ = _through_segments(spark, data_dir)
+    stages.publish_deliverables(ctx, publish)
+    return audit(spark, publish, ctx.store)
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both segment CSV files and return their lines."""
+    from cellarbook.sources import delimited
+
+    ctx, publish, _ = _through_segments(spark, data_dir)
+    version, folder = publish.new_version("csv_export")
+    parts = []
+    for seg in ("premium", "ordinary"):
+        df = ctx.store.read(f"{seg}_wines")
+        delimited.write_csv(df, f"{folder}/{seg}_wines.csv", ranking.price_order())
+        parts.append(delimited.csv_lines(df, ranking.price_order()).select(F.lit(seg).alias("segment"), "line_no", "line"))
+    publish.commit("csv_export", version, ctx.run_tag)
+    return parts[0].unionByName(parts[1])
+
+
+def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report parts and return the detail part as written."""
+    from cellarbook.sources.report import read_report_part, report_detail, write_report
+
+    ctx, publish, _ = _through_segments(spark, data_dir)
+    s = ctx.store
+    rev = s.read("revenue_by_product")
+    summary = analytics.kpi_summary(s.read("total_revenue"), rev, s.read("premium_wines"), s.read("ordinary_wines"))
+    version, folder = publish.new_version("report")
+    write_report(summary, report_detail(rev), folder)
+    publish.commit("report", version, ctx.run_tag)
+    return read_report_part(spark, folder, "revenue_by_product")
+
+
+def reconcile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole monthly reconciliation; returns its check rows.  When a
+    blocking check fails nothing is published and the reported rows are
+    returned."""
+    from cellarbook.plans.reconcile import reconcile_catalog as reconcile
+
+    return _checked(spark, lambda: reconcile(spark, read_extracts(spark, data_dir), *_roots(spark, "reconcile")))
+
+
+def reconcile_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the reconciliation after its merge stage, start it again with the
+    same inputs, and return the check rows of the completed run."""
+    import uuid
+
+    from cellarbook.plans.reconcile import reconcile_catalog as reconcile
+
+    roots = _roots(spark, "restart")
+    tag = "restart-" + uuid.uuid4().hex[:12]
+    try:
+        reconcile(spark, read_extracts(spark, data_dir), *roots, run_tag=tag, stop_after="merge_and_revenue")
+    except InterruptedError:
+        pass
+    return _checked(spark, lambda: reconcile(spark, read_extracts(spark, data_dir), *roots, run_tag=tag))
+
+
+def _roots(spark: SparkSession, name: str) -> tuple[str, str]:
+    from cellarbook.config import join_path, warehouse_root
+
+    base = join_path(warehouse_root(spark), name)
+    return join_path(base, "tables"), join_path(base, "deliverables")
+
+
+def _checked(spark: SparkSession, job) -> DataFrame:
+    try:
+        return job()
+    except quality.CheckFailed as failed:
+        return spark.createDataFrame([tuple(r) for r in failed.rows], schemas.CHECK_SCHEMA)

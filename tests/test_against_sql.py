@@ -26,6 +26,16 @@ CASES = {
     "premium_threshold_sweep": (runs.premium_threshold_sweep, expected_sql.PREMIUM_THRESHOLD_SWEEP),
     "revenue_pareto": (runs.revenue_pareto, expected_sql.REVENUE_PARETO),
     "export_order": (runs.export_order, expected_sql.EXPORT_ORDER),
+    "web_posts_per_sku": (runs.web_posts_per_sku, expected_sql.WEB_POSTS_PER_SKU),
+    "key_distinct_counts": (runs.key_distinct_counts, expected_sql.KEY_DISTINCT_COUNTS),
+    "duplicate_key_report": (runs.duplicate_key_report, expected_sql.DUPLICATE_KEY_REPORT),
+    "cleaning_rejects": (runs.cleaning_rejects, expected_sql.CLEANING_REJECTS),
+    "unmatched_erp_products": (runs.unmatched_erp_products, expected_sql.UNMATCHED_ERP_PRODUCTS),
+    "unmatched_web_skus": (runs.unmatched_web_skus, expected_sql.UNMATCHED_WEB_SKUS),
+    "dangling_links": (runs.dangling_links, expected_sql.DANGLING_LINKS),
+    "shared_sku_products": (runs.shared_sku_products, expected_sql.SHARED_SKU_PRODUCTS),
+    "attachment_only_matches": (runs.attachment_only_matches, expected_sql.ATTACHMENT_ONLY_MATCHES),
+    "normalize_key": (runs.normalize_key, expected_sql.NORMALIZE_KEY),
 }
 
 
