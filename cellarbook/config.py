@@ -75,3 +75,44 @@ def local_path(uri: str) -> str | None:
     if "://" in uri:
         return None
     return os.path.abspath(uri)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable in executor Python workers.
+
+    The package's ``.py`` files are zipped into the shared checkpoint folder
+    and registered with ``addPyFile``, once per session and package.  Jobs
+    that run Python on executors (``mapInPandas`` / ``applyInPandas``) call
+    this before building their plan.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    key = (id(spark.sparkContext), package.__name__)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    parent = os.path.dirname(root)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in sorted(os.walk(root)):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, parent))
+    data = buf.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    target_dir = local_path(checkpoint_root(spark))
+    if target_dir is None:
+        target_dir = tempfile.mkdtemp(prefix="cellarbook-pyfiles-")
+    os.makedirs(os.path.join(target_dir, "pyfiles"), exist_ok=True)
+    target = os.path.join(target_dir, "pyfiles", f"{package.__name__}-{digest}.zip")
+    if not os.path.exists(target):
+        with open(target, "wb") as fh:
+            fh.write(data)
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)

@@ -59,3 +59,37 @@ def split_null_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     partition from growing with the data.
     """
     return df.where(F.col(key).isNotNull()), df.where(F.col(key).isNull())
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> list:
+    """Key values carried by more than ``share`` of the non-NULL rows.
+
+    At most ``1 / share`` values can qualify, so the returned list has a size
+    bound that does not grow with the data.  The counting aggregate is
+    partial per task before its shuffle.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    hot = counts.crossJoin(total).where(F.col("_n") > F.col("_total") * F.lit(share))
+    return [r[0] for r in hot.select(key).collect()]
+
+
+def lookup_join(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, share: float = 0.001
+) -> DataFrame:
+    """Inner join of ``left`` to ``right`` whose ``right_key`` is unique.
+
+    Left rows whose key is hot (more than ``share`` of the rows) join a
+    broadcast of just the matching right rows - at most ``1 / share`` of
+    them, one per hot key - so no single task receives a hot key's rows.  The
+    other rows take an ordinary shuffle join.
+    """
+    hot = hot_keys(left, left_key, share)
+    if not hot:
+        return left.join(right, left[left_key] == right[right_key], "inner")
+    is_hot = F.col(left_key).isin(hot)
+    hot_right = right.where(F.col(right_key).isin(hot))
+    hot_part = left.where(is_hot).join(F.broadcast(hot_right), left[left_key] == hot_right[right_key], "inner")
+    cold_left = left.where(~is_hot)
+    cold_part = cold_left.join(right, cold_left[left_key] == right[right_key], "inner")
+    return hot_part.unionByName(cold_part)

@@ -499,3 +499,96 @@ def _checked(spark: SparkSession, job) -> DataFrame:
         return job()
     except quality.CheckFailed as failed:
         return spark.createDataFrame([tuple(r) for r in failed.rows], schemas.CHECK_SCHEMA)
+
+
+# --- approximations and post hierarchy -------------------------------------
+
+
+def approx_distinct_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.functions.keys import normalize_key as nk
+    from cellarbook.operators.approx import approx_distinct
+
+    raw = read_extracts(spark, data_dir)
+    return approx_distinct(
+        [
+            ("erp_products", "product_id", raw.erp, F.col("product_id")),
+            ("sku_links", "id_web", raw.links, nk("id_web")),
+            ("web_posts", "sku", raw.web, nk("sku")),
+        ]
+    )
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.operators.approx import approx_quantiles
+
+    return approx_quantiles(Catalogue(spark, data_dir).merged, "price")
+
+
+def approx_frequent_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.functions.keys import normalize_key as nk
+    from cellarbook.operators.approx import frequent_keys
+
+    web = read_extracts(spark, data_dir).web.select(nk("sku").alias("sku"))
+    return frequent_keys(web, "sku")
+
+
+def attachment_root_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellarbook.operators.hierarchy import root_posts
+
+    return root_posts(read_extracts(spark, data_dir).web.select("post_id", "post_parent"))
+
+
+# --- upserts ---------------------------------------------------------------
+
+
+def _upsert(spark: SparkSession, name: str, rows: DataFrame, prepare, keys, order, columns, batch_column="source_file") -> DataFrame:
+    import uuid
+
+    from cellarbook.config import join_path, warehouse_root
+    from cellarbook.operators.upsert import replay_batches
+
+    store = TableStore(spark, join_path(warehouse_root(spark), "upserts", uuid.uuid4().hex[:12]))
+    return replay_batches(store, name, rows, batch_column, prepare, keys, order).select(*columns)
+
+
+def erp_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the ERP workbooks, in file order, into an initially empty clean
+    ERP table; the newest row per product wins."""
+    from pyspark.sql import types as T
+
+    typed = T.StructType(schemas.ERP_CLEAN.fields + schemas.LINEAGE)
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return clean.typed_projection(clean.drop_null_keys(batch, "product_id"), typed)
+
+    return _upsert(
+        spark, "erp_clean", read_extracts(spark, data_dir).erp, prepare, ["product_id"],
+        clean.newest_line_first(), schemas.ERP_CLEAN.fieldNames(),
+    )
+
+
+def liaison_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    from cellarbook.functions.keys import normalize_key as nk
+
+    typed = T.StructType(schemas.LIAISON_CLEAN.fields + schemas.LINEAGE)
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return clean.typed_projection(clean.drop_null_keys(batch, "product_id"), typed).withColumn("id_web", nk("id_web"))
+
+    return _upsert(
+        spark, "liaison_clean", read_extracts(spark, data_dir).links, prepare, ["product_id"],
+        clean.newest_line_first(), schemas.LIAISON_CLEAN.fieldNames(),
+    )
+
+
+def web_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the web export files into the per-SKU best-post table; an
+    incoming row displaces the held one only when it ranks strictly higher."""
+    from cellarbook.streaming.best_post import keyed_posts
+
+    return _upsert(
+        spark, "web_clean", read_extracts(spark, data_dir).web, keyed_posts, ["clean_sku"],
+        clean.best_post_order(), schemas.WEB_CLEAN.fieldNames(),
+    )
