@@ -23,7 +23,7 @@ from cellarbook.operators import quality
 from cellarbook.sources import delimited
 from cellarbook.sources.extracts import Extracts
 from cellarbook.sources.report import read_report_part
-from cellarbook.sources.store import TableStore
+from cellarbook.sources.store import Files, TableStore
 from cellarbook.plans import stages
 
 
@@ -40,16 +40,12 @@ class Expectations:
 
 def input_fingerprint(spark: SparkSession, extracts: Extracts) -> dict:
     """Path, size and modification time of every input file (file metadata
-    only; the binary content column is never read)."""
+    only, read on the driver; no Spark job)."""
+    files = Files(spark)
     out = {}
     for k, df in extracts.items():
         paths = sorted(df.inputFiles())
-        meta = (
-            spark.read.format("binaryFile").load(paths).select("path", "length", F.col("modificationTime").cast("string"))
-            if paths
-            else None
-        )
-        out[k] = sorted(tuple(r) for r in meta.collect()) if meta is not None else []
+        out[k] = [(p, *files.stat(p)) for p in paths]
     return out
 
 

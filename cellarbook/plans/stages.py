@@ -183,10 +183,18 @@ class SegmentResult:
         )
 
 
-def segment_checks(merged: DataFrame) -> list:
-    return quality.union_checks(
-        [quality.check_non_empty(merged), quality.check_variance(merged)]
-    ).collect()
+def segment_checks(st: stats.PriceStats) -> list:
+    """The non-empty and variance check rows, from statistics already
+    collected (no further pass over the table)."""
+    from pyspark.sql import Row
+
+    def row(name, subject, actual, expected, passed):
+        return Row(check_name=name, subject=subject, actual=actual, expected=expected, passed=passed)
+
+    return [
+        row("non_empty", "products_merged", float(st.products), 0.0, st.products > 0),
+        row("variance", "products_merged.price", st.sd, 0.0, not st.constant),
+    ]
 
 
 def segment_wines(ctx: StageContext, enforce: bool = True) -> SegmentResult:
@@ -196,7 +204,7 @@ def segment_wines(ctx: StageContext, enforce: bool = True) -> SegmentResult:
     s = ctx.store
     merged = s.read("products_merged")
     st = stats.collect_price_stats(merged)
-    checks = segment_checks(merged)
+    checks = segment_checks(st)
     if any(not r["passed"] for r in checks):
         if enforce:
             quality.enforce(checks)

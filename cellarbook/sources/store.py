@@ -1,36 +1,95 @@
 """Versioned named tables with atomic replacement.
 
 Writing a table puts its rows into a fresh version folder through Spark's
-own job commit, then appends one record to the table's commit log.  Readers
+own job commit, then adds one small commit record for that version.  Readers
 take the newest committed version, so they see either the old or the new
 content and never a partial write; a stopped write leaves only an
 uncommitted folder that no reader looks at.  Old versions stay readable for
 readers that started before the replacement.
 
-Only the Spark reader and writer APIs are used, so the same code runs on a
-local disk, HDFS or an object store.
+Commit records are tiny JSON files written to a temporary name and renamed
+into place, which is atomic on local disks and HDFS.  Local paths use the
+Python file API; other file systems go through Hadoop's ``FileSystem``.
 """
 
 from __future__ import annotations
 
+import json
+import os
 import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cellarbook.config import join_path, warehouse_root
+from cellarbook.config import join_path, local_path, warehouse_root
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("run_tag", T.StringType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
+
+class Files:
+    """The few file operations the commit log needs."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def _hadoop(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf), p, jvm
+
+    def write_atomic(self, path: str, text: str) -> None:
+        local = local_path(path)
+        tmp_name = f".{os.path.basename(path)}.{uuid.uuid4().hex}.tmp"
+        if local is not None:
+            os.makedirs(os.path.dirname(local), exist_ok=True)
+            tmp = os.path.join(os.path.dirname(local), tmp_name)
+            with open(tmp, "w", encoding="utf-8") as fh:
+                fh.write(text)
+            os.replace(tmp, local)
+            return
+        fs, p, jvm = self._hadoop(path)
+        tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), tmp_name)
+        out = fs.create(tmp, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        if not fs.rename(tmp, p):
+            raise OSError(f"could not commit {path}")
+
+    def stat(self, path: str) -> tuple[int, int]:
+        """(size in bytes, modification time in ms) of a file."""
+        local = local_path(path)
+        if local is not None:
+            st = os.stat(local)
+            return st.st_size, int(st.st_mtime * 1000)
+        fs, p, _ = self._hadoop(path)
+        st = fs.getFileStatus(p)
+        return st.getLen(), st.getModificationTime()
+
+    def list_names(self, folder: str) -> list[str]:
+        local = local_path(folder)
+        if local is not None:
+            return os.listdir(local) if os.path.isdir(local) else []
+        fs, p, _ = self._hadoop(folder)
+        if not fs.exists(p):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(p)]
+
+    def read_text(self, path: str) -> str:
+        local = local_path(path)
+        if local is not None:
+            with open(local, encoding="utf-8") as fh:
+                return fh.read()
+        fs, p, jvm = self._hadoop(path)
+        stream = fs.open(p)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return "\n".join(lines)
 
 
 @dataclass(frozen=True)
@@ -46,6 +105,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._files = Files(spark)
 
     @classmethod
     def default(cls, spark: SparkSession, namespace: str = "tables") -> "TableStore":
@@ -66,8 +126,9 @@ class TableStore:
         return join_path(self.root, name, "_commits")
 
     def commit(self, name: str, version: str, run_tag: str | None = None, rows: int | None = None) -> None:
-        record = self.spark.createDataFrame([(version, run_tag, rows)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._log(name))
+        """Make ``version`` the newest committed content of ``name``."""
+        record = json.dumps({"version": version, "run_tag": run_tag, "rows": rows})
+        self._files.write_atomic(join_path(self._log(name), f"{version}.json"), record)
 
     def write(self, name: str, df: DataFrame, run_tag: str | None = None) -> Commit:
         """Write ``df`` as the new content of ``name``.
@@ -84,12 +145,11 @@ class TableStore:
 
     def latest(self, name: str) -> Commit | None:
         """The newest committed version of ``name``, or None."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self._log(name))
-            row = log.orderBy(F.col("version").desc()).first()
-        except AnalysisException:
+        names = [n for n in self._files.list_names(self._log(name)) if n.endswith(".json") and not n.startswith(".")]
+        if not names:
             return None
-        return None if row is None else Commit(row["version"], row["run_tag"], row["rows"])
+        record = json.loads(self._files.read_text(join_path(self._log(name), max(names))))
+        return Commit(record["version"], record.get("run_tag"), record.get("rows"))
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None

@@ -20,12 +20,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook import schemas
+from cellarbook.functions.casts import nan_to_null
 from cellarbook.functions.keys import normalize_key
+from cellarbook.functions.money import cents
 from cellarbook.operators import joins, revenue, stats
 from cellarbook.operators.clean import best_post_order, web_typed
 from cellarbook.operators.upsert import merge_rows
@@ -73,18 +75,51 @@ class CatalogueStream:
             self._derive(tag)
 
     def _derive(self, tag: str) -> None:
+        """Rewrite revenue, running total and premium segment from the state.
+
+        Price statistics and the exact cent total are gathered as metrics of
+        the revenue write itself, so each batch costs three writes and no
+        separate aggregation pass.
+        """
         web = self.store.read(STATE)
         merged = joins.bridge_join(self.erp_clean, self.liaison_clean, web)
-        rev = revenue.revenue_by_product(merged)
+        obs = Observation("stream_batch")
+        p = nan_to_null(F.col("price"))
+        rev = revenue.revenue_by_product(merged).observe(
+            obs,
+            F.count(F.lit(1)).alias("products"),
+            F.count(p).alias("priced"),
+            F.avg(p).alias("mean"),
+            F.stddev_pop(p).alias("sd"),
+            F.min(p).alias("min"),
+            F.max(p).alias("max"),
+            F.sum(cents("revenue")).alias("cents"),
+        )
         self.store.write(REVENUE, rev, tag)
-        self.store.write(TOTAL, revenue.total_revenue(self.store.read(REVENUE)), tag)
-        st = stats.collect_price_stats(merged)
+        m = obs.get
+        total = self.store.spark.createDataFrame(
+            [(None if m["cents"] is None else m["cents"] / 100.0,)], "total_revenue double"
+        )
+        self.store.write(TOTAL, total, tag)
+        st = stats.PriceStats(m["products"], m["priced"], m["mean"], m["sd"], m["min"], m["max"])
+        scored = stats.score_products(merged, st)
         if st.products == 0 or st.constant or st.priced == 0:
-            premium = stats.score_products(merged, st).limit(0)
+            premium = scored.limit(0)
         else:
-            premium, _ = stats.segment_split(stats.score_products(merged, st))
+            premium, _ = stats.segment_split(scored)
         self.store.write(PREMIUM, premium, tag)
 
+    def stage_static(self) -> None:
+        """Write the static clean ERP and link tables once, so micro-batches
+        join stored rows instead of re-deduplicating the raw extracts."""
+        for name in ("erp_clean", "liaison_clean"):
+            df = getattr(self, name)
+            if df is not None:
+                commit = self.store.latest(f"static_{name}")
+                if commit is None:
+                    commit = self.store.write(f"static_{name}", df)
+                setattr(self, name, self.store.read(f"static_{name}", commit.version))
+
     def start(
         self,
         spark: SparkSession,
@@ -94,6 +129,7 @@ class CatalogueStream:
         available_now: bool = True,
     ) -> StreamingQuery:
         """Start the stream over the Parquet export files in ``source_dir``."""
+        self.stage_static()
         stream = (
             spark.readStream.schema(schemas.RAW_WEB)
             .option("maxFilesPerTrigger", max_files_per_trigger)
