@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode space separators (category Zs, such as
-# U+0020 and U+00A0).  ``\z`` is the absolute end of input: ``$`` would also
-# match before a final line break, which must be kept.
-EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+\z"
+# The Unicode space separators (general category Zs), in code point order:
+# U+0020 SPACE, U+00A0 NO-BREAK SPACE, U+1680 OGHAM SPACE MARK,
+# U+2000..U+200A (EN QUAD .. HAIR SPACE), U+202F NARROW NO-BREAK SPACE,
+# U+205F MEDIUM MATHEMATICAL SPACE, U+3000 IDEOGRAPHIC SPACE.
+SPACE_SEPARATORS = (
+    "\u0020\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u202f\u205f\u3000"
+)
 
 
 def _col(c) -> Column:
@@ -21,7 +26,7 @@ def normalize_key(c) -> Column:
     Tabs, line breaks, inner spaces, case, leading zeros and forms such as
     '123456.0' are kept, so '007' and '7' or 'a' and 'A' stay different.
     """
-    trimmed = F.regexp_replace(_col(c).cast("string"), EDGE_SPACES, "")
+    trimmed = F.btrim(_col(c).cast("string"), F.lit(SPACE_SEPARATORS))
     return F.nullif(trimmed, F.lit(""))
 
 

@@ -286,3 +286,23 @@ SELECT 'sku_links' AS source, source_file, source_row, id_web AS raw_key, {key('
 UNION ALL
 SELECT 'web_posts', source_file, source_row, sku, {key('sku')} FROM web_posts
 """
+
+ATTACHMENT_ROOT_POST = """
+WITH RECURSIVE ids AS (SELECT DISTINCT post_id FROM web_posts),
+par AS (
+  SELECT w.post_id, min(w.post_parent) AS parent
+  FROM web_posts w JOIN ids i ON w.post_parent = i.post_id
+  WHERE w.post_parent <> 0 GROUP BY w.post_id),
+nodes AS (SELECT i.post_id, p.parent FROM ids i LEFT JOIN par p USING (post_id)),
+n AS (SELECT count(*) AS c FROM nodes),
+walk(post_id, cur, depth) AS (
+  SELECT post_id, post_id, 0 FROM nodes
+  UNION ALL
+  SELECT w.post_id, nd.parent, w.depth + 1
+  FROM walk w JOIN nodes nd ON nd.post_id = w.cur, n
+  WHERE nd.parent IS NOT NULL AND w.depth < n.c),
+ends AS (
+  SELECT w.post_id, w.cur AS root_post_id, CAST(w.depth AS INTEGER) AS depth
+  FROM walk w JOIN nodes nd ON nd.post_id = w.cur WHERE nd.parent IS NULL)
+SELECT i.post_id, e.root_post_id, e.depth FROM ids i LEFT JOIN ends e USING (post_id)
+"""

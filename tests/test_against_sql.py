@@ -1,5 +1,7 @@
 """Each job equals the DuckDB statement of what it returns."""
 
+import os
+
 import pytest
 
 from cellarbook.plans import expected_sql, runs
@@ -36,10 +38,15 @@ CASES = {
     "shared_sku_products": (runs.shared_sku_products, expected_sql.SHARED_SKU_PRODUCTS),
     "attachment_only_matches": (runs.attachment_only_matches, expected_sql.ATTACHMENT_ONLY_MATCHES),
     "normalize_key": (runs.normalize_key, expected_sql.NORMALIZE_KEY),
+    "attachment_root_post": (runs.attachment_root_post, expected_sql.ATTACHMENT_ROOT_POST),
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_sql(spark, medium_dir, name):
+def test_matches_sql(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} folder")
     job, sql = CASES[name]
-    assert_same_rows(job(spark, medium_dir), duckdb_result(medium_dir, sql))
+    assert_same_rows(job(spark, data_dir), duckdb_result(data_dir, sql))
