@@ -9,11 +9,16 @@ from pyspark.sql import SparkSession
 
 #: Settings that suit the jobs of this package on any cluster size.  AQE
 #: re-plans joins from runtime sizes, coalesces small shuffle partitions and
-#: splits skewed ones.
+#: splits skewed ones; the partition sizes keep one task's input well inside
+#: executor memory for the wide web rows (descriptions up to ~80 kB); set
+#: ``spark.sql.shuffle.partitions`` to about the shuffled bytes / 256 MB
+#: (AQE then coalesces what it does not need).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
