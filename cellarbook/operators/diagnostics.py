@@ -94,3 +94,29 @@ def attachment_only_matches(merged: DataFrame) -> DataFrame:
     return merged.where(~F.col("post_type").eqNullSafe("product")).select(
         "product_id", "sku", "post_type", "post_title", "total_sales", "post_modified"
     )
+
+
+def canonical_key(c):
+    """A loose form of a web key used only to propose repairs: lower case,
+    a trailing decimal '.0' dropped, and leading zeros of a numeric key
+    dropped (keeping one digit)."""
+    lowered = F.lower(F.col(c) if isinstance(c, str) else c)
+    no_fraction = F.regexp_replace(lowered, r"^([0-9]+)\.0+$", "$1")
+    return F.regexp_replace(no_fraction, r"^0+([0-9])", "$1")
+
+
+def key_repair_candidates(erp: DataFrame, links: DataFrame, web: DataFrame) -> DataFrame:
+    """For ERP products whose link key matches no web SKU exactly, the web SKUs
+    that match it once case, a '.0' suffix and leading zeros are ignored.
+
+    The exact join stays the rule; this only lists the repairs a data steward
+    could make in the link sheet.
+    """
+    keyed = erp.select("product_id").join(links.where(F.col("id_web").isNotNull()), "product_id")
+    skus = web.select("clean_sku")
+    unknown = keyed.join(skus, keyed["id_web"] == skus["clean_sku"], "left_anti")
+    loose_links = unknown.withColumn("_canon", canonical_key("id_web"))
+    loose_web = skus.withColumn("_canon", canonical_key("clean_sku"))
+    return loose_links.join(loose_web, "_canon").select(
+        "product_id", "id_web", F.col("clean_sku").alias("candidate_sku"), F.col("_canon").alias("canonical_key")
+    )

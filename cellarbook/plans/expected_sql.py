@@ -306,3 +306,18 @@ ends AS (
   FROM walk w JOIN nodes nd ON nd.post_id = w.cur WHERE nd.parent IS NULL)
 SELECT i.post_id, e.root_post_id, e.depth FROM ids i LEFT JOIN ends e USING (post_id)
 """
+
+KEY_REPAIR_CANDIDATES = f"""
+WITH erp AS ({ERP_CLEAN}), link AS ({LIAISON_CLEAN}), web AS ({WEB_CLEAN}),
+unknown AS (
+  SELECT l.product_id, l.id_web FROM erp e JOIN link l USING (product_id)
+  WHERE l.id_web IS NOT NULL AND l.id_web NOT IN (SELECT clean_sku FROM web)),
+canon_l AS (
+  SELECT *, regexp_replace(regexp_replace(lower(id_web), '^([0-9]+)\\.0+$', '\\1'), '^0+([0-9])', '\\1') AS k
+  FROM unknown),
+canon_w AS (
+  SELECT clean_sku, regexp_replace(regexp_replace(lower(clean_sku), '^([0-9]+)\\.0+$', '\\1'), '^0+([0-9])', '\\1') AS k
+  FROM web)
+SELECT l.product_id, l.id_web, w.clean_sku AS candidate_sku, l.k AS canonical_key
+FROM canon_l l JOIN canon_w w USING (k)
+"""

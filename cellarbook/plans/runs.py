@@ -592,3 +592,12 @@ def web_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, "web_clean", read_extracts(spark, data_dir).web, keyed_posts, ["clean_sku"],
         clean.best_post_order(), schemas.WEB_CLEAN.fieldNames(),
     )
+
+
+def key_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link keys that miss the web shop only by case, a '.0' suffix or
+    leading zeros, with the web SKU they would match."""
+    from cellarbook.operators.diagnostics import key_repair_candidates as candidates
+
+    c = Catalogue(spark, data_dir)
+    return candidates(c.erp_clean, c.liaison_clean, c.web_clean)

@@ -39,6 +39,7 @@ CASES = {
     "attachment_only_matches": (runs.attachment_only_matches, expected_sql.ATTACHMENT_ONLY_MATCHES),
     "normalize_key": (runs.normalize_key, expected_sql.NORMALIZE_KEY),
     "attachment_root_post": (runs.attachment_root_post, expected_sql.ATTACHMENT_ROOT_POST),
+    "key_repair_candidates": (runs.key_repair_candidates, expected_sql.KEY_REPAIR_CANDIDATES),
 }
 
 
