@@ -49,12 +49,36 @@ def input_fingerprint(spark: SparkSession, extracts: Extracts) -> dict:
     return out
 
 
+def code_fingerprint() -> str:
+    """Hash of this package's source, so stages written by other code are
+    never reused."""
+    import os
+
+    import cellarbook
+
+    root = os.path.dirname(os.path.abspath(cellarbook.__file__))
+    digest = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(folder, f), "rb") as fh:
+                    digest.update(f.encode() + fh.read())
+    return digest.hexdigest()[:16]
+
+
 def run_tag_for(extracts: Extracts, expectations: Expectations, extra: str = "") -> str:
-    """A tag for one logical run: the input files and the parameters."""
+    """A tag for one logical run: the input files, the parameters and the
+    code that runs them."""
     spark = extracts.erp.sparkSession
     files = input_fingerprint(spark, extracts)
     payload = json.dumps(
-        {"files": files, "counts": expectations.row_counts, "total": expectations.total_revenue, "extra": extra},
+        {
+            "files": files,
+            "counts": expectations.row_counts,
+            "total": expectations.total_revenue,
+            "extra": extra,
+            "code": code_fingerprint(),
+        },
         sort_keys=True,
     )
     return hashlib.sha256(payload.encode()).hexdigest()[:24]
