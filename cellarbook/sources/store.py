@@ -163,6 +163,11 @@ class TableStore:
             version = commit.version
         return self.spark.read.parquet(self._data(name, version))
 
+    def scan(self, name: str, columns: list[str]) -> DataFrame:
+        """Named columns of the newest committed version (the Parquet reader
+        prunes the others)."""
+        return self.read(name).select(*columns)
+
     def reuse(self, name: str, run_tag: str) -> DataFrame | None:
         """The committed rows of ``name`` when its newest version was written
         by the run ``run_tag``; None otherwise."""

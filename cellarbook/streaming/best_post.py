@@ -1,36 +1,38 @@
 """The per-SKU best web post kept current from a stream of export files.
 
-A file-source stream feeds micro-batches to ``foreachBatch``.  Each batch is
-reduced to its best row per normalised SKU, merged with the held state under
-the same total order as ``web_clean`` (product posts first, latest
-modification, earliest export line) and written as a new version of the
-state table.  Because the order is total and includes the row lineage, late
-rows are never dropped, the result does not depend on the micro-batch split
-or on the arrival order of files, and replaying a batch changes nothing.
-
-Exactly once: the stream's checkpoint records which files each batch read;
-the state commit records the batch id, so a batch that was applied before a
-stop is skipped when the restarted stream replays it.  After the state, the
-derived tables (revenue per product, running total, premium segment) are
-rewritten from the state and the static ERP and link tables, each as a
-committed version tagged with the same batch id.
+A file-source stream is aggregated per normalised SKU with a streaming
+``min`` over a struct that encodes the survivor order of ``web_clean``
+(product posts first, latest modification, earliest export line) followed by
+the row itself.  Spark keeps that minimum in its state store, aggregates
+partially inside each task before the shuffle (so a hot placeholder SKU is
+reduced early) and, in update mode, hands each micro-batch the SKUs whose
+best row was touched.  Because the order is total and includes the row
+lineage, late rows are never dropped and the result does not depend on the
+micro-batch split or on the arrival order of files.
+
+``foreachBatch`` publishes the updated SKUs into the state table (a new
+committed version: unchanged SKUs plus the updated rows) and rewrites the
+derived tables - revenue per product, running total, premium segment - from
+the state and the static ERP and link tables.  Exactly once: the stream's
+checkpoint holds offsets and aggregation state; every commit records the
+batch id, so a batch applied before a stop is skipped when the restarted
+stream replays it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook import schemas
 from cellarbook.functions.casts import nan_to_null
-from cellarbook.functions.keys import normalize_key
+from cellarbook.functions.keys import normalize_key, priority_rank
 from cellarbook.functions.money import cents
 from cellarbook.operators import joins, revenue, stats
-from cellarbook.operators.clean import best_post_order, web_typed
-from cellarbook.operators.upsert import merge_rows
+from cellarbook.operators.clean import web_typed
 from cellarbook.sources.store import TableStore
 
 STATE = "web_best_post"
@@ -46,6 +48,34 @@ def keyed_posts(raw_web: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("sku", "clean_sku").drop("post_id")
 
 
+def ntz_micros(c) -> Column:
+    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, from its calendar
+    fields, so no session time zone is involved."""
+    import datetime as dt
+
+    days = F.datediff(F.to_date(c), F.lit(dt.date(1970, 1, 1))).cast("long")
+    seconds = days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
+def best_row_per_sku(keyed: DataFrame) -> DataFrame:
+    """The survivor per clean_sku as a ``min`` aggregate (usable on a stream).
+
+    Ascending struct order: priority (product first), undated last, newest
+    modification first (negated microseconds), then the earliest line.
+    """
+    payload = [c for c in keyed.columns if c != "clean_sku"]
+    packed = F.struct(
+        priority_rank("post_type").alias("prio"),
+        F.col("post_modified").isNull().alias("undated"),
+        (-ntz_micros(F.col("post_modified"))).alias("age"),
+        F.col("source_file").alias("file"),
+        F.col("source_row").alias("line"),
+        F.struct(*payload).alias("row"),
+    )
+    return keyed.groupBy("clean_sku").agg(F.min(packed).alias("best")).select("clean_sku", "best.row.*")
+
+
 def _tag(batch_id: int) -> str:
     return f"batch-{batch_id:015d}"
 
@@ -63,13 +93,17 @@ class CatalogueStream:
         commit = self.store.latest(STATE)
         return commit is not None and commit.run_tag is not None and commit.run_tag >= _tag(batch_id)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, updates: DataFrame, batch_id: int) -> None:
+        """Publish the SKUs whose best row this micro-batch touched."""
         if self.applied(batch_id):
             return
         tag = _tag(batch_id)
-        incoming = keyed_posts(batch)
-        held = self.store.read(STATE) if self.store.exists(STATE) else None
-        state = merge_rows(held, incoming, ["clean_sku"], best_post_order())
+        if self.store.exists(STATE):
+            held = self.store.read(STATE)
+            kept = held.join(updates.select("clean_sku"), "clean_sku", "left_anti")
+            state = kept.unionByName(updates)
+        else:
+            state = updates
         self.store.write(STATE, state, tag)
         if self.erp_clean is not None and self.liaison_clean is not None:
             self._derive(tag)
@@ -135,7 +169,12 @@ class CatalogueStream:
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source_dir)
         )
-        writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint_dir)
+        best = best_row_per_sku(keyed_posts(stream))
+        writer = (
+            best.writeStream.outputMode("update")
+            .foreachBatch(self.apply_batch)
+            .option("checkpointLocation", checkpoint_dir)
+        )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         return writer.start()
 
