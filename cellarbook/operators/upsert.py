@@ -20,9 +20,20 @@ from cellarbook.sources.store import TableStore
 
 
 def merge_rows(held: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Survivors per key of the held rows and the incoming batch."""
-    rows = batch if held is None else held.unionByName(batch)
-    return keep_first(rows, list(keys), order)
+    """Survivors per key of the held rows and the incoming batch.
+
+    Only keys present in the batch are ranked again (the batch's best row
+    against the held one); the held rows of other keys pass through an
+    anti-join unchanged, so a merge never re-sorts the whole target.
+    """
+    keys = list(keys)
+    incoming = keep_first(batch, keys, order)
+    if held is None:
+        return incoming
+    touched = incoming.select(*keys)
+    contenders = held.join(touched, keys, "left_semi").unionByName(incoming)
+    winners = keep_first(contenders, keys, order)
+    return held.join(touched, keys, "left_anti").unionByName(winners)
 
 
 def merge_batch(

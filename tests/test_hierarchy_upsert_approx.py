@@ -89,3 +89,26 @@ def test_frequent_keys_report_heavy_and_not_light(spark):
     df = spark.createDataFrame([(k,) for k in keys], "sku string")
     got = {r["sku"]: r["estimated_posts"] for r in frequent_keys(df, "sku").collect()}
     assert got == {"HOT": 300, "mid": 40}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_upserts_end_at_the_clean_tables(spark, data_root, folder):
+    from cellarbook.plans import runs
+
+    d = os.path.join(data_root, folder)
+    for upsert, batch in (
+        (runs.erp_clean_upsert, runs.erp_clean),
+        (runs.liaison_clean_upsert, runs.liaison_clean),
+        (runs.web_clean_upsert, runs.web_clean),
+    ):
+        assert sorted(map(tuple, upsert(spark, d).collect())) == sorted(map(tuple, batch(spark, d).collect()))
+
+
+def test_approx_distinct_within_three_percent(spark, data_root):
+    from cellarbook.plans import runs
+
+    d = os.path.join(data_root, "sf0.01")
+    exact = {(r[0], r[1]): r[4] for r in runs.key_distinct_counts(spark, d).collect()}
+    for r in runs.approx_distinct_skus(spark, d).collect():
+        want = exact[(r[0], r[1])]
+        assert abs(r[2] - want) <= 0.03 * want
