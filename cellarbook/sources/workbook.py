@@ -7,7 +7,8 @@ sheet row.  A workbook cannot be split, so parallelism comes from the number
 of files; stage the result to Parquet straight away.
 
 Decoded cell kinds: shared strings, inline strings, numbers, booleans,
-cached formula results and empty or skipped cells.  Row 1 holds the header;
+cached formula results, date serials (for columns declared as timestamps or
+dates) and empty or skipped cells.  Row 1 holds the header;
 its names are matched to the declared schema.  Text is kept exactly; a whole
 number in a text column reads as '15298', never '15298.0'; a cell that
 cannot take its declared type fails the scan.
@@ -15,6 +16,7 @@ cannot take its declared type fails the scan.
 
 from __future__ import annotations
 
+import datetime
 import io
 import posixpath
 import re
@@ -129,6 +131,22 @@ def _as_integer(v, name: str, ref: str) -> int:
     return int(f)
 
 
+# Day zero of spreadsheet date serials (1900 date system, as written by
+# current spreadsheet programs): serial 1.0 is 1899-12-31 after the leap-year
+# quirk, so counting from 1899-12-30 gives the right date from 1900-03-01 on.
+SERIAL_EPOCH = datetime.datetime(1899, 12, 30)
+
+
+def _as_timestamp(v, name: str, ref: str) -> datetime.datetime:
+    if isinstance(v, float):
+        # Serials are binary fractions of a day; spreadsheets keep milliseconds.
+        return SERIAL_EPOCH + datetime.timedelta(milliseconds=round(v * 86_400_000))
+    try:
+        return datetime.datetime.fromisoformat(str(v))
+    except ValueError as exc:
+        raise WorkbookError(f"{ref}: {v!r} is not a date or time for {name}") from exc
+
+
 def _as_double(v, name: str, ref: str) -> float:
     if isinstance(v, (bool, float)):
         return float(v)
@@ -166,6 +184,10 @@ def decode_workbook(name: str, data: bytes, schema: T.StructType, null_values=()
                 out[f.name].append(_as_text(v))
             elif isinstance(f.dataType, T.BooleanType):
                 out[f.name].append(bool(v) if isinstance(v, bool) else _as_text(v).upper() == "TRUE")
+            elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
+                out[f.name].append(_as_timestamp(v, f.name, ref))
+            elif isinstance(f.dataType, T.DateType):
+                out[f.name].append(_as_timestamp(v, f.name, ref).date())
             else:
                 raise WorkbookError(f"{ref}: unsupported declared type {f.dataType}")
         out["source_file"].append(name)
