@@ -321,3 +321,65 @@ canon_w AS (
 SELECT l.product_id, l.id_web, w.clean_sku AS candidate_sku, l.k AS canonical_key
 FROM canon_l l JOIN canon_w w USING (k)
 """
+
+
+def _profile(table: str, schema) -> str:
+    from pyspark.sql import types as T
+
+    parts = []
+    for i, f in enumerate(schema.fields):
+        missing = f"{f.name} IS NULL"
+        if isinstance(f.dataType, T.DoubleType):
+            missing += f" OR isnan({f.name})"
+        parts.append(
+            f"SELECT '{table}' AS source, '{f.name}' AS column_name, CAST({i + 1} AS INTEGER) AS position, "
+            f"count(*) AS row_count, count(*) FILTER (WHERE {missing}) AS null_count FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+def _inspect_sources() -> str:
+    from cellarbook import schemas
+
+    return "\nUNION ALL ".join(
+        [_profile("erp_products", schemas.RAW_ERP), _profile("sku_links", schemas.RAW_LINKS), _profile("web_posts", schemas.RAW_WEB)]
+    )
+
+
+INSPECT_SOURCES = _inspect_sources()
+
+STAGE_ROW_COUNTS = f"""
+SELECT CAST(1 AS INTEGER) AS stage_order, 'raw_erp' AS table_name, count(*) AS row_count FROM erp_products
+UNION ALL SELECT 2, 'raw_liaison', count(*) FROM sku_links
+UNION ALL SELECT 3, 'raw_web', count(*) FROM web_posts
+UNION ALL SELECT 4, 'erp_clean', count(*) FROM ({ERP_CLEAN})
+UNION ALL SELECT 5, 'liaison_clean', count(*) FROM ({LIAISON_CLEAN})
+UNION ALL SELECT 6, 'web_without_missing_sku', count(*) FROM ({WEB_WITHOUT_MISSING_SKU})
+UNION ALL SELECT 7, 'web_clean', count(*) FROM ({WEB_CLEAN})
+UNION ALL SELECT 8, 'products_merged', count(*) FROM ({PRODUCTS_MERGED})
+UNION ALL SELECT 9, 'revenue_by_product', count(*) FROM ({REVENUE_BY_PRODUCT})
+UNION ALL SELECT 10, 'premium_wines', count(*) FROM ({PREMIUM_WINES})
+UNION ALL SELECT 11, 'ordinary_wines', count(*) FROM ({ORDINARY_WINES})
+"""
+
+CHECK_UNIQUE = f"""
+WITH pm AS ({PRODUCTS_MERGED})
+SELECT 'unique' AS check_name, 'products_merged.product_id' AS subject,
+       CAST(count(*) - count(DISTINCT product_id) AS DOUBLE) AS actual, 0.0 AS expected,
+       count(*) = count(DISTINCT product_id) AS passed FROM pm
+UNION ALL
+SELECT 'unique', 'products_merged.sku', CAST(count(*) - count(DISTINCT sku) AS DOUBLE), 0.0,
+       count(*) = count(DISTINCT sku) FROM pm
+"""
+
+CHECK_NON_EMPTY = f"""
+SELECT 'non_empty' AS check_name, 'products_merged' AS subject, CAST(count(*) AS DOUBLE) AS actual,
+       0.0 AS expected, count(*) > 0 AS passed
+FROM ({PRODUCTS_MERGED})
+"""
+
+CHECK_VARIANCE = f"""
+SELECT 'variance' AS check_name, 'products_merged.price' AS subject, stddev_pop(price) AS actual,
+       0.0 AS expected, NOT (count(price) > 0 AND min(price) = max(price)) AS passed
+FROM ({PRODUCTS_MERGED})
+"""

@@ -40,6 +40,11 @@ CASES = {
     "normalize_key": (runs.normalize_key, expected_sql.NORMALIZE_KEY),
     "attachment_root_post": (runs.attachment_root_post, expected_sql.ATTACHMENT_ROOT_POST),
     "key_repair_candidates": (runs.key_repair_candidates, expected_sql.KEY_REPAIR_CANDIDATES),
+    "inspect_sources": (runs.inspect_sources, expected_sql.INSPECT_SOURCES),
+    "stage_row_counts": (runs.stage_row_counts, expected_sql.STAGE_ROW_COUNTS),
+    "check_unique": (runs.check_unique, expected_sql.CHECK_UNIQUE),
+    "check_non_empty": (runs.check_non_empty, expected_sql.CHECK_NON_EMPTY),
+    "check_variance": (runs.check_variance, expected_sql.CHECK_VARIANCE),
 }
 
 
