@@ -211,8 +211,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_total(spark: SparkSession, data_dir: str, expected: float | None = None) -> DataFrame:
-    """Total-revenue check; without an expectation, the total itself (as
-    recorded by the most recent stored total) is expected."""
+    """Total-revenue check against ``expected`` euros.  Without an
+    expectation the computed total itself is expected, so the check then
+    only fails when there is no revenue at all."""
     total = revenue.total_revenue(Catalogue(spark, data_dir).revenue)
     if expected is None:
         value = total.first()["total_revenue"]

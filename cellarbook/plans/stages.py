@@ -25,8 +25,6 @@ from cellarbook.sources.report import report_detail, write_report
 from cellarbook.sources.store import TableStore
 
 RAW_NAMES = {"erp": "raw_erp", "links": "raw_liaison", "web": "raw_web"}
-CLEAN_NAMES = ("erp_clean", "liaison_clean", "web_without_missing_sku", "web_clean")
-DELIVERABLES = ("summary", "revenue_by_product", "premium_wines_csv", "ordinary_wines_csv")
 
 
 @dataclass
