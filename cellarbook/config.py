@@ -111,13 +111,9 @@ def ship_package(spark: SparkSession, package) -> None:
                     z.write(full, os.path.relpath(full, parent))
     data = buf.getvalue()
     digest = hashlib.sha256(data).hexdigest()[:16]
-    target_dir = local_path(checkpoint_root(spark))
-    if target_dir is None:
-        target_dir = tempfile.mkdtemp(prefix="cellarbook-pyfiles-")
-    os.makedirs(os.path.join(target_dir, "pyfiles"), exist_ok=True)
-    target = os.path.join(target_dir, "pyfiles", f"{package.__name__}-{digest}.zip")
-    if not os.path.exists(target):
-        with open(target, "wb") as fh:
-            fh.write(data)
+    from cellarbook.sources.store import Files
+
+    target = join_path(checkpoint_root(spark), "pyfiles", f"{package.__name__}-{digest}.zip")
+    Files(spark).write_bytes_atomic(target, data)
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)

@@ -39,21 +39,25 @@ class Files:
         return p.getFileSystem(conf), p, jvm
 
     def write_atomic(self, path: str, text: str) -> None:
+        self.write_bytes_atomic(path, text.encode("utf-8"))
+
+    def write_bytes_atomic(self, path: str, data: bytes) -> None:
+        """Write ``data`` under a temporary name and rename it to ``path``."""
         local = local_path(path)
         tmp_name = f".{os.path.basename(path)}.{uuid.uuid4().hex}.tmp"
         if local is not None:
             os.makedirs(os.path.dirname(local), exist_ok=True)
             tmp = os.path.join(os.path.dirname(local), tmp_name)
-            with open(tmp, "w", encoding="utf-8") as fh:
-                fh.write(text)
+            with open(tmp, "wb") as fh:
+                fh.write(data)
             os.replace(tmp, local)
             return
         fs, p, jvm = self._hadoop(path)
         tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), tmp_name)
         out = fs.create(tmp, True)
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
         out.close()
-        if not fs.rename(tmp, p):
+        if not fs.rename(tmp, p) and not fs.exists(p):
             raise OSError(f"could not commit {path}")
 
     def stat(self, path: str) -> tuple[int, int]:
