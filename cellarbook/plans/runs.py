@@ -50,9 +50,18 @@ class Catalogue:
     def stats(self) -> stats.PriceStats:
         return stats.collect_price_stats(self.merged)
 
+    def merged_once(self) -> DataFrame:
+        """The merged catalogue computed once and checkpointed to the shared
+        checkpoint folder, for jobs that pass over it twice (statistics, then
+        scoring)."""
+        from cellarbook.config import checkpoint_root
+
+        checkpoint_root(self.spark)
+        return self.merged.checkpoint(eager=True)
+
     def scored(self, require_valid: bool = True) -> DataFrame:
         """Segment rows of every merged product (premium flag included)."""
-        merged = self.merged
+        merged = self.merged_once()
         st = stats.collect_price_stats(merged)
         if require_valid:
             stats.validate_for_scoring(st)
@@ -166,7 +175,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Catalogue(spark, data_dir)
-    merged = c.merged
+    merged = c.merged_once()
     st = stats.collect_price_stats(merged)
     stats.validate_for_scoring(st)
     return analytics.premium_threshold_sweep(merged, st)
@@ -319,7 +328,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Segment counts are NULL when segmentation would be refused (empty table
     or constant prices)."""
     c = Catalogue(spark, data_dir)
-    merged = c.merged
+    merged = c.merged_once()
     st = stats.collect_price_stats(merged)
     refused = st.products == 0 or st.constant
     premium_flag = stats.threshold_flag(stats.zscore("price", st))
