@@ -24,7 +24,7 @@ from cellarbook.config import RECOMMENDED_CONF
 
 
 def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("cellarbook")
+    builder = SparkSession.builder.appName("cellarbook").config("spark.ui.enabled", "false")
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
