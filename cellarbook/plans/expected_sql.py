@@ -171,14 +171,21 @@ GROUP BY t.threshold
 """
 
 REVENUE_PARETO = f"""
-WITH r AS (SELECT product_id, revenue FROM ({REVENUE_BY_PRODUCT}) WHERE revenue IS NOT NULL),
-c AS (SELECT *, CAST(round(revenue * 100) AS BIGINT) AS rc FROM r),
-tot AS (SELECT sum(rc) AS tc FROM c)
-SELECT row_number() OVER w AS rank, product_id, revenue,
-       CAST(sum(rc) OVER w AS DOUBLE) / 100 AS cumulative_revenue,
-       CASE WHEN tc <> 0 THEN CAST(sum(rc) OVER w AS DOUBLE) / tc END AS cumulative_share
-FROM c, tot
-WINDOW w AS (ORDER BY revenue DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+WITH r AS (
+  -- revenue is NULL exactly when price or total_sales is NULL
+  SELECT product_id, revenue FROM ({REVENUE_BY_PRODUCT})
+  WHERE price IS NOT NULL AND total_sales IS NOT NULL),
+c AS (SELECT product_id, revenue, CAST(round(revenue * 100) AS BIGINT) AS rc FROM r)
+SELECT row_number() OVER (ORDER BY revenue DESC, product_id) AS rank, product_id, revenue,
+       CAST(sum(rc) OVER (ORDER BY revenue DESC, product_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / 100
+         AS cumulative_revenue,
+       CASE WHEN sum(rc) OVER () <> 0
+            THEN CAST(sum(rc) OVER (ORDER BY revenue DESC, product_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+                 / sum(rc) OVER ()
+       END AS cumulative_share
+FROM c
 """
 
 EXPORT_ORDER = f"""
