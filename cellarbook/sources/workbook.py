@@ -70,41 +70,55 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in root.findall("m:si", NS)]
 
 
-def read_cells(data: bytes) -> dict[int, dict[int, object]]:
-    """Cell values of the first worksheet: {sheet row: {column index: value}}.
+def _cell_value(c, strings: list[str]):
+    kind = c.get("t", "n")
+    if kind == "inlineStr":
+        is_ = c.find("m:is", NS)
+        return "".join(t.text or "" for t in is_.iter(f"{{{NS['m']}}}t")) if is_ is not None else None
+    v = c.find("m:v", NS)
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return strings[int(v.text)]
+    if kind in ("str", "e"):
+        return v.text
+    if kind == "b":
+        return v.text.strip() == "1"
+    return float(v.text)
+
+
+def iter_rows(data: bytes) -> Iterator[tuple[int, dict[int, object]]]:
+    """(sheet row, {column index: value}) of the first worksheet, in sheet
+    order, parsed incrementally so memory stays bounded by one row.
 
     Values are str, float or bool; empty cells are absent.
     """
+    row_tag = f"{{{NS['m']}}}row"
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         strings = _shared_strings(z)
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows: dict[int, dict[int, object]] = {}
-    for row in sheet.iter(f"{{{NS['m']}}}row"):
-        r_index = int(row.get("r")) if row.get("r") else (max(rows) + 1 if rows else 1)
-        cells = rows.setdefault(r_index, {})
-        next_col = 0
-        for c in row.findall("m:c", NS):
-            ref = c.get("r")
-            col = _column_index(_REF.match(ref).group(1)) if ref else next_col
-            next_col = col + 1
-            kind = c.get("t", "n")
-            v = c.find("m:v", NS)
-            if kind == "inlineStr":
-                is_ = c.find("m:is", NS)
-                value = "".join(t.text or "" for t in is_.iter(f"{{{NS['m']}}}t")) if is_ is not None else None
-            elif v is None or v.text is None:
-                value = None
-            elif kind == "s":
-                value = strings[int(v.text)]
-            elif kind in ("str", "e"):
-                value = v.text
-            elif kind == "b":
-                value = v.text.strip() == "1"
-            else:
-                value = float(v.text)
-            if value is not None:
-                cells[col] = value
-    return rows
+        last = 0
+        with z.open(_first_sheet_path(z)) as sheet:
+            for _, elem in ET.iterparse(sheet, events=("end",)):
+                if elem.tag != row_tag:
+                    continue
+                r_index = int(elem.get("r")) if elem.get("r") else last + 1
+                last = r_index
+                cells: dict[int, object] = {}
+                next_col = 0
+                for c in elem.findall("m:c", NS):
+                    ref = c.get("r")
+                    col = _column_index(_REF.match(ref).group(1)) if ref else next_col
+                    next_col = col + 1
+                    value = _cell_value(c, strings)
+                    if value is not None:
+                        cells[col] = value
+                elem.clear()
+                yield r_index, cells
+
+
+def read_cells(data: bytes) -> dict[int, dict[int, object]]:
+    """All cell values of the first worksheet: {sheet row: {column: value}}."""
+    return dict(iter_rows(data))
 
 
 def _as_text(v) -> str:
@@ -156,50 +170,73 @@ def _as_double(v, name: str, ref: str) -> float:
         raise WorkbookError(f"{ref}: {v!r} is not a number for {name}") from exc
 
 
-def decode_workbook(name: str, data: bytes, schema: T.StructType, null_values=()) -> pd.DataFrame:
-    """Typed rows of one workbook: the declared columns plus source_file and
-    source_row."""
-    rows = read_cells(data)
-    header = rows.get(1, {})
+def _typed(v, f: T.StructField, ref: str):
+    if v is None:
+        return None
+    if isinstance(f.dataType, (T.LongType, T.IntegerType)):
+        return _as_integer(v, f.name, ref)
+    if isinstance(f.dataType, T.DoubleType):
+        return _as_double(v, f.name, ref)
+    if isinstance(f.dataType, T.StringType):
+        return _as_text(v)
+    if isinstance(f.dataType, T.BooleanType):
+        return bool(v) if isinstance(v, bool) else _as_text(v).upper() == "TRUE"
+    if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
+        return _as_timestamp(v, f.name, ref)
+    if isinstance(f.dataType, T.DateType):
+        return _as_timestamp(v, f.name, ref).date()
+    raise WorkbookError(f"{ref}: unsupported declared type {f.dataType}")
+
+
+def _frame(out: dict[str, list], schema: T.StructType) -> pd.DataFrame:
+    frame = pd.DataFrame(out)
+    for f in schema.fields:
+        if isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            frame[f.name] = frame[f.name].astype("Int64")
+        elif isinstance(f.dataType, T.DoubleType):
+            frame[f.name] = frame[f.name].astype("float64")
+    frame["source_row"] = frame["source_row"].astype("int64")
+    return frame
+
+
+def decode_batches(
+    name: str, data: bytes, schema: T.StructType, null_values=(), batch_rows: int = 10_000
+) -> Iterator[pd.DataFrame]:
+    """Typed rows of one workbook in batches of at most ``batch_rows``: the
+    declared columns plus source_file and source_row."""
+    rows = iter_rows(data)
+    first = next(rows, None)
+    header = first[1] if first is not None and first[0] == 1 else {}
     positions = {str(v): c for c, v in header.items()}
     missing = [f.name for f in schema.fields if f.name not in positions]
     if missing:
         raise WorkbookError(f"{name}: header lacks {missing}")
-    out: dict[str, list] = {f.name: [] for f in schema.fields}
-    out["source_file"], out["source_row"] = [], []
-    for r in sorted(k for k in rows if k > 1):
-        cells = rows[r]
+
+    def empty() -> dict[str, list]:
+        out = {f.name: [] for f in schema.fields}
+        out["source_file"], out["source_row"] = [], []
+        return out
+
+    out, n = empty(), 0
+    for r, cells in rows:
         for f in schema.fields:
             v = cells.get(positions[f.name])
             if isinstance(v, str) and v in null_values:
                 v = None
-            ref = f"{name}!{f.name}{r}"
-            if v is None:
-                out[f.name].append(None)
-            elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
-                out[f.name].append(_as_integer(v, f.name, ref))
-            elif isinstance(f.dataType, T.DoubleType):
-                out[f.name].append(_as_double(v, f.name, ref))
-            elif isinstance(f.dataType, T.StringType):
-                out[f.name].append(_as_text(v))
-            elif isinstance(f.dataType, T.BooleanType):
-                out[f.name].append(bool(v) if isinstance(v, bool) else _as_text(v).upper() == "TRUE")
-            elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-                out[f.name].append(_as_timestamp(v, f.name, ref))
-            elif isinstance(f.dataType, T.DateType):
-                out[f.name].append(_as_timestamp(v, f.name, ref).date())
-            else:
-                raise WorkbookError(f"{ref}: unsupported declared type {f.dataType}")
+            out[f.name].append(_typed(v, f, f"{name}!{f.name}{r}"))
         out["source_file"].append(name)
         out["source_row"].append(r)
-    frame = pd.DataFrame(out)
-    for f in schema.fields:
-        if isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            frame[f.name] = frame[f.name].astype("Int64")
-        elif isinstance(f.dataType, T.DoubleType):
-            frame[f.name] = frame[f.name].astype("float64")
-    frame["source_row"] = frame["source_row"].astype("int64")
-    return frame
+        n += 1
+        if n >= batch_rows:
+            yield _frame(out, schema)
+            out, n = empty(), 0
+    if n or not out["source_row"]:
+        yield _frame(out, schema)
+
+
+def decode_workbook(name: str, data: bytes, schema: T.StructType, null_values=()) -> pd.DataFrame:
+    """All typed rows of one workbook as one frame."""
+    return pd.concat(list(decode_batches(name, data, schema, null_values)), ignore_index=True)
 
 
 def scan_workbooks(
@@ -227,7 +264,7 @@ def scan_workbooks(
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"]):
-                yield decode_workbook(name, bytes(content), schema, nulls)
+                yield from decode_batches(name, bytes(content), schema, nulls)
 
     return files.mapInPandas(decode, out_schema)
 

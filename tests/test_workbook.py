@@ -91,3 +91,12 @@ def test_scan_reads_every_workbook(spark, scratch_dir):
 def test_scan_of_missing_folder_fails(spark, scratch_dir):
     with pytest.raises(Exception):
         scan_workbooks(spark, os.path.join(scratch_dir, "absent"), SCHEMA).collect()
+
+
+def test_large_sheet_decodes_in_bounded_batches():
+    rows = HEADER + "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c></row>' for r in range(2, 2502))
+    from cellarbook.sources.workbook import decode_batches
+
+    batches = list(decode_batches("big.xlsx", build(rows, SHARED), SCHEMA, batch_rows=1000))
+    assert [len(b) for b in batches] == [1000, 1000, 500]
+    assert [int(b["id"].iloc[0]) for b in batches] == [2, 1002, 2002]
