@@ -64,17 +64,14 @@ def frequent_keys(df: DataFrame, key: str, min_share: float = 0.01, floor_share:
     keyed = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
     candidates = keyed.stat.freqItems(["_k"], support=floor_share).first()[0] or []
     cut = (min_share + floor_share) / 2
-    total = keyed.agg(F.count(F.lit(1)).alias("_total"))
-    if not candidates:
+    total = keyed.count()
+    if not candidates or total == 0:
         counted = keyed.limit(0).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
     else:
         counted = keyed.where(F.col("_k").isin(list(candidates))).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counted.crossJoin(total)
-        .where(F.col("_n") >= F.col("_total") * F.lit(cut))
-        .select(
-            F.col("_k").alias(key),
-            F.col("_n").alias("estimated_posts"),
-            (F.col("_n") / F.col("_total")).alias("share"),
-        )
+    n = F.lit(max(total, 1))
+    return counted.where(F.col("_n") >= n * F.lit(cut)).select(
+        F.col("_k").alias(key),
+        F.col("_n").alias("estimated_posts"),
+        (F.col("_n") / n).alias("share"),
     )

@@ -68,9 +68,10 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> list:
     bound that does not grow with the data.  The counting aggregate is
     partial per task before its shuffle.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    hot = counts.crossJoin(total).where(F.col("_n") > F.col("_total") * F.lit(share))
+    keyed = df.where(F.col(key).isNotNull())
+    total = keyed.count()
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > F.lit(total * share))
     return [r[0] for r in hot.select(key).collect()]
 
 

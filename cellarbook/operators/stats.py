@@ -18,18 +18,37 @@ from cellarbook.functions.casts import nan_to_null
 PREMIUM_THRESHOLD = 2.0
 
 
-def price_stats(df: DataFrame, column: str = "price") -> DataFrame:
-    """One row: products, priced, price_mean, price_sd (population), price_min,
-    price_max.  NaN counts as missing.  Statistics are NULL when nothing is
-    priced."""
+# Exact accumulator for order-independent sums of doubles: each value is
+# rounded once to 10 decimal places (a deterministic step), after which
+# decimal addition is exact, so the total does not depend on how rows are
+# partitioned or ordered.
+EXACT = "decimal(38,10)"
+
+
+def _first_pass(df: DataFrame, column: str) -> DataFrame:
     p = nan_to_null(F.col(column))
     return df.agg(
         F.count(F.lit(1)).alias("products"),
         F.count(p).alias("priced"),
-        F.avg(p).alias("price_mean"),
-        F.stddev_pop(p).alias("price_sd"),
+        F.sum(p.cast(EXACT)).alias("_sum"),
         F.min(p).alias("price_min"),
         F.max(p).alias("price_max"),
+    ).withColumn("price_mean", (F.col("_sum").cast("double") / F.col("priced")))
+
+
+def price_stats(df: DataFrame, column: str = "price") -> DataFrame:
+    """One row: products, priced, price_mean, price_sd (population), price_min,
+    price_max.  NaN counts as missing.  Statistics are NULL when nothing is
+    priced.
+
+    Two passes with exact decimal accumulation (the mean, then the squared
+    deviations from it), so the figures - and every score derived from them
+    - are identical whatever the partitioning.
+    """
+    st = collect_price_stats(df, column)
+    return df.sparkSession.createDataFrame(
+        [(st.products, st.priced, st.mean, st.sd, st.min, st.max)],
+        "products bigint, priced bigint, price_mean double, price_sd double, price_min double, price_max double",
     )
 
 
@@ -50,11 +69,15 @@ class PriceStats:
 
 
 def collect_price_stats(df: DataFrame, column: str = "price") -> PriceStats:
-    row = price_stats(df, column).first()
-    return PriceStats(
-        row["products"], row["priced"], row["price_mean"], row["price_sd"], row["price_min"],
-        row["price_max"],
-    )
+    """The statistics of ``price_stats`` on the driver (one row)."""
+    first = _first_pass(df, column).first()
+    mean = first["price_mean"]
+    sd = None
+    if first["priced"]:
+        p = nan_to_null(F.col(column))
+        m2 = df.agg(F.sum(F.pow(p - F.lit(mean), 2).cast(EXACT)).alias("m2")).first()["m2"]
+        sd = (float(m2) / first["priced"]) ** 0.5
+    return PriceStats(first["products"], first["priced"], mean, sd, first["price_min"], first["price_max"])
 
 
 def zscore(column: str, stats: PriceStats) -> Column:

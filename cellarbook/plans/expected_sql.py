@@ -102,8 +102,8 @@ FROM pm
 
 SCORED = f"""
 WITH pm AS ({PRODUCTS_MERGED}),
-st AS (SELECT avg(price) AS m, stddev_pop(price) AS s FROM pm),
-z AS (SELECT pm.*, (price - m) / s AS price_zscore FROM pm, st)
+z AS (SELECT pm.*, (price - (SELECT avg(price) FROM pm)) / (SELECT stddev_pop(price) FROM pm) AS price_zscore
+      FROM pm)
 SELECT product_id, sku, post_title, price, total_sales, stock_quantity, stock_status,
        price_zscore, coalesce(price_zscore > 2.0, false) AS is_premium
 FROM z
@@ -146,28 +146,28 @@ FROM r GROUP BY stock_status
 REVENUE_BY_SEGMENT = f"""
 WITH s AS (SELECT *, round(price * total_sales * 100) / 100 AS revenue FROM ({SCORED})),
 seg AS (SELECT 'premium' AS segment, true AS flag UNION ALL SELECT 'ordinary', false),
-tot AS (SELECT sum(CAST(round(revenue * 100) AS BIGINT)) AS tc FROM s),
 agg AS (
   SELECT seg.segment, count(s.product_id) AS products,
          CAST(coalesce(sum(s.total_sales), 0) AS BIGINT) AS units,
          sum(CAST(round(s.revenue * 100) AS BIGINT)) AS c
-  FROM seg LEFT JOIN s ON s.is_premium = seg.flag GROUP BY seg.segment)
+  FROM seg LEFT JOIN s ON s.is_premium = seg.flag GROUP BY seg.segment),
+withtot AS (SELECT *, (SELECT sum(CAST(round(revenue * 100) AS BIGINT)) FROM s) AS tc FROM agg)
 SELECT segment, products, units, CAST(c AS DOUBLE) / 100 AS revenue,
        CASE WHEN tc <> 0 THEN CAST(c AS DOUBLE) / tc END AS revenue_share
-FROM agg, tot
+FROM withtot
 """
 
 PREMIUM_THRESHOLD_SWEEP = f"""
 WITH s AS (SELECT price_zscore AS z, round(price * total_sales * 100) / 100 AS revenue
            FROM ({SCORED})),
 t AS (SELECT unnest([1.0, 1.5, 2.0, 2.5, 3.0]::DOUBLE[]) AS threshold),
-n AS (SELECT count(*) AS n FROM s)
-SELECT t.threshold,
-       count(s.z) AS premium_count,
-       CAST(sum(CAST(round(s.revenue * 100) AS BIGINT)) AS DOUBLE) / 100 AS premium_revenue,
-       CASE WHEN any_value(n.n) > 0 THEN count(s.z) / any_value(n.n) END AS product_share
-FROM t CROSS JOIN n LEFT JOIN s ON s.z > t.threshold
-GROUP BY t.threshold
+hits AS (
+  SELECT t.threshold, count(s.z) AS premium_count,
+         CAST(sum(CAST(round(s.revenue * 100) AS BIGINT)) AS DOUBLE) / 100 AS premium_revenue
+  FROM t LEFT JOIN s ON s.z > t.threshold GROUP BY t.threshold)
+SELECT threshold, premium_count, premium_revenue,
+       CASE WHEN (SELECT count(*) FROM s) > 0 THEN premium_count / (SELECT count(*) FROM s) END AS product_share
+FROM hits
 """
 
 REVENUE_PARETO = f"""

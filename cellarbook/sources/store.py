@@ -141,7 +141,7 @@ class TableStore:
         the commit record.
         """
         version, folder = self.new_version(name)
-        obs = Observation(f"rows_{name}")
+        obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(folder)
         rows = int(obs.get["n"])
         self.commit(name, version, run_tag, rows)

@@ -21,6 +21,7 @@ stream replays it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -117,7 +118,7 @@ class CatalogueStream:
         """
         web = self.store.read(STATE)
         merged = joins.bridge_join(self.erp_clean, self.liaison_clean, web)
-        obs = Observation("stream_batch")
+        obs = Observation(f"stream_batch_{tag}_{uuid.uuid4().hex[:8]}")
         p = nan_to_null(F.col("price"))
         rev = revenue.revenue_by_product(merged).observe(
             obs,

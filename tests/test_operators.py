@@ -164,3 +164,15 @@ def test_segments_cover_the_input_and_summary_adds_up(spark):
     assert kpi["products_count"] == kpi["premium_wines_count"] + kpi["ordinary_wines_count"] == 30
     assert kpi["premium_wines_count"] == 1
     assert kpi["total_revenue"] == sum(range(1, 30)) + 500.0
+
+
+def test_price_statistics_do_not_depend_on_partitioning(spark):
+    prices = [round(0.37 * i + 1 / (i + 3), 12) for i in range(1, 400)] + [1e4 / 3]
+    df = spark.createDataFrame([(p,) for p in prices], "price double")
+    seen = {stats.collect_price_stats(df.repartition(n)) for n in (1, 3, 7, 16)}
+    seen.add(stats.collect_price_stats(df.orderBy(F.col("price").desc()).coalesce(2)))
+    assert len(seen) == 1
+    st_ = next(iter(seen))
+    mean = sum(prices) / len(prices)
+    assert st_.mean == pytest.approx(mean, rel=1e-12)
+    assert st_.sd == pytest.approx((sum((p - mean) ** 2 for p in prices) / len(prices)) ** 0.5, rel=1e-9)
