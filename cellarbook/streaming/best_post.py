@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook import schemas
-from cellarbook.functions.casts import nan_to_null
 from cellarbook.functions.keys import normalize_key, priority_rank
 from cellarbook.functions.money import cents
 from cellarbook.operators import joins, revenue, stats
@@ -112,31 +111,22 @@ class CatalogueStream:
     def _derive(self, tag: str) -> None:
         """Rewrite revenue, running total and premium segment from the state.
 
-        Price statistics and the exact cent total are gathered as metrics of
-        the revenue write itself, so each batch costs three writes and no
-        separate aggregation pass.
+        The exact cent total is gathered as a metric of the revenue write; the
+        price statistics are the order-independent ones of the batch segments,
+        computed over the revenue rows just written.
         """
         web = self.store.read(STATE)
         merged = joins.bridge_join(self.erp_clean, self.liaison_clean, web)
         obs = Observation(f"stream_batch_{tag}_{uuid.uuid4().hex[:8]}")
-        p = nan_to_null(F.col("price"))
-        rev = revenue.revenue_by_product(merged).observe(
-            obs,
-            F.count(F.lit(1)).alias("products"),
-            F.count(p).alias("priced"),
-            F.avg(p).alias("mean"),
-            F.stddev_pop(p).alias("sd"),
-            F.min(p).alias("min"),
-            F.max(p).alias("max"),
-            F.sum(cents("revenue")).alias("cents"),
-        )
-        self.store.write(REVENUE, rev, tag)
+        rev = revenue.revenue_by_product(merged).observe(obs, F.sum(cents("revenue")).alias("cents"))
+        written = self.store.write(REVENUE, rev, tag)
         m = obs.get
         total = self.store.spark.createDataFrame(
             [(None if m["cents"] is None else m["cents"] / 100.0,)], "total_revenue double"
         )
         self.store.write(TOTAL, total, tag)
-        st = stats.PriceStats(m["products"], m["priced"], m["mean"], m["sd"], m["min"], m["max"])
+        # The same exact statistics as the batch segments, over the rows just written.
+        st = stats.collect_price_stats(self.store.read(REVENUE, written.version))
         scored = stats.score_products(merged, st)
         if st.products == 0 or st.constant or st.priced == 0:
             premium = scored.limit(0)
