@@ -38,6 +38,26 @@ class Expectations:
         return (self.row_counts or {}).get(table)
 
 
+EXPECT_PREFIX = "spark.cellarbook.expect."
+COUNTED_TABLES = (
+    "raw_erp", "raw_liaison", "raw_web", "erp_clean", "liaison_clean", "web_without_missing_sku",
+    "web_clean", "products_merged", "revenue_by_product", "premium_wines", "ordinary_wines",
+)
+
+
+def expectations_from_conf(spark: SparkSession) -> Expectations:
+    """Optional expectations given as session settings:
+    ``spark.cellarbook.expect.<table>`` (row count) and
+    ``spark.cellarbook.expect.total_revenue`` (euros)."""
+    counts = {}
+    for t in COUNTED_TABLES:
+        v = spark.conf.get(EXPECT_PREFIX + t, None)
+        if v not in (None, ""):
+            counts[t] = int(v)
+    total = spark.conf.get(EXPECT_PREFIX + "total_revenue", None)
+    return Expectations(counts or None, float(total) if total not in (None, "") else None)
+
+
 def input_fingerprint(spark: SparkSession, extracts: Extracts) -> dict:
     """Path, size and modification time of every input file (file metadata
     only, read on the driver; no Spark job)."""

@@ -203,12 +203,18 @@ def export_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_count(spark: SparkSession, data_dir: str, expected: dict[str, int] | None = None) -> DataFrame:
-    """Row-count checks of the three staged extracts.  Without expectations
-    the counts of the extracts themselves are expected."""
+    """Row-count checks of the three staged extracts against ``expected``
+    (or the ``spark.cellarbook.expect.raw_*`` settings).  A table without an
+    expectation is expected to hold the rows it has, which only documents the
+    count."""
+    from cellarbook.plans.reconcile import expectations_from_conf
+
     raw = read_extracts(spark, data_dir)
     frames = {"raw_erp": raw.erp, "raw_liaison": raw.links, "raw_web": raw.web}
-    if expected is None:
-        expected = {k: v.count() for k, v in frames.items()}
+    expected = dict(expected or expectations_from_conf(spark).row_counts or {})
+    for k, v in frames.items():
+        if k not in expected:
+            expected[k] = v.count()
     return quality.union_checks([quality.check_row_count(frames[k], k, expected[k]) for k in frames])
 
 
@@ -223,7 +229,11 @@ def check_total(spark: SparkSession, data_dir: str, expected: float | None = Non
     """Total-revenue check against ``expected`` euros.  Without an
     expectation the computed total itself is expected, so the check then
     only fails when there is no revenue at all."""
+    from cellarbook.plans.reconcile import expectations_from_conf
+
     total = revenue.total_revenue(Catalogue(spark, data_dir).revenue)
+    if expected is None:
+        expected = expectations_from_conf(spark).total_revenue
     if expected is None:
         value = total.first()["total_revenue"]
         expected = 0.0 if value is None else value
@@ -371,6 +381,12 @@ def _job(spark: SparkSession, data_dir: str):
     return ctx, extracts, TableStore.default(spark, "deliverables")
 
 
+def _expect(spark: SparkSession):
+    from cellarbook.plans.reconcile import expectations_from_conf
+
+    return expectations_from_conf(spark)
+
+
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the web export as raw_web twice; the second write replaces the
     first whole.  Returns the table as read back."""
@@ -384,24 +400,28 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     from cellarbook.plans import stages
 
     ctx, extracts, _ = _job(spark, data_dir)
-    return stages.load_staging(ctx, extracts)
+    return stages.load_staging(ctx, extracts, _expect(spark).row_counts)
 
 
 def clean_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     from cellarbook.plans import stages
 
     ctx, extracts, _ = _job(spark, data_dir)
-    stages.load_staging(ctx, extracts)
-    return stages.clean_sources(ctx)
+    exp = _expect(spark)
+    stages.load_staging(ctx, extracts, exp.row_counts)
+    return stages.clean_sources(ctx, exp.row_counts)
 
 
 def _through_merge(spark: SparkSession, data_dir: str):
     from cellarbook.plans import stages
 
     ctx, extracts, publish = _job(spark, data_dir)
-    stages.load_staging(ctx, extracts)
-    stages.clean_sources(ctx)
-    merge = stages.merge_and_revenue(ctx, enforce=False)
+    exp = _expect(spark)
+    stages.load_staging(ctx, extracts, exp.row_counts)
+    stages.clean_sources(ctx, exp.row_counts)
+    merge = stages.merge_and_revenue(
+        ctx, expected_rows=exp.count("products_merged"), expected_total=exp.total_revenue, enforce=False
+    )
     return ctx, publish, merge
 
 
@@ -430,6 +450,12 @@ def export_deliverables(spark: SparkSession, data_dir: str) -> DataFrame:
     from cellarbook.plans import stages
 
     ctx, publish, _ = _through_segments(spark, data_dir)
+    exp = _expect(spark)
+    quality.enforce(
+        stages.export_checks(
+            spark, ctx.store, exp.total_revenue, exp.count("premium_wines"), exp.count("ordinary_wines")
+        )
+    )
     counts = stages.publish_deliverables(ctx, publish)
     return spark.createDataFrame(list(counts.items()), "deliverable string, data_rows bigint")
 
@@ -478,7 +504,9 @@ def reconcile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     returned."""
     from cellarbook.plans.reconcile import reconcile_catalog as reconcile
 
-    return _checked(spark, lambda: reconcile(spark, read_extracts(spark, data_dir), *_roots(spark, "reconcile")))
+    return _checked(
+        spark, lambda: reconcile(spark, read_extracts(spark, data_dir), *_roots(spark, "reconcile"), _expect(spark))
+    )
 
 
 def reconcile_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -491,10 +519,10 @@ def reconcile_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     roots = _roots(spark, "restart")
     tag = "restart-" + uuid.uuid4().hex[:12]
     try:
-        reconcile(spark, read_extracts(spark, data_dir), *roots, run_tag=tag, stop_after="merge_and_revenue")
+        reconcile(spark, read_extracts(spark, data_dir), *roots, _expect(spark), run_tag=tag, stop_after="merge_and_revenue")
     except InterruptedError:
         pass
-    return _checked(spark, lambda: reconcile(spark, read_extracts(spark, data_dir), *roots, run_tag=tag))
+    return _checked(spark, lambda: reconcile(spark, read_extracts(spark, data_dir), *roots, _expect(spark), run_tag=tag))
 
 
 def _roots(spark: SparkSession, name: str) -> tuple[str, str]:

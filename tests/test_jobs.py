@@ -72,3 +72,25 @@ def test_segment_stage_refuses_constant_prices(spark, scratch_dir):
     with pytest.raises(CheckFailed):
         reconcile_catalog(spark, _extracts(spark, [0.1, 0.1, 0.1]), tables, publish, run_tag="c")
     assert not TableStore(spark, tables).exists("premium_wines")
+
+
+def test_expectations_from_session_settings(spark, small_dir):
+    from cellarbook.plans import runs
+
+    key = "spark.cellarbook.expect.raw_erp"
+    try:
+        spark.conf.set(key, "156")
+        rows = {r["subject"]: r for r in runs.check_row_count(spark, small_dir).collect()}
+        assert rows["raw_erp"]["passed"] and rows["raw_erp"]["expected"] == 156.0
+        spark.conf.set(key, "157")
+        rows = {r["subject"]: r for r in runs.check_row_count(spark, small_dir).collect()}
+        assert not rows["raw_erp"]["passed"]
+        with pytest.raises(CheckFailed):
+            runs.load_staging(spark, small_dir)
+        spark.conf.set("spark.cellarbook.expect.total_revenue", "1.0")
+        assert not runs.check_total(spark, small_dir).first()["passed"]
+        checks = {r["check_name"] for r in runs.reconcile_catalog(spark, small_dir).collect()}
+        assert "total" in checks and "row_count" in checks
+    finally:
+        spark.conf.unset(key)
+        spark.conf.unset("spark.cellarbook.expect.total_revenue")
