@@ -390,3 +390,14 @@ SELECT 'variance' AS check_name, 'products_merged.price' AS subject, stddev_pop(
        0.0 AS expected, NOT (count(price) > 0 AND min(price) = max(price)) AS passed
 FROM ({PRODUCTS_MERGED})
 """
+
+STOCK_VALUE_BY_STATUS = f"""
+SELECT stock_status, count(*) AS products,
+       count(*) FILTER (WHERE stock_quantity > 0) AS stocked_products,
+       CAST(coalesce(sum(stock_quantity) FILTER (WHERE stock_quantity > 0), 0) AS BIGINT) AS units_in_stock,
+       CAST(sum(CAST(round(round(price * stock_quantity * 100) / 100 * 100) AS BIGINT))
+            FILTER (WHERE stock_quantity > 0) AS DOUBLE) / 100 AS stock_value,
+       count(*) FILTER (WHERE stock_quantity > 0 AND price IS NULL) AS unpriced_stocked_products
+FROM ({ERP_CLEAN})
+GROUP BY stock_status
+"""

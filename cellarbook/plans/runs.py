@@ -639,3 +639,8 @@ def key_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     c = Catalogue(spark, data_dir)
     return candidates(c.erp_clean, c.liaison_clean, c.web_clean)
+
+
+def stock_value_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory value of the clean ERP products per stock status."""
+    return analytics.stock_value_by_status(Catalogue(spark, data_dir).erp_clean)

@@ -45,6 +45,7 @@ CASES = {
     "check_unique": (runs.check_unique, expected_sql.CHECK_UNIQUE),
     "check_non_empty": (runs.check_non_empty, expected_sql.CHECK_NON_EMPTY),
     "check_variance": (runs.check_variance, expected_sql.CHECK_VARIANCE),
+    "stock_value_by_status": (runs.stock_value_by_status, expected_sql.STOCK_VALUE_BY_STATUS),
 }
 
 
