@@ -401,3 +401,12 @@ SELECT stock_status, count(*) AS products,
 FROM ({ERP_CLEAN})
 GROUP BY stock_status
 """
+
+PRICE_BAND_REPORT = f"""
+WITH r AS (SELECT *, round(price * total_sales * 100) / 100 AS revenue FROM ({PRODUCTS_MERGED})),
+b AS (SELECT *, CAST(floor(price / 10.0) * 10.0 AS DOUBLE) AS band_from FROM r)
+SELECT band_from, band_from + 10.0 AS band_to, count(*) AS products,
+       CAST(coalesce(sum(total_sales), 0) AS BIGINT) AS units,
+       CAST(sum(CAST(round(revenue * 100) AS BIGINT)) AS DOUBLE) / 100 AS revenue
+FROM b GROUP BY band_from
+"""

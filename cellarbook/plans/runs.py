@@ -644,3 +644,9 @@ def key_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_value_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory value of the clean ERP products per stock status."""
     return analytics.stock_value_by_status(Catalogue(spark, data_dir).erp_clean)
+
+
+def price_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, units and revenue of the reconciled catalogue per EUR 10
+    price band."""
+    return analytics.price_band_report(analytics.with_revenue(Catalogue(spark, data_dir).merged))

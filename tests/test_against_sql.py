@@ -46,6 +46,7 @@ CASES = {
     "check_non_empty": (runs.check_non_empty, expected_sql.CHECK_NON_EMPTY),
     "check_variance": (runs.check_variance, expected_sql.CHECK_VARIANCE),
     "stock_value_by_status": (runs.stock_value_by_status, expected_sql.STOCK_VALUE_BY_STATUS),
+    "price_band_report": (runs.price_band_report, expected_sql.PRICE_BAND_REPORT),
 }
 
 
