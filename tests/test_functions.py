@@ -73,3 +73,9 @@ def test_text_integers(spark):
     bad = spark.createDataFrame([("abc",)], "v string")
     with pytest.raises(Exception):
         bad.select(strict_cast(F.col("v"), T.StringType(), T.LongType(), "v")).collect()
+
+
+def test_text_with_fraction_to_integer(spark):
+    df = spark.createDataFrame([("12.0",), ("2.5",)], "v string")
+    got = [r[0] for r in df.select(strict_cast(F.col("v"), T.StringType(), T.LongType(), "v")).collect()]
+    assert got == [12, 3]
