@@ -25,17 +25,6 @@ PREMIUM_THRESHOLD = 2.0
 EXACT = "decimal(38,10)"
 
 
-def _first_pass(df: DataFrame, column: str) -> DataFrame:
-    p = nan_to_null(F.col(column))
-    return df.agg(
-        F.count(F.lit(1)).alias("products"),
-        F.count(p).alias("priced"),
-        F.sum(p.cast(EXACT)).alias("_sum"),
-        F.min(p).alias("price_min"),
-        F.max(p).alias("price_max"),
-    ).withColumn("price_mean", (F.col("_sum").cast("double") / F.col("priced")))
-
-
 def price_stats(df: DataFrame, column: str = "price") -> DataFrame:
     """One row: products, priced, price_mean, price_sd (population), price_min,
     price_max.  NaN counts as missing.  Statistics are NULL when nothing is
@@ -68,16 +57,36 @@ class PriceStats:
         return self.priced > 0 and self.min == self.max
 
 
-def collect_price_stats(df: DataFrame, column: str = "price") -> PriceStats:
-    """The statistics of ``price_stats`` on the driver (one row)."""
-    first = _first_pass(df, column).first()
-    mean = first["price_mean"]
+def first_pass_metrics(column: str = "price") -> list[Column]:
+    """The aggregates of the first statistics pass, usable as ``observe``
+    metrics of another action: products, priced, exact sum, min, max."""
+    p = nan_to_null(F.col(column))
+    return [
+        F.count(F.lit(1)).alias("products"),
+        F.count(p).alias("priced"),
+        F.sum(p.cast(EXACT)).alias("exact_sum"),
+        F.min(p).alias("price_min"),
+        F.max(p).alias("price_max"),
+    ]
+
+
+def finish_price_stats(df: DataFrame, first: dict, column: str = "price") -> PriceStats:
+    """Complete the statistics from the first-pass figures: the mean from
+    the exact sum, then one pass for the exact sum of squared deviations."""
+    priced = first["priced"]
+    mean = float(first["exact_sum"]) / priced if priced else None
     sd = None
-    if first["priced"]:
+    if priced:
         p = nan_to_null(F.col(column))
         m2 = df.agg(F.sum(F.pow(p - F.lit(mean), 2).cast(EXACT)).alias("m2")).first()["m2"]
-        sd = (float(m2) / first["priced"]) ** 0.5
-    return PriceStats(first["products"], first["priced"], mean, sd, first["price_min"], first["price_max"])
+        sd = (float(m2) / priced) ** 0.5
+    return PriceStats(first["products"], priced, mean, sd, first["price_min"], first["price_max"])
+
+
+def collect_price_stats(df: DataFrame, column: str = "price") -> PriceStats:
+    """The statistics of ``price_stats`` on the driver (one row)."""
+    first = df.agg(*first_pass_metrics(column)).first().asDict()
+    return finish_price_stats(df, first, column)
 
 
 def zscore(column: str, stats: PriceStats) -> Column:

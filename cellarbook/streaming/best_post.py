@@ -111,22 +111,25 @@ class CatalogueStream:
     def _derive(self, tag: str) -> None:
         """Rewrite revenue, running total and premium segment from the state.
 
-        The exact cent total is gathered as a metric of the revenue write; the
-        price statistics are the order-independent ones of the batch segments,
-        computed over the revenue rows just written.
+        The exact cent total and the first pass of the price statistics are
+        metrics of the revenue write; the squared deviations take one more
+        pass, so the scores equal those of the batch segments.
         """
         web = self.store.read(STATE)
         merged = joins.bridge_join(self.erp_clean, self.liaison_clean, web)
         obs = Observation(f"stream_batch_{tag}_{uuid.uuid4().hex[:8]}")
-        rev = revenue.revenue_by_product(merged).observe(obs, F.sum(cents("revenue")).alias("cents"))
+        rev = revenue.revenue_by_product(merged).observe(
+            obs, F.sum(cents("revenue")).alias("cents"), *stats.first_pass_metrics("price")
+        )
         written = self.store.write(REVENUE, rev, tag)
         m = obs.get
         total = self.store.spark.createDataFrame(
             [(None if m["cents"] is None else m["cents"] / 100.0,)], "total_revenue double"
         )
         self.store.write(TOTAL, total, tag)
-        # The same exact statistics as the batch segments, over the rows just written.
-        st = stats.collect_price_stats(self.store.read(REVENUE, written.version))
+        # The same exact statistics as the batch segments: the first pass came
+        # with the write, the squared deviations take one pass over its rows.
+        st = stats.finish_price_stats(self.store.read(REVENUE, written.version), m)
         scored = stats.score_products(merged, st)
         if st.products == 0 or st.constant or st.priced == 0:
             premium = scored.limit(0)
