@@ -39,12 +39,12 @@ def paragraph_shingles(text: str | None, min_words: int, width: int) -> tuple[np
 
 def band_keys(items: np.ndarray, bounds: np.ndarray, bands: int, width: int) -> np.ndarray:
     """For each set of hashes that begins at `bounds` a row of bucket keys, one per band of least hashes under `width` orders."""
-    turns = mix(np.arange(1, bands * width + 1, dtype=np.uint64))
-    keys = np.repeat(np.arange(bands, dtype=np.uint64)[:, None], len(bounds), axis=1)
-    for column in range(width):
-        for band in range(bands):
-            turn = turns[column * bands + band]
-            keys[band] = mix(keys[band]) + np.minimum.reduceat(items * (turn | np.uint64(1)) ^ turn, bounds)
+    turns = mix(np.arange(1, bands * width + 1, dtype=np.uint64))[:, None]
+    slices = np.array_split(turns, min(len(turns), 1 + len(items) * len(turns) // 2**20))
+    least = np.concatenate([np.minimum.reduceat(items * (turn | np.uint64(1)) ^ turn, bounds, axis=1) for turn in slices])
+    keys = np.arange(bands, dtype=np.uint64)[:, None]
+    for column in least.reshape(width, bands, len(bounds)):
+        keys = mix(keys) + column
     return mix(keys).T
 
 
