@@ -11,24 +11,24 @@ from pyspark.sql import functions as F
 def components(edges: DataFrame) -> DataFrame:
     """`node` and `root` for every end of the edges (`a`, `b`); connected nodes share a root.
 
-    Each round every node joins the neighbour that comes first in an order
-    drawn anew, and the joined nodes form a smaller graph, until no edge is
-    left: a number of rounds in the order of the logarithm of the nodes.
+    Each round every node joins its smallest neighbour, and the joined nodes
+    form a smaller graph, until no edge is left.  Nodes are hashes, so their
+    order is random: a star is joined in one round, and any other graph in a
+    number of rounds in the order of the logarithm of its nodes.
     """
-    graph, labels, turn = edges.select("a", "b").where("a <> b").distinct().checkpoint(), None, 0
+    graph = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    labels = None
     while not graph.isEmpty():
-        place = lambda c, turn=turn: F.struct(F.xxhash64(c, F.lit(turn)).alias("place"), F.col(c).alias("id"))
         both = graph.unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        joined = both.groupBy("a").agg(F.min(place("b")).alias("near")).select(F.col("a").alias("node"), F.least("near", place("a"))["id"].alias("root")).checkpoint()
-        ends = [joined.select(F.col("node").alias(c), F.col("root").alias(f"to_{c}")) for c in "ab"]
+        joined = both.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("node"), F.least("near", "a").alias("root")).checkpoint()
         if labels is None:
             labels = joined
         else:
             moved = joined.select(F.col("node").alias("root"), F.col("root").alias("moved"))
-            labels = labels.join(moved, "root", "left").select("node", F.coalesce("moved", "root").alias("root"))
-        merged = graph.join(ends[0], "a").join(ends[1], "b").where("to_a <> to_b")
-        graph = merged.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct().checkpoint()
-        turn += 1
+            labels = labels.join(moved.hint("merge"), "root", "left").select("node", F.coalesce("moved", "root").alias("root"))
+        for end in "ab":
+            graph = graph.join(joined.select(F.col("node").alias(end), F.col("root").alias(f"to_{end}")).hint("merge"), end)
+        graph = graph.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).where("a <> b").distinct().checkpoint()
     return labels if labels is not None else graph.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
