@@ -173,6 +173,16 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), reach[np.append(new[1:] - 1, len(starts) - 1)].tolist(), strict=True))
 
 
+def _narrowed(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span without the characters that it covers in part."""
+    inside = lambda at: at < len(data) and data[at] & 0xC0 == 0x80
+    while start < end and inside(start):
+        start += 1
+    while end > start and inside(end):
+        end -= 1
+    return start, end
+
+
 def _shard_copies(length: int, shard_bytes: int):
     """Spans of later copies among stretches sorted by anchor, document and place; an anchor's stretches stay together."""
 
@@ -198,13 +208,14 @@ def _shard_copies(length: int, shard_bytes: int):
     return find
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 20, whole_characters: bool = False) -> DataFrame:
     """Removes each byte covered by a string of `length` bytes that also starts earlier.
 
     Earlier means a smaller `doc_id`, or the same document and an earlier
     start; strings are judged on the input and never cross documents.  Returns
     `doc_id`, `n_bytes`, the `removed` spans as maximal runs, and the `kept`
-    bytes.  A null text counts as empty.  `doc_id` has to be unique and not
+    bytes; with `whole_characters`, characters of which only a part is covered
+    stay, so that `kept` is valid text.  A null text counts as empty.  `doc_id` has to be unique and not
     null: of rows that share an id or have none, nothing is removed but what
     the others repeat within one row.
     """
@@ -249,6 +260,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 4 << 2
                 data = row["text"].encode()
                 pairs = [(c["start"], len(data) if c["end"] is None else c["end"]) for c in row["cuts"] or ()]
                 removed = merged(*np.array(pairs, np.int64).reshape(-1, 2).T)
+                if whole_characters:
+                    removed = [span for span in (_narrowed(data, *span) for span in removed) if span[0] < span[1]]
                 edges = [0, *(x for span in removed for x in span), len(data)]
                 yield row["doc_id"], len(data), [{"start": s, "end": e} for s, e in removed], b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 

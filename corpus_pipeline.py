@@ -33,7 +33,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without long strings that an earlier one holds; those of which nothing is left go."""
-    left = remove_repeats(docs).select("doc_id", F.decode(F.expr("kept"), F.lit("UTF-8")).alias("kept")).where(F.btrim("kept", F.lit(" \t\n\x0b\f\r")) != "")
+    left = remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("kept")).where(F.btrim("kept", F.lit(" \t\n\x0b\f\r")) != "")
     changed = {"text": F.col("kept"), "n_chars": F.char_length("kept")}
     types = dict(docs.dtypes)
     return docs.join(left, "doc_id").select(*[changed[c].cast(types[c]).alias(c) if c in changed else F.col(c) for c in docs.columns])
