@@ -5,11 +5,13 @@ differ between two similar sets, so when the universe of hashes is cut into
 segments that can absorb fewer than `H + 1` differences in all, two similar
 sets agree in some segment: wholly, or but for one item where the segment is
 also indexed with each single item left out.  How many segments are of which
-kind is chosen by what they cost.
+kind is chosen by what they cost.  A few segments more make sure that the two
+sets agree in one that is not empty, so empty segments need no index.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -22,14 +24,14 @@ from cellarbook.llm.links import similar_groups
 from cellarbook.llm.text import batched, mix, rows, shingles, word_hashes
 
 #: Chance that one item agrees in unrelated sets, as the cost of the segments is reckoned.
-AGREEMENT = 0.1
+AGREEMENT = 0.001
 SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("buckets", pa.list_(pa.int64()))])
 
 
 class SegmentIndex:
     """Bucket keys of sets, such that any two sets with `percent` of their union in common share one."""
 
-    def __init__(self, percent: int, documents: int, growth: float = 1.2) -> None:
+    def __init__(self, percent: int, documents: int, growth: float = 1.4) -> None:
         self.percent, self.documents, self.growth = percent, documents, growth
         self.bands = [1]
 
@@ -39,17 +41,19 @@ class SegmentIndex:
             self.bands.append(max(self.bands[-1] + 1, int(self.bands[-1] * self.growth)))
         return self.bands[number], (self.bands[number + 1] - 1) * 100 // self.percent
 
-    def allocation(self, number: int) -> tuple[int, int]:
-        """How many segments a band has, and how many of them forgive one item, at the least cost."""
+    def allocation(self, number: int) -> tuple[int, int, int]:
+        """How many segments a band has, how many of them forgive one item, and how many may be empty, at the least cost."""
         low, high = self._band(number)
         differ = (100 - self.percent) * (self.bands[number + 1] - 1 + high) // (100 + self.percent)
-        size, best = (low + high) / 2, (float("inf"), 1, 0)
+        size, best = (low + high) / 2, (float("inf"), 1, 0, 0)
+        expected = (differ + 1) * math.exp(-low / (differ + 1))
+        empty = int(1.2 * expected + 3 * math.sqrt(expected)) if differ else 0
         for forgiving in range((differ + 1) // 2 + 1):
-            segments = differ + 1 - forgiving
+            segments = differ + 1 - forgiving + empty * (2 if forgiving else 1)
             items = size / segments
             written = segments - forgiving + forgiving * (1 + items)
             chance = (segments - forgiving) * AGREEMENT**items + forgiving * (1 + items) * AGREEMENT ** max(items - 1, 0)
-            best = min(best, (written + self.documents * chance / 2, segments, forgiving))
+            best = min(best, (written + self.documents * chance / 2, segments, forgiving, empty))
             if forgiving > 8 and written > best[0]:
                 break
         return best[1:]
@@ -65,19 +69,20 @@ class SegmentIndex:
         for band in range(top, -1, -1):
             if self._band(band)[1] < len(items):
                 break
-            segments, forgiving = self._allocated(band)
+            segments, forgiving, empty = self._allocated(band)
             cuts = np.searchsorted(items, (np.arange(1, segments, dtype=np.float64) * (2.0**64 / segments)).astype(np.uint64))
             cuts = np.concatenate([[0], cuts, [len(items)]])
             whole = sums[cuts[1:]] - sums[cuts[:-1]]
             salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
-            out.append(mix(whole ^ salt))
+            needed = (np.diff(cuts) > 0) | (np.arange(segments) < forgiving)
+            out.append(mix(whole ^ salt)[needed if segments - np.count_nonzero(needed) <= empty else slice(None)])
             if forgiving:
                 inside = np.arange(cuts[forgiving])
                 segment = np.searchsorted(cuts, inside, "right") - 1
                 out.append(mix((whole[segment] - mix(items[inside])) ^ salt[segment]))
         return np.unique(np.concatenate(out))
 
-    def _allocated(self, band: int) -> tuple[int, int]:
+    def _allocated(self, band: int) -> tuple[int, int, int]:
         held = self.__dict__.setdefault("held", {})
         if band not in held:
             held[band] = self.allocation(band)
@@ -101,12 +106,14 @@ def jaccard_join(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFram
     documents = docs.count()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = SegmentIndex(percent, documents)
+        index, seen = SegmentIndex(percent, documents), {None}
 
         def signed() -> Iterator[tuple]:
             for row in rows(batches):
                 items = shingles(word_hashes(row["text"] or ""), width)
-                yield row["doc_id"], len(items), set_id(items), index.keys(items).view(np.int64) if len(items) else None
+                node = set_id(items)
+                yield row["doc_id"], len(items), node, None if node in seen else index.keys(items).view(np.int64)
+                seen.add(node)  # one copy in a task is enough to index
 
         yield from batched(signed(), SIGNED, 512)
 
@@ -117,13 +124,12 @@ def jaccard_join(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFram
     texts = docs.select("doc_id", "text")
     signed = texts.mapInArrow(sign, "doc_id long, n_shingles long, node long, buckets array<long>").checkpoint()
     firsts = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    one_each = signed.where("node is not null").join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         wanted = firsts.join(nodes, "node").select(F.col("first_id").alias("doc_id"))
         return texts.join(wanted, "doc_id", "left_semi").mapInArrow(expand, "node long, items array<long>").dropDuplicates(["node"])
 
-    groups = similar_groups(one_each.select("node", F.explode("buckets").alias("bucket")), sets_of, percent)
+    groups = similar_groups(signed.select("node", F.explode("buckets").alias("bucket")), sets_of, percent)
     rooted = firsts.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = rooted.join(least, "root").select("node", "component_id")

@@ -35,7 +35,7 @@ def components(edges: DataFrame) -> DataFrame:
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """The rows (`bucket`, `node`) of buckets that hold at least two nodes, and each bucket's smallest node as `first`."""
     whole = Window.partitionBy("bucket")
-    return entries.withColumn("first", F.min("node").over(whole)).withColumn("last", F.max("node").over(whole)).where("first <> last").drop("last")
+    return entries.withColumn("first", F.min("node").over(whole)).withColumn("last", F.max("node").over(whole)).where("first <> last").select("bucket", "node", "first").distinct()
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
