@@ -25,7 +25,6 @@ from cellarbook.llm.text import batched, mix, rows, shingles, word_hashes
 
 #: Chance that one item agrees in unrelated sets, as the cost of the segments is reckoned.
 AGREEMENT = 0.001
-SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("buckets", pa.list_(pa.int64()))])
 
 
 class SegmentIndex:
@@ -105,32 +104,34 @@ def jaccard_join(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFram
     """
     documents = docs.count()
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, seen = SegmentIndex(percent, documents), {None}
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measured = ((row["doc_id"], len(items), set_id(items)) for row in rows(batches) for items in [shingles(word_hashes(row["text"] or ""), width)])
+        yield from batched(measured, pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64())]))
 
-        def signed() -> Iterator[tuple]:
-            for row in rows(batches):
-                items = shingles(word_hashes(row["text"] or ""), width)
-                node = set_id(items)
-                yield row["doc_id"], len(items), node, None if node in seen else index.keys(items).view(np.int64)
-                seen.add(node)  # one copy in a task is enough to index
-
-        yield from batched(signed(), SIGNED, 512)
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments, seen = SegmentIndex(percent, documents), set()
+        for row in rows(batches):
+            items = shingles(word_hashes(row["text"] or ""), width)
+            node = set_id(items)
+            if node is not None and node not in seen:  # one copy in a task is enough to index
+                seen.add(node)
+                keys = segments.keys(items).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node))], ["bucket", "node"])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = ((set_id(items), items.view(np.int64)) for row in rows(batches) if len(items := shingles(word_hashes(row["text"] or ""), width)))
         yield from batched(found, pa.schema([("node", pa.int64()), ("items", pa.list_(pa.int64()))]), 512)
 
     texts = docs.select("doc_id", "text")
-    signed = texts.mapInArrow(sign, "doc_id long, n_shingles long, node long, buckets array<long>").checkpoint()
-    firsts = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    measured = texts.mapInArrow(measure, "doc_id long, n_shingles long, node long").checkpoint()
+    firsts = measured.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         wanted = firsts.join(nodes, "node").select(F.col("first_id").alias("doc_id"))
-        return texts.join(wanted, "doc_id", "left_semi").mapInArrow(expand, "node long, items array<long>").dropDuplicates(["node"])
+        return texts.join(wanted, "doc_id", "left_semi").mapInArrow(expand, "node long, items array<long>")
 
-    groups = similar_groups(signed.select("node", F.explode("buckets").alias("bucket")), sets_of, percent)
+    groups = similar_groups(texts.mapInArrow(index, "bucket long, node long"), sets_of, percent)
     rooted = firsts.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = rooted.join(least, "root").select("node", "component_id")
-    return signed.join(classes, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return measured.join(classes, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
