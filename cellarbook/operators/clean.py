@@ -31,18 +31,21 @@ def earliest_line_first() -> list[Column]:
     return [F.col("source_file").asc(), F.col("source_row").asc()]
 
 
-def typed_projection(df: DataFrame, schema: T.StructType) -> DataFrame:
+def typed_projection(df: DataFrame, schema: T.StructType, keep_nan: bool = False) -> DataFrame:
     """Select the fields of ``schema`` from ``df``, each strictly cast.
 
     A missing column raises at analysis time; a value outside its target type
     fails the job instead of wrapping or becoming NULL.  Text passes through
-    unchanged and NaN doubles become NULL.
+    unchanged and NaN doubles become NULL, or stay NaN with ``keep_nan``.
     """
     source = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
         if field.name not in source:
             raise ValueError(f"missing column {field.name!r}; have {sorted(source)}")
+        if keep_nan and isinstance(field.dataType, T.DoubleType):
+            cols.append(F.col(field.name).cast("double").alias(field.name))
+            continue
         cols.append(
             strict_cast(F.col(field.name), source[field.name], field.dataType, field.name).alias(
                 field.name

@@ -49,7 +49,7 @@ def root_posts(posts: DataFrame, node: str = "post_id", parent: str = "post_pare
         # Where each pointer leads: to a root (resolved) or to another pending node.
         targets = resolved.select(
             F.col("id").alias("t_id"), F.col("root").alias("t_root"), F.col("depth").alias("t_depth"),
-            F.lit(None).cast("long").alias("t_ptr"), F.lit(None).cast("int").alias("t_dist"),
+            F.lit(None).cast("long").alias("t_ptr"), F.lit(None).cast("long").alias("t_dist"),
         ).unionByName(
             pending.select(
                 F.col("id").alias("t_id"), F.lit(None).cast("long").alias("t_root"),

@@ -7,7 +7,9 @@ scoring is a narrow projection with no join and no unpartitioned window.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +20,12 @@ from cellarbook.functions.casts import nan_to_null
 PREMIUM_THRESHOLD = 2.0
 
 
-# Exact accumulator for order-independent sums of doubles: each value is
-# rounded once to 10 decimal places (a deterministic step), after which
-# decimal addition is exact, so the total does not depend on how rows are
-# partitioned or ordered.
-EXACT = "decimal(38,10)"
+# Exact accumulator for order-independent sums: each price is first taken as
+# its share of the way from the lowest to the highest price and rounded once
+# to 18 decimal places (a deterministic step).  Decimal addition is exact, so
+# the sums do not depend on how rows are partitioned, and small differences
+# count as much as large ones.
+EXACT = "decimal(38,18)"
 
 
 def price_stats(df: DataFrame, column: str = "price") -> DataFrame:
@@ -30,9 +33,8 @@ def price_stats(df: DataFrame, column: str = "price") -> DataFrame:
     price_max.  NaN counts as missing.  Statistics are NULL when nothing is
     priced.
 
-    Two passes with exact decimal accumulation (the mean, then the squared
-    deviations from it), so the figures - and every score derived from them
-    - are identical whatever the partitioning.
+    Two passes (the range, then exact sums over it), so the figures - and
+    every score derived from them - are identical whatever the partitioning.
     """
     st = collect_price_stats(df, column)
     return df.sparkSession.createDataFrame(
@@ -59,28 +61,28 @@ class PriceStats:
 
 def first_pass_metrics(column: str = "price") -> list[Column]:
     """The aggregates of the first statistics pass, usable as ``observe``
-    metrics of another action: products, priced, exact sum, min, max."""
+    metrics of another action: products, priced, min, max."""
     p = nan_to_null(F.col(column))
     return [
         F.count(F.lit(1)).alias("products"),
         F.count(p).alias("priced"),
-        F.sum(p.cast(EXACT)).alias("exact_sum"),
         F.min(p).alias("price_min"),
         F.max(p).alias("price_max"),
     ]
 
 
 def finish_price_stats(df: DataFrame, first: dict, column: str = "price") -> PriceStats:
-    """Complete the statistics from the first-pass figures: the mean from
-    the exact sum, then one pass for the exact sum of squared deviations."""
-    priced = first["priced"]
-    mean = float(first["exact_sum"]) / priced if priced else None
-    sd = None
-    if priced:
-        p = nan_to_null(F.col(column))
-        m2 = df.agg(F.sum(F.pow(p - F.lit(mean), 2).cast(EXACT)).alias("m2")).first()["m2"]
-        sd = (float(m2) / priced) ** 0.5
-    return PriceStats(first["products"], priced, mean, sd, first["price_min"], first["price_max"])
+    """Complete the statistics from the first-pass figures with one pass for
+    the exact sums of the scaled prices and of their squares."""
+    priced, low, high = first["priced"], first["price_min"], first["price_max"]
+    mean, sd = low, None if low is None else 0.0
+    if priced and low < high:
+        share = (nan_to_null(F.col(column)) - F.lit(low)) / F.lit(high - low)
+        sums = df.agg(F.sum(share.cast(EXACT)).alias("one"), F.sum((share * share).cast(EXACT)).alias("two")).first()
+        one, two = Fraction(sums["one"]), Fraction(sums["two"])
+        mean = low + (high - low) * float(one / priced)
+        sd = (high - low) * math.sqrt(max(Fraction(0), two / priced - (one / priced) ** 2))
+    return PriceStats(first["products"], priced, mean, sd, low, high)
 
 
 def collect_price_stats(df: DataFrame, column: str = "price") -> PriceStats:

@@ -5,11 +5,13 @@ row, so a merge is the survivor of the held rows and the batch rows under one
 total order.  That makes a merge idempotent (merging a batch again changes
 nothing) and independent of how rows are split into batches.  Each merge
 writes a new version of the target through the ``TableStore``; the commit
-records the batch, so a restarted replay resumes with the next batch.
+records every batch merged so far, so a restarted replay merges exactly those
+that are missing, late ones with lower names included.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,11 +44,18 @@ def merge_batch(
     batch: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    batch_tag: str,
+    batch_name: str,
 ) -> None:
-    """Merge ``batch`` into the target ``name`` and commit it as ``batch_tag``."""
+    """Merge ``batch`` into the target ``name`` and record it as merged."""
     held = store.read(name) if store.exists(name) else None
-    store.write(name, merge_rows(held, batch, keys, order), batch_tag)
+    merged = merged_batches(store, name) | {batch_name}
+    store.write(name, merge_rows(held, batch, keys, order), json.dumps(sorted(merged)))
+
+
+def merged_batches(store: TableStore, name: str) -> set[str]:
+    """Names of the batches that the target ``name`` holds."""
+    commit = store.latest(name)
+    return set(json.loads(commit.run_tag)) if commit is not None and commit.run_tag else set()
 
 
 def replay_batches(
@@ -61,15 +70,15 @@ def replay_batches(
 ) -> DataFrame:
     """Merge ``rows`` batch by batch in ascending ``batch_column`` order.
 
-    Batches up to the one named by the target's newest commit are already in
-    the target and are skipped, so a stopped replay resumes where it ended.
+    Batches that the target already holds are skipped, so a stopped replay
+    resumes where it ended and a late batch is merged whatever its name.
     Only the sorted distinct batch names travel to the driver.
     """
     names = [r[0] for r in rows.select(batch_column).distinct().orderBy(batch_column).collect()]
-    done = store.latest(name)
+    done = merged_batches(store, name)
     merged = 0
     for b in names:
-        if done is not None and done.run_tag is not None and b <= done.run_tag:
+        if b in done:
             continue
         merge_batch(store, name, prepare(rows.where(F.col(batch_column) == F.lit(b))), keys, order, b)
         merged += 1

@@ -79,6 +79,8 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(50, truncate=False)
+    if "passed" in df.columns and not df.where("not passed").isEmpty():
+        return 2
     return 0
 
 

@@ -104,15 +104,14 @@ def run_tag_for(extracts: Extracts, expectations: Expectations, extra: str = "")
     return hashlib.sha256(payload.encode()).hexdigest()[:24]
 
 
-def check_export(spark: SparkSession, publish: TableStore, tables: TableStore) -> DataFrame:
-    """Read the published deliverables back and compare their data rows with
+def check_export(spark: SparkSession, folder: str | None, tables: stages.StageContext) -> DataFrame:
+    """Read the deliverables in ``folder`` back and compare their data rows with
     the tables they came from.  A missing deliverable has a NULL count."""
-    folder = stages.deliverables_folder(publish)
     expected = {
         "summary": 4,
-        "revenue_by_product": tables.latest("revenue_by_product").rows,
-        "premium_wines_csv": tables.latest("premium_wines").rows,
-        "ordinary_wines_csv": tables.latest("ordinary_wines").rows,
+        "revenue_by_product": tables.commit("revenue_by_product").rows,
+        "premium_wines_csv": tables.commit("premium_wines").rows,
+        "ordinary_wines_csv": tables.commit("ordinary_wines").rows,
     }
     actual: dict[str, int | None] = {k: None for k in expected}
     if folder is not None:
@@ -182,7 +181,8 @@ def reconcile_catalog(
         if want is not None:
             checks.append(("row_count", r["table_name"], float(r["row_count"]), float(want), r["row_count"] == want))
     merge = stages.merge_and_revenue(
-        ctx, expected_rows=exp.count("products_merged"), expected_total=exp.total_revenue, enforce=False
+        ctx, expected_rows=exp.count("products_merged"), expected_total=exp.total_revenue, enforce=False,
+        expected_revenue_rows=exp.count("revenue_by_product"),
     )
     maybe_stop("merge_and_revenue")
     checks += [tuple(r) for r in merge.checks]
@@ -196,8 +196,6 @@ def reconcile_catalog(
     report = spark.createDataFrame(checks, schemas.CHECK_SCHEMA)
     rows = report.collect()
     quality.enforce(rows)
-    stages.publish_deliverables(ctx, publish)
+    stages.publish_deliverables(ctx, publish, lambda folder: quality.enforce(check_export(spark, folder, ctx).collect()))
     maybe_stop("publish")
-    audit = check_export(spark, publish, ctx.store).collect()
-    quality.enforce(audit)
     return spark.createDataFrame(rows, schemas.CHECK_SCHEMA)

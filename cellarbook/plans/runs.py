@@ -369,15 +369,22 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- staged jobs, storage and deliverables ---------------------------------
 
 
-def _job(spark: SparkSession, data_dir: str):
+RAW = ("raw_erp", "raw_liaison", "raw_web")
+CLEAN = ("erp_clean", "liaison_clean", "web_without_missing_sku", "web_clean")
+MERGED = ("products_merged", "revenue_by_product", "total_revenue")
+SEGMENTS = ("premium_wines", "ordinary_wines")
+
+
+def _job(spark: SparkSession, data_dir: str, *always: str):
     """Stage context, extracts and publication store of one run over
-    ``data_dir``; stages that this run already committed are reused."""
+    ``data_dir``.  Tables that this run already committed are reused, but for
+    those that the job writes itself (``always``)."""
     from cellarbook.plans.reconcile import Expectations, run_tag_for
     from cellarbook.plans.stages import StageContext
 
     extracts = read_extracts(spark, data_dir)
     tag = run_tag_for(extracts, Expectations())
-    ctx = StageContext(TableStore.default(spark, "catalog"), tag)
+    ctx = StageContext(TableStore.default(spark, "catalog"), tag, frozenset(always))
     return ctx, extracts, TableStore.default(spark, "deliverables")
 
 
@@ -399,49 +406,51 @@ def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     from cellarbook.plans import stages
 
-    ctx, extracts, _ = _job(spark, data_dir)
+    ctx, extracts, _ = _job(spark, data_dir, *RAW)
     return stages.load_staging(ctx, extracts, _expect(spark).row_counts)
 
 
 def clean_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     from cellarbook.plans import stages
 
-    ctx, extracts, _ = _job(spark, data_dir)
+    ctx, extracts, _ = _job(spark, data_dir, *CLEAN)
     exp = _expect(spark)
     stages.load_staging(ctx, extracts, exp.row_counts)
     return stages.clean_sources(ctx, exp.row_counts)
 
 
-def _through_merge(spark: SparkSession, data_dir: str):
+def _through_merge(spark: SparkSession, data_dir: str, *always: str):
     from cellarbook.plans import stages
 
-    ctx, extracts, publish = _job(spark, data_dir)
+    ctx, extracts, publish = _job(spark, data_dir, *always)
     exp = _expect(spark)
     stages.load_staging(ctx, extracts, exp.row_counts)
     stages.clean_sources(ctx, exp.row_counts)
     merge = stages.merge_and_revenue(
-        ctx, expected_rows=exp.count("products_merged"), expected_total=exp.total_revenue, enforce=False
+        ctx, expected_rows=exp.count("products_merged"), expected_total=exp.total_revenue, enforce=False,
+        expected_revenue_rows=exp.count("revenue_by_product"),
     )
+    quality.enforce([row for row in merge.checks if row["check_name"] != "unique"])
     return ctx, publish, merge
 
 
 def merge_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merge report row; it is returned whether or not the uniqueness
-    checks pass (the staged job itself raises on a failure)."""
-    _, _, merge = _through_merge(spark, data_dir)
+    """The merge report row.  Shared products or SKUs are reported in it; a
+    count or total that differs from an explicit expectation raises."""
+    _, _, merge = _through_merge(spark, data_dir, *MERGED)
     return merge.as_frame(spark)
 
 
-def _through_segments(spark: SparkSession, data_dir: str):
+def _through_segments(spark: SparkSession, data_dir: str, *always: str):
     from cellarbook.plans import stages
 
-    ctx, publish, _ = _through_merge(spark, data_dir)
+    ctx, publish, _ = _through_merge(spark, data_dir, *always)
     seg = stages.segment_wines(ctx, enforce=True)
     return ctx, publish, seg
 
 
 def segment_wines(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, seg = _through_segments(spark, data_dir)
+    _, _, seg = _through_segments(spark, data_dir, *SEGMENTS)
     return seg.as_frame(spark)
 
 
@@ -449,11 +458,11 @@ def export_deliverables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish report and CSV segments; one row per deliverable."""
     from cellarbook.plans import stages
 
-    ctx, publish, _ = _through_segments(spark, data_dir)
+    ctx, publish, _ = _through_segments(spark, data_dir, "deliverables")
     exp = _expect(spark)
     quality.enforce(
         stages.export_checks(
-            spark, ctx.store, exp.total_revenue, exp.count("premium_wines"), exp.count("ordinary_wines")
+            ctx, exp.total_revenue, exp.count("premium_wines"), exp.count("ordinary_wines")
         )
     )
     counts = stages.publish_deliverables(ctx, publish)
@@ -466,20 +475,23 @@ def check_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ctx, publish, _ = _through_segments(spark, data_dir)
     stages.publish_deliverables(ctx, publish)
-    return audit(spark, publish, ctx.store)
+    return audit(spark, stages.deliverables_folder(publish), ctx)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write both segment CSV files and return their lines."""
+    """Write both segment CSV files and return the lines written."""
+    from cellarbook.config import checkpoint_root
     from cellarbook.sources import delimited
 
+    checkpoint_root(spark)
+
     ctx, publish, _ = _through_segments(spark, data_dir)
     version, folder = publish.new_version("csv_export")
     parts = []
     for seg in ("premium", "ordinary"):
-        df = ctx.store.read(f"{seg}_wines")
-        delimited.write_csv(df, f"{folder}/{seg}_wines.csv", ranking.price_order())
-        parts.append(delimited.csv_lines(df, ranking.price_order()).select(F.lit(seg).alias("segment"), "line_no", "line"))
+        lines = delimited.csv_lines(ctx.read(f"{seg}_wines"), ranking.price_order()).checkpoint()
+        delimited.write_lines(lines, f"{folder}/{seg}_wines.csv")
+        parts.append(lines.select(F.lit(seg).alias("segment"), "line_no", "line"))
     publish.commit("csv_export", version, ctx.run_tag)
     return parts[0].unionByName(parts[1])
 
@@ -489,7 +501,7 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     from cellarbook.sources.report import read_report_part, report_detail, write_report
 
     ctx, publish, _ = _through_segments(spark, data_dir)
-    s = ctx.store
+    s = ctx
     rev = s.read("revenue_by_product")
     summary = analytics.kpi_summary(s.read("total_revenue"), rev, s.read("premium_wines"), s.read("ordinary_wines"))
     version, folder = publish.new_version("report")

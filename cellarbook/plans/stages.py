@@ -22,7 +22,7 @@ from cellarbook.operators.ranking import price_order
 from cellarbook.sources import delimited
 from cellarbook.sources.extracts import Extracts
 from cellarbook.sources.report import report_detail, write_report
-from cellarbook.sources.store import TableStore
+from cellarbook.sources.store import Commit, TableStore
 
 RAW_NAMES = {"erp": "raw_erp", "links": "raw_liaison", "web": "raw_web"}
 
@@ -33,11 +33,14 @@ class StageContext:
 
     ``run_tag`` identifies one logical run (inputs and parameters).  A table
     whose newest version carries the same tag was finished by an earlier
-    attempt of this run and is reused instead of rebuilt.
+    attempt of this run and is reused instead of rebuilt, unless it is among
+    ``always``: the tables that the job at hand exists to write.
     """
 
     store: TableStore
     run_tag: str | None = None
+    always: frozenset[str] = frozenset()
+    versions: dict[str, Commit] = field(default_factory=dict)
     reused: list[str] = field(default_factory=list)
 
     @property
@@ -47,14 +50,23 @@ class StageContext:
     def table(self, name: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
         """The rows of ``name`` for this run and their count: reused when this
         run already committed them, otherwise built, written and committed."""
-        if self.run_tag is not None:
-            commit = self.store.latest(name)
-            if commit is not None and commit.run_tag == self.run_tag and commit.rows is not None:
-                self.reused.append(name)
-                return self.store.read(name, commit.version), commit.rows
-        commit = self.store.write(name, build(), self.run_tag)
+        commit = self.store.latest(name) if self.run_tag is not None and name not in self.always else None
+        if commit is not None and commit.run_tag == self.run_tag and commit.rows is not None:
+            self.reused.append(name)
+        else:
+            commit = self.store.write(name, build(), self.run_tag)
+        self.versions[name] = commit
         return self.store.read(name, commit.version), commit.rows
 
+    def commit(self, name: str) -> Commit | None:
+        """The version of ``name`` that this run made or reused, else the newest."""
+        return self.versions.get(name) or self.store.latest(name)
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of that version."""
+        commit = self.commit(name)
+        return self.store.read(name, None if commit is None else commit.version)
+
 
 def _count_rows(spark: SparkSession, counts: dict[str, int], expected: dict[str, int] | None) -> DataFrame:
     schema = T.StructType(
@@ -97,7 +109,7 @@ def load_staging(ctx: StageContext, extracts: Extracts, expected: dict[str, int]
 def clean_sources(ctx: StageContext, expected: dict[str, int] | None = None) -> DataFrame:
     """Build erp_clean, liaison_clean, web_without_missing_sku and web_clean
     from the staged raw tables."""
-    s = ctx.store
+    s = ctx
     builders = {
         "erp_clean": lambda: clean.erp_clean(s.read("raw_erp")),
         "liaison_clean": lambda: clean.liaison_clean(s.read("raw_liaison")),
@@ -131,10 +143,11 @@ def merge_and_revenue(
     expected_rows: int | None = None,
     expected_total: float | None = None,
     enforce: bool = True,
+    expected_revenue_rows: int | None = None,
 ) -> MergeResult:
     """Join the clean tables, compute revenue per product and in total, and
     run the uniqueness (and optional count and total) checks."""
-    s = ctx.store
+    s = ctx
     merged, n_merged = ctx.table(
         "products_merged",
         lambda: joins.bridge_join(s.read("erp_clean"), s.read("liaison_clean"), s.read("web_clean")),
@@ -147,7 +160,9 @@ def merge_and_revenue(
     ]
     if expected_rows is not None:
         checks.append(quality.check_row_count(merged, "products_merged", expected_rows))
-        checks.append(quality.check_row_count(rev, "revenue_by_product", expected_rows))
+    if expected_revenue_rows is not None or expected_rows is not None:
+        wanted = expected_rows if expected_revenue_rows is None else expected_revenue_rows
+        checks.append(quality.check_row_count(rev, "revenue_by_product", wanted))
     if expected_total is not None:
         checks.append(quality.check_total(total_df, expected_total))
     rows = quality.union_checks(checks).collect()
@@ -199,7 +214,7 @@ def segment_wines(ctx: StageContext, enforce: bool = True) -> SegmentResult:
     """Score merged products by the z-score of their price and store the
     premium and ordinary segments.  An empty table or constant prices write
     no segment."""
-    s = ctx.store
+    s = ctx
     merged = s.read("products_merged")
     st = stats.collect_price_stats(merged)
     checks = segment_checks(st)
@@ -215,39 +230,39 @@ def segment_wines(ctx: StageContext, enforce: bool = True) -> SegmentResult:
 
 
 def export_checks(
-    spark: SparkSession,
-    store: TableStore,
+    ctx: StageContext,
     expected_total: float | None = None,
     expected_premium: int | None = None,
     expected_ordinary: int | None = None,
 ) -> list:
     checks = []
     if expected_total is not None:
-        checks.append(quality.check_total(store.read("total_revenue"), expected_total))
+        checks.append(quality.check_total(ctx.read("total_revenue"), expected_total))
     if expected_premium is not None:
-        checks.append(quality.check_row_count(store.read("premium_wines"), "premium_wines", expected_premium))
+        checks.append(quality.check_row_count(ctx.read("premium_wines"), "premium_wines", expected_premium))
     if expected_ordinary is not None:
-        checks.append(quality.check_row_count(store.read("ordinary_wines"), "ordinary_wines", expected_ordinary))
+        checks.append(quality.check_row_count(ctx.read("ordinary_wines"), "ordinary_wines", expected_ordinary))
     return quality.union_checks(checks).collect() if checks else []
 
 
-def publish_deliverables(ctx: StageContext, publish: TableStore) -> dict[str, int]:
+def publish_deliverables(ctx: StageContext, publish: TableStore, audit: Callable[[str], None] | None = None) -> dict[str, int]:
     """Write the report parts and the two CSV files into a fresh version of
     the ``deliverables`` entry of ``publish`` and commit it.
 
     Until the commit, readers keep seeing the previous deliverables whole; a
-    stopped or failed publication leaves them untouched.  When this run has
-    already published, nothing is written again.
+    stopped or failed publication leaves them untouched.  ``audit`` gets the
+    written folder before the commit and raises to prevent it.  When this run
+    has already published, nothing is written again.
     """
-    s = ctx.store
+    s = ctx
     counts = {
         "summary": 4,
-        "revenue_by_product": s.latest("revenue_by_product").rows,
-        "premium_wines_csv": s.latest("premium_wines").rows,
-        "ordinary_wines_csv": s.latest("ordinary_wines").rows,
+        "revenue_by_product": s.commit("revenue_by_product").rows,
+        "premium_wines_csv": s.commit("premium_wines").rows,
+        "ordinary_wines_csv": s.commit("ordinary_wines").rows,
     }
     done = publish.latest("deliverables")
-    if ctx.run_tag is not None and done is not None and done.run_tag == ctx.run_tag:
+    if ctx.run_tag is not None and "deliverables" not in ctx.always and done is not None and done.run_tag == ctx.run_tag:
         ctx.reused.append("deliverables")
         return counts
     rev = s.read("revenue_by_product")
@@ -258,6 +273,8 @@ def publish_deliverables(ctx: StageContext, publish: TableStore) -> dict[str, in
     write_report(summary, report_detail(rev), folder + "/report")
     delimited.write_csv(premium, folder + "/premium_wines.csv", price_order())
     delimited.write_csv(ordinary, folder + "/ordinary_wines.csv", price_order())
+    if audit is not None:
+        audit(folder)
     publish.commit("deliverables", version, ctx.run_tag, sum(counts.values()))
     return counts
 

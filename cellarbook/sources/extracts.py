@@ -41,12 +41,8 @@ def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
     same = all(have[f.name] == f.dataType for f in declared.fields)
     if same:
         return df.select(*declared.fieldNames())
-    projected = typed_projection(df, declared)
-    # Keep NaN as given in the raw layer: only the clean tables turn it into NULL.
-    for f in declared.fields:
-        if isinstance(f.dataType, T.DoubleType) and have[f.name] == f.dataType:
-            projected = projected.withColumn(f.name, df[f.name])
-    return projected
+    # Only the clean tables turn NaN into NULL.
+    return typed_projection(df, declared, keep_nan=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -10,13 +10,12 @@ best row was touched.  Because the order is total and includes the row
 lineage, late rows are never dropped and the result does not depend on the
 micro-batch split or on the arrival order of files.
 
-``foreachBatch`` publishes the updated SKUs into the state table (a new
-committed version: unchanged SKUs plus the updated rows) and rewrites the
-derived tables - revenue per product, running total, premium segment - from
-the state and the static ERP and link tables.  Exactly once: the stream's
-checkpoint holds offsets and aggregation state; every commit records the
-batch id, so a batch applied before a stop is skipped when the restarted
-stream replays it.
+``foreachBatch`` merges the updated SKUs into the state table under the same
+order and rewrites the derived tables - revenue per product, running total,
+premium segment - from the state and the static ERP and link tables.  The
+merge changes nothing when it is repeated, and a replayed batch runs through
+all its writes again, so a stop between any two of them loses and repeats
+nothing, also when a new checkpoint meets existing tables.
 """
 
 from __future__ import annotations
@@ -89,22 +88,19 @@ class CatalogueStream:
     erp_clean: DataFrame | None = None
     liaison_clean: DataFrame | None = None
 
-    def applied(self, batch_id: int) -> bool:
-        commit = self.store.latest(STATE)
-        return commit is not None and commit.run_tag is not None and commit.run_tag >= _tag(batch_id)
-
     def apply_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Publish the SKUs whose best row this micro-batch touched."""
-        if self.applied(batch_id):
-            return
         tag = _tag(batch_id)
-        if self.store.exists(STATE):
-            held = self.store.read(STATE)
-            kept = held.join(updates.select("clean_sku"), "clean_sku", "left_anti")
-            state = kept.unionByName(updates)
-        else:
+        updates = updates.persist()
+        try:
             state = updates
-        self.store.write(STATE, state, tag)
+            if self.store.exists(STATE):
+                held, touched = self.store.read(STATE), updates.select("clean_sku")
+                contenders = held.join(touched, "clean_sku", "left_semi").unionByName(updates)
+                state = held.join(touched, "clean_sku", "left_anti").unionByName(best_row_per_sku(contenders))
+            self.store.write(STATE, state, tag)
+        finally:
+            updates.unpersist()
         if self.erp_clean is not None and self.liaison_clean is not None:
             self._derive(tag)
 
@@ -112,8 +108,8 @@ class CatalogueStream:
         """Rewrite revenue, running total and premium segment from the state.
 
         The exact cent total and the first pass of the price statistics are
-        metrics of the revenue write; the squared deviations take one more
-        pass, so the scores equal those of the batch segments.
+        metrics of the revenue write; their exact sums take one more pass, so
+        the scores equal those of the batch segments.
         """
         web = self.store.read(STATE)
         merged = joins.bridge_join(self.erp_clean, self.liaison_clean, web)
@@ -128,7 +124,7 @@ class CatalogueStream:
         )
         self.store.write(TOTAL, total, tag)
         # The same exact statistics as the batch segments: the first pass came
-        # with the write, the squared deviations take one pass over its rows.
+        # with the write, the exact sums take one pass over its rows.
         st = stats.finish_price_stats(self.store.read(REVENUE, written.version), m)
         scored = stats.score_products(merged, st)
         if st.products == 0 or st.constant or st.priced == 0:
@@ -163,7 +159,8 @@ class CatalogueStream:
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source_dir)
         )
-        best = best_row_per_sku(keyed_posts(stream))
+        # The state holds what the results need and the lineage that orders ties.
+        best = best_row_per_sku(keyed_posts(stream).select(*STREAM_COLUMNS, "source_file", "source_row"))
         writer = (
             best.writeStream.outputMode("update")
             .foreachBatch(self.apply_batch)

@@ -112,3 +112,16 @@ def test_approx_distinct_within_three_percent(spark, data_root):
     for r in runs.approx_distinct_skus(spark, d).collect():
         want = exact[(r[0], r[1])]
         assert abs(r[2] - want) <= 0.03 * want
+
+
+def test_late_batch_with_lower_name_is_merged(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "late"))
+    merge = lambda df: replay_batches(store, "t", df, "source_file", lambda d: d, ["k"], clean.newest_line_first())
+    rows = [(1, 10, "b.xlsx", 1), (2, 20, "b.xlsx", 2)]
+    frame = lambda r: spark.createDataFrame(r, "k long, v long, source_file string, source_row long")
+    merge(frame(rows))
+    late = rows + [(1, 5, "a.xlsx", 9), (3, 30, "a.xlsx", 1)]
+    assert {(r["k"], r["v"]) for r in merge(frame(late)).collect()} == {(1, 10), (2, 20), (3, 30)}
+    before = store.latest("t")
+    merge(frame(late))
+    assert store.latest("t") == before

@@ -1,6 +1,7 @@
 """Cleaning, joins, scores and checks on small hand-built extracts."""
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,12 @@ def test_price_statistics_do_not_depend_on_partitioning(spark):
     mean = sum(prices) / len(prices)
     assert st_.mean == pytest.approx(mean, rel=1e-12)
     assert st_.sd == pytest.approx((sum((p - mean) ** 2 for p in prices) / len(prices)) ** 0.5, rel=1e-9)
+
+
+@pytest.mark.parametrize("prices", [[0.1, 0.1, 0.100001], [1e-12, 2e-12, 4e-12], [1e12, 1e12 + 1, 1e12 + 5]])
+def test_close_small_and_large_prices_are_scored(spark, prices):
+    df = spark.createDataFrame([(p,) for p in prices], "price double")
+    found = stats.collect_price_stats(df)
+    assert found.sd == pytest.approx(statistics.pstdev(prices), rel=1e-3)
+    scores = [r[0] for r in df.select(stats.zscore("price", found)).collect()]
+    assert statistics.fmean(scores) == pytest.approx(0, abs=1e-3) and statistics.pstdev(scores) == pytest.approx(1, rel=1e-3)

@@ -43,11 +43,12 @@ def test_csv_dialect_round_trip(spark, scratch_dir):
     assert lines[0]["line"] == '"product_id";"post_title";"price";"total_sales";"is_premium"'
     assert lines[1]["line"] == '1;"Château ""Grand""; cuvée";12.5;3;True'
     assert lines[3]["line"] == '2;"Ligne\nsuivante";"";"";False'
-    back = delimited.read_csv(spark, path).orderBy("product_id").collect()
+    back = delimited.read_csv(spark, path, df.schema).orderBy("product_id").collect()
     assert [r["post_title"] for r in back] == ['Château "Grand"; cuvée', "Ligne\nsuivante", "  padded  "]
-    assert [r["price"] for r in back] == ["12.5", None, "1.0E-5"]
+    assert [r["price"] for r in back] == [12.5, None, 1e-05]
     files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
     text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in files)
+    assert text == "".join(r["line"] + "\n" for r in lines)
     assert text.index("12.5") < text.index("1.0E-5") < text.index("suivante")
 
 
@@ -55,7 +56,7 @@ def test_empty_segment_writes_header_only(spark, scratch_dir):
     df = spark.createDataFrame([], "product_id bigint, price double")
     path = os.path.join(scratch_dir, "empty.csv")
     delimited.write_csv(df, path, price_order())
-    assert delimited.read_csv(spark, path).count() == 0
+    assert delimited.read_csv(spark, path, df.schema).count() == 0
     assert delimited.csv_lines(df, price_order()).count() == 1
 
 

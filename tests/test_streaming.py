@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
+
 from cellarbook.operators import clean
 from cellarbook.sources.store import TableStore
-from cellarbook.streaming.best_post import STATE, CatalogueStream
+from cellarbook.streaming.best_post import PREMIUM, REVENUE, STATE, TOTAL, CatalogueStream
 from tests import fixtures as fx
 
 T0 = fx.T0
@@ -44,12 +46,44 @@ def test_late_rows_restart_and_replay(spark, scratch_dir):
     assert final == {r["clean_sku"]: r["total_sales"] for r in clean.web_clean(web).collect()}
     assert final == {"S1": 7, "S2": 9, "S3": 5, "S4": 4}
 
-    # Replaying an applied batch id changes nothing.
-    before = stream.store.latest(STATE)
-    stream.apply_batch(spark.createDataFrame([], stream.store.read(STATE).schema), 0)
-    assert stream.store.latest(STATE) == before
+    # Replaying an applied batch changes no row.
+    before = sorted(map(str, stream.store.read(STATE).collect()))
+    stream.apply_batch(stream.store.read(STATE).where("clean_sku = 'S1'"), 0)
+    assert sorted(map(str, stream.store.read(STATE).collect())) == before
 
     total = stream.total().first()["total_revenue"]
     assert total == 10.0 * 7 + 20.0 * 9 + 30.0 * 5 + 400.0 * 4
     premium = [r["product_id"] for r in stream.premium().collect()]
     assert premium == []  # four products: a z-score above 2 is impossible
+
+
+class _Stops(TableStore):
+    """A store that fails right after it has written a named table."""
+
+    after: str | None = None
+
+    def write(self, name, df, run_tag=None):
+        commit = super().write(name, df, run_tag)
+        if name == self.after:
+            self.after = None
+            raise InterruptedError(f"stopped after {name}")
+        return commit
+
+
+@pytest.mark.parametrize("table", [STATE, REVENUE, TOTAL, PREMIUM])
+def test_stop_after_any_write_loses_nothing(spark, scratch_dir, table):
+    e, ln, _ = fx.catalogue(spark, [10.0, 20.0, 30.0])
+    web = fx.web(spark, [(i, f"S{i}", "product", T0, i) for i in (1, 2, 3)])
+    landing, checkpoint = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "checkpoint")
+    _land(web, landing)
+    store = _Stops(spark, os.path.join(scratch_dir, "tables"))
+    store.after = table
+    stream = CatalogueStream(store, clean.erp_clean(e), clean.liaison_clean(ln))
+    with pytest.raises(Exception, match="stopped after"):
+        stream.start(spark, landing, checkpoint).awaitTermination()
+    stream.start(spark, landing, checkpoint).awaitTermination()
+    assert stream.total().first()["total_revenue"] == 10.0 + 40.0 + 90.0
+    assert stream.revenue().count() == 3 and stream.premium().count() == 0
+    # A new checkpoint on the existing tables comes to the same result.
+    stream.start(spark, landing, checkpoint + "-new").awaitTermination()
+    assert stream.total().first()["total_revenue"] == 10.0 + 40.0 + 90.0
