@@ -25,6 +25,8 @@ from cellarbook.llm.text import batched, mix, rows, shingles, word_hashes
 
 #: Chance that one item agrees in unrelated sets, as the cost of the segments is reckoned.
 AGREEMENT = 0.001
+#: Hashes below this, a sixth of all, make up the sketch of a set.
+SKETCHED = np.uint64(2**64 // 6)
 
 
 class SegmentIndex:
@@ -105,8 +107,8 @@ def jaccard_join(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFram
     documents = docs.count()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        measured = ((row["doc_id"], len(items), set_id(items)) for row in rows(batches) for items in [shingles(word_hashes(row["text"] or ""), width)])
-        yield from batched(measured, pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64())]))
+        measured = ((row["doc_id"], len(items), set_id(items), items[: np.searchsorted(items, SKETCHED)].view(np.int64)) for row in rows(batches) for items in [shingles(word_hashes(row["text"] or ""), width)])
+        yield from batched(measured, pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("items", pa.list_(pa.int64()))]), 512)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments, seen = SegmentIndex(percent, documents), set()
@@ -119,18 +121,19 @@ def jaccard_join(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node))], ["bucket", "node"])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = ((set_id(items), items.view(np.int64)) for row in rows(batches) if len(items := shingles(word_hashes(row["text"] or ""), width)))
-        yield from batched(found, pa.schema([("node", pa.int64()), ("items", pa.list_(pa.int64()))]), 512)
+        found = ((set_id(items), len(items), items.view(np.int64)) for row in rows(batches) if len(items := shingles(word_hashes(row["text"] or ""), width)))
+        yield from batched(found, pa.schema([("node", pa.int64()), ("n", pa.int64()), ("items", pa.list_(pa.int64()))]), 512)
 
     texts = docs.select("doc_id", "text")
-    measured = texts.mapInArrow(measure, "doc_id long, n_shingles long, node long").checkpoint()
+    measured = texts.mapInArrow(measure, "doc_id long, n_shingles long, node long, items array<long>").checkpoint()
     firsts = measured.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         wanted = firsts.join(nodes, "node").select(F.col("first_id").alias("doc_id"))
-        return texts.join(wanted, "doc_id", "left_semi").mapInArrow(expand, "node long, items array<long>")
+        return texts.join(wanted, "doc_id", "left_semi").mapInArrow(expand, "node long, n long, items array<long>")
 
-    groups = similar_groups(texts.mapInArrow(index, "bucket long, node long"), sets_of, percent)
+    sketches = measured.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("node", F.col("n_shingles").alias("n"), "items")
+    groups = similar_groups(texts.mapInArrow(index, "bucket long, node long"), sets_of, percent, sketches)
     rooted = firsts.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = rooted.join(least, "root").select("node", "component_id")

@@ -39,33 +39,46 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (`a`, `b`) whose sets have at least `percent` of their union in common."""
+    """The pairs (`a`, `b`) whose sets have at least `percent` of their union in common.
+
+    `sets` has `node`, its number of items `n`, and its `items`.  Where these
+    are only those of some part of the universe, the pairs left are the ones
+    that do not differ too much already there, so none that is similar goes.
+    """
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("items").alias(f"items_{side}")), side)
-    sizes = F.size("items_a") + F.size("items_b")
-    near = 100 * F.least(F.size("items_a"), F.size("items_b")) >= percent * F.greatest(F.size("items_a"), F.size("items_b"))
-    common = F.size(F.array_intersect("items_a", "items_b"))
-    return pairs.where(near).where((100 + percent) * common >= percent * sizes).select("a", "b")
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("items").alias(f"items_{side}")), side)
+    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    differ = F.size("items_a") + F.size("items_b") - 2 * F.size(F.array_intersect("items_a", "items_b"))
+    return pairs.where(near).where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
-def similar_groups(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def similar_groups(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, sketches: DataFrame | None = None) -> DataFrame:
     """`node` and `root` of all nodes linked to another, given candidate buckets.
 
     First every node is compared with the smallest node of each of its
     buckets, which settles most of a large group in as many comparisons as it
     has members.  Then only pairs of one bucket that are still in different
     groups are compared, so no link between groups is lost.
-    `sets_of` returns `node` and `items` for a table of nodes.
+    `sets_of` returns `node`, `n` and `items` for a table of nodes; `sketches`
+    has the same columns with the items of a part of the universe, and spares
+    fetching the sets of pairs that differ too much in it.
     """
     members = shared_buckets(entries).checkpoint()
-    sets = sets_of(members.select("node").distinct()).checkpoint()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        if sketches is not None:
+            pairs = similar(pairs, sketches.join(members.select("node").distinct(), "node", "left_semi"), percent)
+        pairs = pairs.checkpoint()
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        return similar(pairs, sets_of(nodes).checkpoint(), percent).checkpoint()
+
     stars = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = similar(stars, sets, percent).checkpoint()
+    links = linked(stars)
     groups = components(links)
     grouped = members.join(groups, "node", "left").select("bucket", "node", "first", F.coalesce("root", "node").alias("root"))
     whole = Window.partitionBy("bucket")
     mixed = grouped.withColumn("low", F.min("root").over(whole)).withColumn("high", F.max("root").over(whole)).where("low <> high").select("bucket", "node", "first", "root").distinct().checkpoint()
     other = mixed.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
     apart = mixed.withColumnRenamed("node", "a").join(other, "bucket").where("root < root_b and a <> first and b <> first")
-    more = similar(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent)
+    more = linked(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return components(links.unionByName(more))

@@ -78,9 +78,10 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
                 _, bounds, items = paragraph_shingles(row["text"], min_words, width)
                 if len(bounds):
                     nodes = np.add.reduceat(mix(items), bounds).view(np.int64).tolist()
-                    yield from zip(nodes, (np.unique(part).view(np.int64) for part in np.split(items, bounds[1:])), strict=True)
+                    sets = [np.unique(part).view(np.int64) for part in np.split(items, bounds[1:])]
+                    yield from zip(nodes, map(len, sets), sets, strict=True)
 
-        yield from batched(expanded(), pa.schema([("node", pa.int64()), ("items", pa.list_(pa.int64()))]))
+        yield from batched(expanded(), pa.schema([("node", pa.int64()), ("n", pa.int64()), ("items", pa.list_(pa.int64()))]))
 
     texts = docs.select("doc_id", "text")
     signed = texts.where("doc_id is not null").mapInArrow(sign, "doc_id long, line int, node long, buckets array<long>").checkpoint()
@@ -90,7 +91,7 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         wanted = firsts.join(nodes, "node").select("place.doc_id").distinct()
-        return texts.join(wanted, "doc_id", "left_semi").mapInArrow(expand, "node long, items array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+        return texts.join(wanted, "doc_id", "left_semi").mapInArrow(expand, "node long, n long, items array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
     groups = similar_groups(one_each.select("node", F.explode("buckets").alias("bucket")), sets_of, percent)
     rooted = firsts.join(groups, "node", "left").withColumn("linked", F.col("root").isNotNull()).withColumn("root", F.coalesce("root", "node")).where("linked or n > 1")
