@@ -16,9 +16,9 @@ GROUP = ("lang", "source")
 
 #: The transformed statistics, and the least spread that each is taken to have.
 VECTOR = {
-    "log_word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.12),
-    "log_symbols": (F.log1p(100.0 * F.col("n_symbols") / F.col("word_chars")), 0.5),
-    "repeated_lines": (F.col("n_dup_lines") / (F.col("n_lines") + 4.0), 0.1),
+    "log_word_length": ("ln(word_chars / n_words)", 0.12),
+    "log_symbols": ("ln(1 + 100D * n_symbols / word_chars)", 0.5),
+    "repeated_lines": ("n_dup_lines / (n_lines + 4D)", 0.1),
 }
 
 #: The covariance of the central three quarters of normal data, in three dimensions, is smaller than that of all by this factor.
@@ -122,7 +122,7 @@ def quality_rules(docs: DataFrame, min_words: int = 10, max_repeated: int = 20,
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     counts = text_statistics(docs).withColumn("base_failed", failed)
-    counts = counts.select("*", *[F.when(~F.col("base_failed"), x).alias(a) for a, (x, _) in VECTOR.items()]).checkpoint()
+    counts = counts.select("*", *[F.when(~F.col("base_failed"), F.expr(x)).alias(a) for a, (x, _) in VECTOR.items()]).checkpoint()
     passed = robust_outliers(counts.where(~F.col("base_failed")))
     verdict = (F.col("n_group") < min_group) | (F.col("distance") <= max_distance)
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
