@@ -88,7 +88,6 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 12_000, entri
     exceptions do.  Rows with a null id or label are left out.  Without toxic
     or without other texts the model scores every text alike.
     """
-    spark = docs.sparkSession
     sample = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(most)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").checkpoint()
     sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
@@ -109,9 +108,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 12_000, entri
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("other") + 0.5) / (other + 1))
     scored = terms.select("term", weight.alias("weight"), ((F.col("toxic") - expected) / F.sqrt(expected * (1 - share))).alias("z"))
     weights = {row["term"]: row["weight"] for row in scored.where((F.col("z") >= least_z) & (F.col("weight") > 1)).orderBy(F.desc("z"), "term").limit(entries).collect()}
-    stems = spark.createDataFrame([(t,) for t in weights if not t.endswith(" ")], "stem string")
-    extends = F.exists(F.array(*[F.substring("term", 1, n) for n in BEGINNINGS]), lambda part: part == F.col("stem"))
-    exceptions = scored.where("weight < 1").join(F.broadcast(stems), extends, "left_semi").orderBy("weight", "term").limit(entries)
+    extends = F.lit(False)
+    for n in BEGINNINGS:
+        extends |= F.substring("term", 1, n).isin([t for t in weights if len(t) == n and not t.endswith(" ")])
+    exceptions = scored.where("weight < 1").where(extends).orderBy("weight", "term").limit(entries)
     weights = {row["term"]: 0.0 for row in exceptions.collect()} | weights
     model = ToxicityModel(weights)
 
