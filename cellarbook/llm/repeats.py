@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.llm.text import SpanHash, batched, rows
+from cellarbook.llm.text import SpanHash, batched, mix, rows
 
 GRAM = 32
 #: Ends each stretch in a shard; no UTF-8 text holds this byte.
@@ -45,6 +45,16 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     return grams[anchors[first]], hashed(first, end), first, end
 
 
+def _once(anchors: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first of each equal stretch of a text; the others, known to be repeats, as few long spans under keys of their own."""
+    first = np.zeros(len(hashes), bool)
+    first[np.unique(hashes, return_index=True)[1]] = True
+    spans = np.array(merged(starts[~first], ends[~first]), np.int64).reshape(-1, 2)
+    keys = mix(anchors[:1] + np.arange(len(spans), dtype=np.uint64))
+    known = np.repeat([False, True], [np.count_nonzero(first), len(spans)])
+    return np.append(anchors[first], keys), np.append(hashes[first], keys), np.append(starts[first], spans[:, 0]), np.append(ends[first], spans[:, 1]), known
+
+
 class _Buckets:
     """Positions queued for the bucket of their first symbol, in the order of arrival."""
 
@@ -216,10 +226,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
     `doc_id`, `n_bytes`, the `removed` spans as maximal runs, and the `kept`
     bytes; with `whole_characters`, characters of which only a part is covered
     stay, so that `kept` is valid text.  A null text counts as empty.  `doc_id` has to be unique and not
-    null: of rows that share an id or have none, nothing is removed but what
-    the others repeat within one row.
+    null; rows without one take no part and stay whole.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    everything = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = everything.where("doc_id is not null")
     digest = texts.where(F.octet_length("text") >= length).select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     firsts = digest.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     copies = digest.join(firsts, ["a", "b"]).where("doc_id <> first_id").select("doc_id").checkpoint()
@@ -231,16 +241,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
                 for row in batch.slice(at, 128).to_pylist():
                     data = np.frombuffer(row["text"].encode(), np.uint8)
                     if len(data) >= length:
-                        found.append(stretches(data, length))
-                        ids.append(np.full(len(found[-1][0]), row["doc_id"] if row["doc_id"] is not None else -1))
+                        found.append(_once(*stretches(data, length)))
+                        ids.append(np.full(len(found[-1][0]), row["doc_id"]))
                 if found:
-                    anchors, hashes, starts, ends = map(np.concatenate, zip(*found, strict=True))
-                    yield pa.RecordBatch.from_arrays([anchors.view(np.int64), hashes.view(np.int64), np.concatenate(ids), starts.astype(np.int32), ends.astype(np.int32)], ["anchor", "hash", "doc_id", "start", "end"])
+                    anchors, hashes, starts, ends, known = map(np.concatenate, zip(*found, strict=True))
+                    yield pa.RecordBatch.from_arrays([anchors.view(np.int64), hashes.view(np.int64), np.concatenate(ids), starts.astype(np.int32), ends.astype(np.int32), known], ["anchor", "hash", "doc_id", "start", "end", "known"])
 
-    parts = texts.join(copies, "doc_id", "left_anti").mapInArrow(anchor, "anchor long, hash long, doc_id long, start int, end int")
+    parts = texts.join(copies, "doc_id", "left_anti").mapInArrow(anchor, "anchor long, hash long, doc_id long, start int, end int, known boolean")
     by_anchor, by_hash = Window.partitionBy("anchor"), Window.partitionBy("anchor", "hash").orderBy("doc_id", "start")
     ranked = parts.withColumn("turn", F.row_number().over(by_hash)).withColumn("low", F.min("hash").over(by_anchor)).withColumn("high", F.max("hash").over(by_anchor))
-    shared = ranked.where("turn > 1 or low <> high").select("anchor", "doc_id", "start", "end", (F.col("turn") > 1).alias("whole")).checkpoint()
+    whole = F.col("known") | (F.col("turn") > 1)
+    shared = ranked.where(whole | (F.col("low") != F.col("high"))).select("anchor", "doc_id", "start", "end", whole.alias("whole")).checkpoint()
 
     wanted = shared.where("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted"))
 
@@ -251,8 +262,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
     pieces = texts.join(wanted, "doc_id").mapInArrow(extract, "anchor long, doc_id long, start int, part binary")
     found = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_shard_copies(length, shard_bytes), "doc_id long, start long, end long")
     spans = shared.where("whole").select("doc_id", F.col("start").cast("long"), F.col("end").cast("long")).unionByName(found)
-    everything = copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.lit(None).cast("long").alias("end"))
-    cuts = spans.unionByName(everything).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    copied = copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.lit(None).cast("long").alias("end"))
+    cuts = spans.unionByName(copied).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done() -> Iterator[tuple]:
@@ -268,4 +279,6 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
         schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
         yield from batched(done(), schema, 256)
 
-    return texts.join(cuts, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+    # The two joins with the texts share one shuffle of them.
+    nameless = everything.where("doc_id is null").withColumn("cuts", F.lit(None).cast("array<struct<start:long,end:long>>"))
+    return texts.join(cuts, "doc_id", "left").unionByName(nameless).mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
