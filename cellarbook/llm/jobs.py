@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarbook.config import checkpoint_root
 from cellarbook.llm.jaccard import jaccard_join
 from cellarbook.llm.licences import scan_licences
 from cellarbook.llm.mixing import mix_sources
@@ -19,8 +20,13 @@ from cellarbook.llm.repeats import remove_repeats
 from cellarbook.llm.toxicity import learn_toxicity, score_toxicity
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    checkpoint_root(spark)  # the operators cut their lineage there
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return _table(spark, data_dir, "documents")
 
 
 def tokenizer_file(name: str) -> str:
@@ -46,7 +52,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of each fiftieth id."""
-    return nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+    return nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the labels, by hashed id, is held out for evaluation."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = _documents(spark, data_dir)
-    model = learn_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    model = learn_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
