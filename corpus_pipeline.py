@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarbook.config import checkpoint_root
 from cellarbook.llm.jaccard import jaccard_join
 from cellarbook.llm.jobs import tokenizer_file
 from cellarbook.llm.mixing import mix_sources, repeat_documents
@@ -22,17 +23,20 @@ from cellarbook.llm.repeats import remove_repeats
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    checkpoint_root(spark)
     return docs.join(quality_rules(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
+    checkpoint_root(spark)
     groups = jaccard_join(docs).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without long strings that an earlier one holds; those of which nothing is left go."""
+    checkpoint_root(spark)
     left = remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("kept")).where(F.btrim("kept", F.lit(" \t\n\x0b\f\r")) != "")
     changed = {"text": F.col("kept"), "n_chars": F.char_length("kept")}
     types = dict(docs.dtypes)
@@ -41,11 +45,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
+    checkpoint_root(spark)
     return repeat_documents(docs, mix_sources(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 4096 tokens."""
+    checkpoint_root(spark)
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
@@ -60,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of the `documents` table."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/pipeline-{uuid.uuid4()}"
+    folder = f"{checkpoint_root(spark).rstrip('/')}/pipeline-{uuid.uuid4()}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
