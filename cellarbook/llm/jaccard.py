@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.llm.links import similar_groups
+from cellarbook.llm.tables import written
 from cellarbook.llm.text import batched, mix, rows, shingles, word_hashes
 
 #: Chance that one item agrees in unrelated sets, as the cost of the segments is reckoned.
@@ -125,7 +126,7 @@ def jaccard_join(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFram
         yield from batched(found, pa.schema([("node", pa.int64()), ("n", pa.int64()), ("items", pa.list_(pa.int64()))]), 512)
 
     texts = docs.select("doc_id", "text")
-    measured = texts.mapInArrow(measure, "doc_id long, n_shingles long, node long, items array<long>").checkpoint()
+    measured = texts.mapInArrow(measure, "doc_id long, n_shingles long, node long, items array<long>").transform(written)
     firsts = measured.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
     def sets_of(nodes: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarbook.llm.tables import written
+
 
 def components(edges: DataFrame) -> DataFrame:
     """`node` and `root` for every end of the edges (`a`, `b`); connected nodes share a root.
@@ -16,11 +18,11 @@ def components(edges: DataFrame) -> DataFrame:
     order is random: a star is joined in one round, and any other graph in a
     number of rounds in the order of the logarithm of its nodes.
     """
-    graph = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    graph = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct().transform(written)
     labels = None
     while not graph.isEmpty():
         both = graph.unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        joined = both.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("node"), F.least("near", "a").alias("root")).checkpoint()
+        joined = both.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("node"), F.least("near", "a").alias("root")).transform(written)
         if labels is None:
             labels = joined
         else:
@@ -28,7 +30,7 @@ def components(edges: DataFrame) -> DataFrame:
             labels = labels.join(moved.hint("merge"), "root", "left").select("node", F.coalesce("moved", "root").alias("root"))
         for end in "ab":
             graph = graph.join(joined.select(F.col("node").alias(end), F.col("root").alias(f"to_{end}")).hint("merge"), end)
-        graph = graph.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).where("a <> b").distinct().checkpoint()
+        graph = graph.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).where("a <> b").distinct().transform(written)
     return labels if labels is not None else graph.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
@@ -63,21 +65,21 @@ def similar_groups(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     has the same columns with the items of a part of the universe, and spares
     fetching the sets of pairs that differ too much in it.
     """
-    members = shared_buckets(entries).checkpoint()
+    members = shared_buckets(entries).transform(written)
 
     def linked(pairs: DataFrame) -> DataFrame:
         if sketches is not None:
             pairs = similar(pairs, sketches.join(members.select("node").distinct(), "node", "left_semi"), percent)
-        pairs = pairs.checkpoint()
+        pairs = pairs.transform(written)
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        return similar(pairs, sets_of(nodes).checkpoint(), percent).checkpoint()
+        return similar(pairs, sets_of(nodes).transform(written), percent).transform(written)
 
     stars = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = linked(stars)
     groups = components(links)
     grouped = members.join(groups, "node", "left").select("bucket", "node", "first", F.coalesce("root", "node").alias("root"))
     whole = Window.partitionBy("bucket")
-    mixed = grouped.withColumn("low", F.min("root").over(whole)).withColumn("high", F.max("root").over(whole)).where("low <> high").select("bucket", "node", "first", "root").distinct().checkpoint()
+    mixed = grouped.withColumn("low", F.min("root").over(whole)).withColumn("high", F.max("root").over(whole)).where("low <> high").select("bucket", "node", "first", "root").distinct().transform(written)
     other = mixed.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
     apart = mixed.withColumnRenamed("node", "a").join(other, "bucket").where("root < root_b and a <> first and b <> first")
     more = linked(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())

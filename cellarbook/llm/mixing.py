@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarbook.llm.tables import written
+
 WORD = r"[^ \t-\r]+"
 
 
@@ -51,7 +53,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     null source is a source of its own; repeated rows are taken alike.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), order.alias("order")).withColumn("slice", F.pmod("order", F.lit(slices)).cast("int")).checkpoint()
+    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), order.alias("order")).withColumn("slice", F.pmod("order", F.lit(slices)).cast("int")).transform(written)
     by_slice = sized.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     sizes = {row["source"]: row["words"] for row in by_slice.groupBy("source").agg(F.sum("words").alias("words")).collect()}
     targets = capped_targets(sizes, weights or cycled_weights(list(sizes)), share * sum(sizes.values()), epochs)

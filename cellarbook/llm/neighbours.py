@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarbook.llm.tables import written
 from cellarbook.llm.text import batched
 
 
@@ -90,7 +91,7 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 5, trees: int = 12
     rows = vectors.where(usable).select("vec_id", "embedding", F.xxhash64("embedding").alias("node"), is_query.alias("asks"))
     order = Window.partitionBy("node").orderBy("vec_id")
     smallest = rows.select("node", "vec_id", "embedding").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= most + 1)
-    nodes = smallest.groupBy("node").agg(F.min_by("embedding", "turn").alias("embedding"), F.sort_array(F.collect_list("vec_id")).alias("ids")).checkpoint()
+    nodes = smallest.groupBy("node").agg(F.min_by("embedding", "turn").alias("embedding"), F.sort_array(F.collect_list("vec_id")).alias("ids")).transform(written)
     drawn = nodes.orderBy(F.xxhash64("node")).select("embedding").limit(sample).toArrow()["embedding"].to_pylist()
     if not drawn:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)

@@ -11,6 +11,7 @@ among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -22,11 +23,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cellarbook.llm.tables import written
 from cellarbook.llm.text import batched, rows
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
 
 
+#: Control characters that `str.split` takes for white space and tokenizers do not.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_WORDS = re.compile(r"[\S\x1c-\x1f]+")
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit bytes.
 
@@ -38,7 +45,7 @@ class WordTokenizer:
         self.tokenizer, self.known, self.remembered = Tokenizer.from_file(path), {}, remembered
 
     def __call__(self, text: str) -> bytes:
-        words = text.split()
+        words = _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
         known = self.known
         new = list(set(words).difference(known))
         if new:
@@ -135,7 +142,7 @@ def pack(pieces: DataFrame, length: int = 4096, slices: int = 512) -> DataFrame:
     """
     keys = ["length", "slice"]
     placed = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)).cast("int"))
-    by_slice = placed.groupBy(*keys).agg(F.count("*").alias("n")).checkpoint()
+    by_slice = placed.groupBy(*keys).agg(F.count("*").alias("n")).transform(written)
     histogram = {int(row["length"]): int(row["n"]) for row in by_slice.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = pd.DataFrame(plan_sequences(histogram, length), columns=["length", "rank", "each", "times", "sequence", "offset"])
     by_length = {int(size): part.sort_values("rank")[["rank", "each", "sequence", "offset"]].to_numpy() for size, part in plan.groupby("length")}
@@ -159,4 +166,4 @@ def pack(pieces: DataFrame, length: int = 4096, slices: int = 512) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """The pieces of all documents with their sequence and offset; a null or empty text is its end mark alone."""
-    return pack(tokenise(docs, tokenizer_file, length, end_id, with_ids).checkpoint(), length)
+    return pack(tokenise(docs, tokenizer_file, length, end_id, with_ids).transform(written), length)

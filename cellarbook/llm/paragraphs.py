@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.llm.links import similar_groups
+from cellarbook.llm.tables import written
 from cellarbook.llm.text import LOWER, SpanHash, batched, mix, rows, word_bounds
 
 SIGNED = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("node", pa.int64()), ("buckets", pa.list_(pa.int64()))])
@@ -84,7 +85,7 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
         yield from batched(expanded(), pa.schema([("node", pa.int64()), ("n", pa.int64()), ("items", pa.list_(pa.int64()))]))
 
     texts = docs.select("doc_id", "text")
-    signed = texts.where("doc_id is not null").mapInArrow(sign, "doc_id long, line int, node long, buckets array<long>").checkpoint()
+    signed = texts.where("doc_id is not null").mapInArrow(sign, "doc_id long, line int, node long, buckets array<long>").transform(written)
     places = signed.select("doc_id", "line", "node")
     firsts = places.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("n"))
     one_each = signed.join(firsts.select("place.doc_id", "place.line"), ["doc_id", "line"], "left_semi")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarbook.llm.tables import written
+
 SPACE = " \t\n\x0b\f\r"
 GROUP = ("lang", "source")
 
@@ -100,13 +102,13 @@ def robust_outliers(vectors: DataFrame, central: float = 0.75, steps: int = 3) -
     names = list(VECTOR)
     medians = vectors.groupBy(*GROUP).agg(F.count("*").alias("n_group"), *[F.percentile(F.round(a, 2), F.lit(0.5)).alias(f"m_{a}") for a in names])
     start = [(F.lit(VECTOR[a][1]) if i == j else F.lit(0.0)).alias(f"f_{a}_{b}") for i, a in enumerate(names) for j, b in enumerate(names[: i + 1])]
-    estimates = medians.select("*", *start).checkpoint()
+    estimates = medians.select("*", *start).transform(written)
     for _ in range(steps):
         near = _measured(vectors, estimates).withColumn("near", F.round(F.log1p("distance"), 2))
         cuts = near.groupBy(*GROUP).agg(F.percentile("near", F.lit(central)).alias("cut"))
         cuts = cuts.select(*[F.col(g).alias(f"cut_{g}") for g in GROUP], "cut")
         joined = near.join(cuts, [near[g].eqNullSafe(cuts[f"cut_{g}"]) for g in GROUP])
-        estimates = _estimates(joined, F.col("near") <= F.col("cut"), CONSISTENCY).checkpoint()
+        estimates = _estimates(joined, F.col("near") <= F.col("cut"), CONSISTENCY).transform(written)
     return _measured(vectors, estimates)
 
 
@@ -122,7 +124,7 @@ def quality_rules(docs: DataFrame, min_words: int = 10, max_repeated: int = 20,
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     counts = text_statistics(docs).withColumn("base_failed", failed)
-    counts = counts.select("*", *[F.when(~F.col("base_failed"), F.expr(x)).alias(a) for a, (x, _) in VECTOR.items()]).checkpoint()
+    counts = counts.select("*", *[F.when(~F.col("base_failed"), F.expr(x)).alias(a) for a, (x, _) in VECTOR.items()]).transform(written)
     passed = robust_outliers(counts.where(~F.col("base_failed")))
     verdict = (F.col("n_group") < min_group) | (F.col("distance") <= max_distance)
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarbook.llm.tables import written
 from cellarbook.llm.text import SpanHash, batched, mix, rows
 
 GRAM = 32
@@ -232,7 +233,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
     texts = everything.where("doc_id is not null")
     digest = texts.where(F.octet_length("text") >= length).select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     firsts = digest.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    copies = digest.join(firsts, ["a", "b"]).where("doc_id <> first_id").select("doc_id").checkpoint()
+    copies = digest.join(firsts, ["a", "b"]).where("doc_id <> first_id").select("doc_id").transform(written)
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,7 +252,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
     by_anchor, by_hash = Window.partitionBy("anchor"), Window.partitionBy("anchor", "hash").orderBy("doc_id", "start")
     ranked = parts.withColumn("turn", F.row_number().over(by_hash)).withColumn("low", F.min("hash").over(by_anchor)).withColumn("high", F.max("hash").over(by_anchor))
     whole = F.col("known") | (F.col("turn") > 1)
-    shared = ranked.where(whole | (F.col("low") != F.col("high"))).select("anchor", "doc_id", "start", "end", whole.alias("whole")).checkpoint()
+    shared = ranked.where(whole | (F.col("low") != F.col("high"))).select("anchor", "doc_id", "start", "end", whole.alias("whole")).transform(written)
 
     wanted = shared.where("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted"))
 

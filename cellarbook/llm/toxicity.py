@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarbook.llm.tables import written
 from cellarbook.llm.text import batched, rows
 
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs used for letters.
@@ -89,7 +90,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 12_000, entri
     or without other texts the model scores every text alike.
     """
     sample = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").checkpoint()
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").transform(written)
     sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not other:
@@ -102,7 +103,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 12_000, entri
         counted = ((term, seen[1][term], seen[0][term]) for term in seen[0].keys() | seen[1].keys())
         yield from batched(counted, pa.schema([("term", pa.string()), ("toxic", pa.int64()), ("other", pa.int64())]))
 
-    terms = texts.mapInArrow(count, "term string, toxic long, other long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic + other >= 4").checkpoint()
+    terms = texts.mapInArrow(count, "term string, toxic long, other long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic + other >= 4").transform(written)
     share = toxic / (toxic + other)
     expected = (F.col("toxic") + F.col("other")) * share
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("other") + 0.5) / (other + 1))

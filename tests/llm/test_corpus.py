@@ -32,7 +32,7 @@ def docs(spark):
     words = [f"w{i * i % 97}x{i % 13}" for i in range(400)]
     base, other = " ".join(words[:150]), " ".join(words[200:330])
     near = " ".join([*words[:60], "changed", *words[61:150]])
-    texts = [None, "", " \n\t ", "one", base, base, near, other + "\n" + base, f"{other}\nReleased under the MIT License.", "ab " * 90, "É è " * 70,
+    texts = [None, "", " \n\t ", "one", base, base, near, other + "\n" + base, f"{other}\nReleased under the MIT License.", "ab " * 90, "É è " * 70 + "a\x1cb \x1f c\x85d\u2003e<|endoftext|>f",
              "Apache License, mit LICENSE; GNU general public license", " ".join(f"z{i}" for i in range(9000)), "one", f"{base}\n{base}"]
     rows = [(i, t, None if i % 5 == 0 else "en", None if i % 4 == 0 else f"s{i % 3}", "x", "y", "z") for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
