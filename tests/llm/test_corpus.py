@@ -91,7 +91,7 @@ def test_jaccard_groups_match_all_pairs(docs):
     for percent, width in ((80, 5), (90, 3)):
         sets = {}
         for i, text in _texts(docs).items():
-            w = text.lower().split()
+            w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
             sets[i] = {tuple(w[k : k + width]) for k in range(max(1, len(w) - width + 1))} if w else set()
         group = {i: i for i in sets}
         for _ in sets:
