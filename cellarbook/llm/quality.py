@@ -26,6 +26,9 @@ VECTOR = {
 #: The covariance of the central three quarters of normal data, in three dimensions, is smaller than that of all by this factor.
 CONSISTENCY = 1.6
 
+#: Squared distance that one in a thousand ordinary texts exceeds: the 99.9% quantile of the chi-square distribution for three statistics.
+FAR = 16.27
+
 
 def text_statistics(docs: DataFrame, window: int = 5) -> DataFrame:
     """Counts over the whole text: words, their characters, symbols, repeated lines and words in repeated windows."""
@@ -112,7 +115,7 @@ def robust_outliers(vectors: DataFrame, central: float = 0.75, steps: int = 3) -
     return _measured(vectors, estimates)
 
 
-def quality_rules(docs: DataFrame, min_words: int = 10, max_repeated: int = 20, max_distance: float = 40.0, min_group: int = 30) -> DataFrame:
+def quality_rules(docs: DataFrame, min_words: int = 10, max_repeated: int = 20, max_distance: float = FAR, min_group: int = 30) -> DataFrame:
     """Statistics and verdict of every document.
 
     `base_failed` marks texts of under `min_words` words or with over

@@ -87,6 +87,13 @@ def test_quality_rejects_symbol_junk(spark):
     assert not verdict[99]["kept"] and all(verdict[i]["kept"] for i in range(1, 60))
 
 
+def test_quality_rejects_table_fragments(spark):
+    # Made-up group: ordinary texts and one cut out of a table.
+    rows = [(i, " ".join(f"word{(i * k) % 50}" for k in range(60)), "en", "s") for i in range(1, 60)] + [(99, " ".join(f"word{k}|" if k % 3 else f"word{k}" for k in range(60)), "en", "s")]
+    verdict = {r["doc_id"]: r for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), max_repeated=100).collect()}
+    assert not verdict[99]["kept"] and all(verdict[i]["kept"] for i in range(1, 60))
+
+
 def test_jaccard_groups_match_all_pairs(docs):
     for percent, width in ((80, 5), (90, 3)):
         sets = {}
