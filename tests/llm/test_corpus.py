@@ -94,6 +94,16 @@ def test_quality_rejects_table_fragments(spark):
     assert not verdict[99]["kept"] and all(verdict[i]["kept"] for i in range(1, 60))
 
 
+def test_quality_judges_small_groups(spark):
+    # Made-up groups: a large one, and small ones of its language, of another and of none, each with a text full of symbols.
+    junk = "*** $$$ ### " * 3 + "a1 b2 c3 d4 %%% &&& <<< >>> ||| e5 f6"
+    small = [("en", "t"), ("en", None), ("fr", "s"), (None, None)]
+    rows = [(i, " ".join(f"word{(i * k) % 50}" for k in range(60)), *(small[i % 4] if i < 12 else ("en", "s"))) for i in range(1, 80)]
+    rows += [(100 + i, junk, *group) for i, group in enumerate(small)]
+    found = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), max_repeated=100).collect()
+    assert {r["doc_id"]: r["kept"] for r in found} == {row[0]: row[0] < 100 for row in rows}
+
+
 def test_jaccard_groups_match_all_pairs(docs):
     for percent, width in ((80, 5), (90, 3)):
         sets = {}
