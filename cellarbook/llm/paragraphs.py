@@ -13,6 +13,9 @@ from cellarbook.llm.links import similar_groups
 from cellarbook.llm.tables import written
 from cellarbook.llm.text import LOWER, SpanHash, batched, mix, rows, word_bounds
 
+#: So many paragraphs a task remembers at once, to band copies only once.
+REMEMBERED = 2**20
+
 SIGNED = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("node", pa.int64()), ("buckets", pa.list_(pa.int64()))])
 
 
@@ -23,17 +26,17 @@ def tune_bands(percent: int, hashes: int, recall: float) -> tuple[int, int]:
     return hashes // width, width
 
 
-def paragraph_shingles(text: str | None, min_words: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of the lines with at least `min_words` words, where the shingles of each begin, and all their hashes."""
+def paragraph_shingles(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of the lines with at least `width` words, where the shingles of each begin, and all their hashes."""
     data = LOWER[np.frombuffer((text or "").encode(), np.uint8)]
     start, end = word_bounds(data)
-    if len(start) < min_words:
+    if len(start) < width:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     words, line = SpanHash(data)(start, end), np.searchsorted(np.flatnonzero(data == ord("\n")), start)
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
         runs = mix(runs) + words[k : len(words) - width + 1 + k]
-    long = np.bincount(line) >= min_words
+    long = np.bincount(line) >= width
     inside = (line[: len(runs)] == line[width - 1 :]) & long[line[: len(runs)]]
     return np.flatnonzero(long), np.flatnonzero(np.diff(line[: len(runs)][inside], prepend=-1)), mix(runs[inside])
 
@@ -49,10 +52,10 @@ def band_keys(items: np.ndarray, bounds: np.ndarray, bands: int, width: int) ->
     return mix(keys).T
 
 
-def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int = 5, min_words: int = 20, hashes: int = 48, recall: float = 0.995) -> DataFrame:
+def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int = 5, hashes: int = 48, recall: float = 0.995) -> DataFrame:
     """Takes out each paragraph that resembles an earlier one, in the order of `doc_id` and line.
 
-    Paragraphs are lines of at least `min_words` words; shorter ones stay.  Two
+    Paragraphs are lines of at least `width` words; shorter ones stay.  Two
     are alike when their sets of `width`-word shingles share `percent` of their
     union; of each group connected by likeness the first stays.  Returns
     `doc_id`, `n_paragraphs`, the `removed` line numbers from 0, `n_bytes`,
@@ -65,18 +68,27 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def signed() -> Iterator[tuple]:
+            seen: set[int] = set()
             for row in rows(batches):
-                lines, bounds, items = paragraph_shingles(row["text"], min_words, width)
+                lines, bounds, items = paragraph_shingles(row["text"], width)
                 if len(lines):
-                    nodes, keys = np.add.reduceat(mix(items), bounds), band_keys(items, bounds, bands, rows_each)
-                    yield from zip([row["doc_id"]] * len(lines), lines.tolist(), nodes.view(np.int64).tolist(), keys.view(np.int64), strict=True)
+                    nodes = np.add.reduceat(mix(items), bounds).view(np.int64).tolist()
+                    if len(seen) > REMEMBERED:
+                        seen.clear()
+                    new = np.array([node not in seen and not seen.add(node) for node in nodes])
+                    sizes, buckets = np.diff(bounds, append=len(items)), [None] * len(nodes)
+                    if new.any():
+                        keys = band_keys(items[np.repeat(new, sizes)], np.cumsum(sizes[new]) - sizes[new], bands, rows_each)
+                        for at, key in zip(np.flatnonzero(new), keys.view(np.int64), strict=True):
+                            buckets[at] = key
+                    yield from zip([row["doc_id"]] * len(lines), lines.tolist(), nodes, buckets, strict=True)
 
         yield from batched(signed(), SIGNED)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def expanded() -> Iterator[tuple]:
             for row in rows(batches):
-                _, bounds, items = paragraph_shingles(row["text"], min_words, width)
+                _, bounds, items = paragraph_shingles(row["text"], width)
                 if len(bounds):
                     nodes = np.add.reduceat(mix(items), bounds).view(np.int64).tolist()
                     sets = [np.unique(part).view(np.int64) for part in np.split(items, bounds[1:])]
@@ -88,7 +100,7 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
     signed = texts.where("doc_id is not null").mapInArrow(sign, "doc_id long, line int, node long, buckets array<long>").transform(written)
     places = signed.select("doc_id", "line", "node")
     firsts = places.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("n"))
-    one_each = signed.join(firsts.select("place.doc_id", "place.line"), ["doc_id", "line"], "left_semi")
+    one_each = signed.where("buckets is not null").select("node", "buckets").dropDuplicates(["node"])
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         wanted = firsts.join(nodes, "node").select("place.doc_id").distinct()

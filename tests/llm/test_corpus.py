@@ -149,6 +149,13 @@ def test_repeated_paragraphs_go_but_the_first_stays(docs):
     assert found[8]["text"] == "Released under the MIT License." and found[12]["n_removed"] == 0
 
 
+def test_short_repeated_paragraphs_go_too(spark):
+    line, tiny = "Orders placed before noon leave our cellar the same day", "See you soon"
+    rows = [(i, f"{tiny}\nOnly letter number {i} says exactly this {i * i}\n{line}") for i in range(1, 30)]
+    found = {r["doc_id"]: r["removed"] for r in remove_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: [] if i == 1 else [2] for i, _ in rows}
+
+
 def test_packing_keeps_every_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_documents(docs, path, length=512).toPandas()
