@@ -3,7 +3,8 @@
 Each tree halves the space again and again by the plane between two random
 points.  A query walks all trees at once, always on from the branch whose plane
 is nearest, until it has seen enough leaves; the vectors in these leaves are
-then ranked by their exact cosine.
+then ranked by their exact cosine.  How many leaves are enough is measured on
+the table itself, since it depends on its size and on how near neighbours are.
 """
 
 from __future__ import annotations
@@ -76,11 +77,45 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def nearest(vectors: DataFrame, is_query: Column, most: int = 5, trees: int = 12, leaf: int = 128, visits: int = 72, sample: int = 20_000) -> DataFrame:
+def _visits_needed(nodes: DataFrame, forest: Forest, probes: np.ndarray, units: np.ndarray, most: int, recall: float) -> int:
+    """Leaves a search has to see to find the share `recall` of the `most` true neighbours of some probes; at most those of one tree.
+
+    The true neighbours come from comparing the probes with all `nodes`; each
+    task passes on only its nearest ones and the leaves they are in.
+    """
+    shared = nodes.sparkSession.sparkContext.broadcast((forest, probes, units))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest, probes, units = shared.value
+        scores, leaves = np.zeros((len(probes), 0)), np.zeros((len(probes), 0, forest.trees), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                held = _unit(_matrix(batch["embedding"]))
+                cosines = np.where(probes[:, None] == batch["node"].to_numpy(), -np.inf, units @ held.T)
+                near = np.argsort(-cosines, axis=1)[:, :most]
+                scores = np.hstack([scores, np.take_along_axis(cosines, near, 1)])
+                leaves = np.hstack([leaves, forest.leaves(held[near.ravel()]).reshape(*near.shape, -1)])
+                best = np.argsort(-scores, axis=1)[:, :most]
+                scores, leaves = np.take_along_axis(scores, best, 1), np.take_along_axis(leaves, best[:, :, None], 1)
+        found = ((probe, scores[probe, k], leaves[probe, k]) for probe, k in np.argwhere(scores > -np.inf).tolist())
+        yield from batched(found, pa.schema([("probe", pa.int64()), ("score", pa.float64()), ("leaves", pa.list_(pa.int64()))]))
+
+    found = nodes.select("node", F.col("embedding").cast("array<float>").alias("embedding")).mapInArrow(scan, "probe long, score double, leaves array<long>")
+    nearest_first = Window.partitionBy("probe").orderBy(F.desc("score"))
+    true = found.withColumn("turn", F.row_number().over(nearest_first)).where(F.col("turn") <= most).select("probe", "leaves").collect()
+    whole = 2**forest.depth
+    walks = [{leaf: k for k, leaf in enumerate(forest.search(unit, whole), 1)} for unit in units]
+    needed = sorted(min(walks[row["probe"]].get(leaf, whole) for leaf in row["leaves"]) for row in true)
+    return needed[min(int(recall * len(needed)), len(needed) - 1)] if needed else whole
+
+
+def nearest(vectors: DataFrame, is_query: Column, most: int = 5, trees: int = 12, leaf: int = 128, recall: float = 0.95, sample: int = 20_000, probes: int = 200) -> DataFrame:
     """The `most` nearest other rows of each query by cosine: `query_id`, `rank` from 1, `vec_id`, `score`.
 
     The trees are fitted to at most `sample` vectors, and every vector is
-    indexed.  Equal vectors are searched and compared once and keep their
+    indexed.  A search sees as many leaves as it takes to find the share `recall`
+    of the true neighbours of `probes` random vectors; where these are as many
+    as one tree has, it reads that tree whole and is exact.  Equal vectors are searched and compared once and keep their
     smallest ids.  Ties go to the smaller id; fewer rows are returned where
     there are fewer.  Vectors that are null, zero, hold null or non-finite
     components, or differ in length from the first of the sample take no part.
@@ -92,14 +127,19 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 5, trees: int = 12
     order = Window.partitionBy("node").orderBy("vec_id")
     smallest = rows.select("node", "vec_id", "embedding").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= most + 1)
     nodes = smallest.groupBy("node").agg(F.min_by("embedding", "turn").alias("embedding"), F.sort_array(F.collect_list("vec_id")).alias("ids")).transform(written)
-    drawn = nodes.orderBy(F.xxhash64("node")).select("embedding").limit(sample).toArrow()["embedding"].to_pylist()
+    drawn = nodes.orderBy(F.xxhash64("node")).select("node", "embedding").limit(sample).toArrow().to_pylist()
     if not drawn:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    width = len(drawn[0])
+    width = len(drawn[0]["embedding"])
+    drawn = [row for row in drawn if len(row["embedding"]) == width]
     nodes = nodes.where(F.size("embedding") == width)
-    fitted = _unit(np.array([v for v in drawn if len(v) == width], np.float64))
+    fitted = _unit(np.array([row["embedding"] for row in drawn], np.float64))
     depth = min(max(0, int(np.ceil(np.log2(nodes.count() / leaf)))), int(np.log2(max(1, len(fitted) // 8))))
-    forest = vectors.sparkSession.sparkContext.broadcast(Forest(fitted, depth, trees))
+    grown = Forest(fitted, depth, trees)
+    visits = _visits_needed(nodes, grown, np.array([row["node"] for row in drawn[:probes]]), fitted[:probes], most, recall) if depth else 1
+    if visits >= 2**depth:
+        grown.trees = trees = 1
+    forest = vectors.sparkSession.sparkContext.broadcast(grown)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -192,6 +192,14 @@ def test_neighbours_of_few_vectors_are_exact(spark):
         assert found[found.query_id == query].sort_values("rank").vec_id.tolist() == order
 
 
+def test_neighbours_are_found_among_many_leaves(spark):
+    vectors = np.random.default_rng(0).standard_normal((6000, 32)).astype(np.float32)
+    found = nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0, leaf=8).toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = {(q, int(i)) for q in range(0, 6000, 50) for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(found) == 600 and len(true & set(zip(found.query_id, found.vec_id, strict=True))) >= 0.9 * len(true)
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = jobs.toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()
