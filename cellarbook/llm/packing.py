@@ -13,8 +13,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,38 +34,68 @@ PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.
 #: Control characters that `str.split` takes for white space and tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORDS = re.compile(r"[\S\x1c-\x1f]+")
+#: Words of ASCII and Latin-1 letters, digits and ASCII signs, and how they fall into parts once lower-cased.
+_LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+#: How byte-level vocabularies write bytes: visible Latin-1 characters stand for themselves, the others follow from 256 on.
+_VISIBLE = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+_BYTES = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + k) for k, b in enumerate(sorted(set(range(256)).difference(_VISIBLE)))}
 
 
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit bytes.
 
     The tokenizer's rules never join characters across white space, so the ids
-    of recently seen words are remembered instead of worked out again.
+    of recently seen words are remembered instead of worked out again.  Where
+    the tokenizer lower-cases and splits words as `_PARTS` does, which is tried
+    out first, words of Latin letters go straight to its merges.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000) -> None:
+    def __init__(self, path: str, remembered: int = 1_000_000) -> None:
         self.tokenizer, self.known, self.remembered = Tokenizer.from_file(path), {}, remembered
+        tried = ["Don't", "ÉTÉ,", "x1234y--z'll", "façade", "Größe's", "<|a|>", "WE'VE", "ñandú&&&", "THE!!"]
+        self.direct = all(self._merged(word) == self._encoded([word])[0] for word in tried)
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)").search
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _merged(self, word: str) -> bytes:
+        merge, ids = self.tokenizer.model.tokenize, []
+        for part in _PARTS.findall(word.lower()):
+            ids += [token.id for token in merge(part if part.isascii() else part.encode().decode("latin-1").translate(_BYTES))]
+        return array("I", ids).tobytes()
 
     def __call__(self, text: str) -> bytes:
         words = _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
         known = self.known
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) > self.remembered:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+        if len(known) > self.remembered:
+            known.clear()
+        other = []
+        for word in set(words).difference(known):
+            if self.direct and _LATIN.fullmatch(word) and not self.added(word):
+                known[word] = self._merged(word)
+            else:
+                other.append(word)
+        if other:
+            known.update(zip(other, self._encoded(other), strict=True))
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file with its remembered words, which the next task of a Python worker finds again."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(path)
+
+
 def tokenise(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """One row per piece of at most `length` tokens of each document and its end mark; `ids` as little-endian 32-bit bytes on demand."""
     schema = PIECES if with_ids else pa.schema(list(PIECES)[:-1])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = WordTokenizer(tokenizer_file)
+        encode = word_tokenizer(tokenizer_file)
 
         def pieces() -> Iterator[tuple]:
             for row in rows(batches):

@@ -8,7 +8,6 @@ number of pieces taken off, so a word is counted in one pass over its bytes.
 from __future__ import annotations
 
 import base64
-from collections import OrderedDict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -76,25 +75,25 @@ def count_pieces(docs: DataFrame, vocabulary: Iterable[bytes], pattern: str = WO
     """Words, tokens and bytes of every text.
 
     Single bytes always count as pieces, so every text can be cut.  Each task
-    remembers the counts of up to `remembered` recent words; that changes only
-    the time it takes.  A null or empty text has no tokens; a null `doc_id` and
+    remembers the counts of about `remembered` words and starts afresh beyond
+    that, which changes only the time it takes.  A null or empty text has no tokens; a null `doc_id` and
     repeated rows are passed through.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(sorted(set(vocabulary)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, split = PieceCounter(shared.value), regex.compile(pattern).findall
-        known: OrderedDict[str, int] = OrderedDict()
+        known: dict[str, int] = {}
 
         def counted() -> Iterator[tuple]:
             for row in rows(batches):
                 text = row["text"] or ""
                 words = split(text)
+                if len(known) > remembered:
+                    known.clear()
                 for word in set(words).difference(known):
                     known[word] = counter.count(word.encode())
                 yield row["doc_id"], len(words), sum(map(known.__getitem__, words)), len(text.encode())
-                while len(known) > remembered:
-                    known.popitem(last=False)
 
         yield from batched(counted(), SCHEMA)
 
