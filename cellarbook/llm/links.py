@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.llm.tables import written
+from cellarbook.llm.text import mix, rows
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -54,33 +58,83 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(near).where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
+def size_classes(percent: int, largest: int) -> list[int]:
+    """Smallest sizes of the classes that sets of up to `largest` items fall into."""
+    bounds = [1]
+    while bounds[-1] <= largest:
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * (400 - percent) // 300))
+    return bounds
+
+
+def rare_keys(n: int, shared: np.ndarray, percent: int) -> np.ndarray:
+    """Bucket keys of a set of `n` items by its rarest ones, `shared` being those that other sets hold too, rarest first.
+
+    Two sets that have `overlap` items in common share one of the first
+    `n - overlap + 1` of each.  The least overlap depends on the other's size,
+    so there is a key for every class of sizes that a similar set can have.
+    """
+    bounds = size_classes(percent, n * 100 // percent)
+    own = bisect_right(bounds, n) - 1
+    keys = []
+    for other in range(bisect_right(bounds, -(-n * percent // 100)) - 1, len(bounds) - 1):
+        overlap = -(-percent * (n + bounds[other]) // (100 + percent))
+        first = shared[: max(0, min(n, n - overlap + 1) - (n - len(shared)))]
+        keys.append(mix(first ^ np.uint64(min(own, other) << 32 | max(own, other))))
+    return np.concatenate(keys)
+
+
+def rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """Candidate buckets (`bucket`, `node`) by rare items, and how much `apart` from the others a set is."""
+    items = sets.select("node", "n", F.explode("items").alias("item"))
+    held = items.groupBy("item").agg(F.count("*").alias("held")).where("held > 1")
+    ranked = items.join(held, "item").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("held", "item"))).alias("shared"), (-F.sum(F.log("held")) / F.first("n")).alias("apart"))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows(batches):
+            keys = rare_keys(row["n"], np.array(row["shared"], np.int64).view(np.uint64), percent).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), row["node"])), pa.array(np.full(len(keys), row["apart"]))], ["bucket", "node", "apart"])
+
+    return ranked.select("node", "n", "shared.item", "apart").withColumnRenamed("item", "shared").mapInArrow(keyed, "bucket long, node long, apart double")
+
+
+def several_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of buckets whose nodes are in different groups, with each node's group as `root`."""
+    grouped = entries.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    whole = Window.partitionBy("bucket")
+    return grouped.withColumn("low", F.min("root").over(whole)).withColumn("high", F.max("root").over(whole)).where("low <> high").drop("low", "high")
+
+
 def similar_groups(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, sketches: DataFrame | None = None) -> DataFrame:
     """`node` and `root` of all nodes linked to another, given candidate buckets.
 
     First every node is compared with the smallest node of each of its
-    buckets, which settles most of a large group in as many comparisons as it
-    has members.  Then only pairs of one bucket that are still in different
-    groups are compared, so no link between groups is lost.
+    buckets, which settles most groups in as many comparisons as they have
+    members.  The nodes of buckets that still hold several groups get new
+    buckets by their rarest items: texts that only share a passage, or that
+    each differ from a common original, do not meet there.  In these every node
+    is compared with the one nearest to the others, and then those still in
+    different groups with each other, so no link between groups is lost.
     `sets_of` returns `node`, `n` and `items` for a table of nodes; `sketches`
     has the same columns with the items of a part of the universe, and spares
     fetching the sets of pairs that differ too much in it.
     """
     members = shared_buckets(entries).transform(written)
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        if sketches is not None:
-            pairs = similar(pairs, sketches.join(members.select("node").distinct(), "node", "left_semi"), percent)
-        pairs = pairs.transform(written)
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        return similar(pairs, sets_of(nodes).transform(written), percent).transform(written)
-
     stars = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = linked(stars)
+    if sketches is not None:
+        stars = similar(stars, sketches.join(members.select("node").distinct(), "node", "left_semi"), percent)
+    stars = stars.transform(written)
+    links = similar(stars, sets_of(stars.select(F.col("a").alias("node")).union(stars.select("b")).distinct()).transform(written), percent).transform(written)
     groups = components(links)
-    grouped = members.join(groups, "node", "left").select("bucket", "node", "first", F.coalesce("root", "node").alias("root"))
-    whole = Window.partitionBy("bucket")
-    mixed = grouped.withColumn("low", F.min("root").over(whole)).withColumn("high", F.max("root").over(whole)).where("low <> high").select("bucket", "node", "first", "root").distinct().transform(written)
-    other = mixed.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    apart = mixed.withColumnRenamed("node", "a").join(other, "bucket").where("root < root_b and a <> first and b <> first")
-    more = linked(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return components(links.unionByName(more))
+
+    open_nodes = several_groups(members.select("bucket", "node"), groups).select("node").distinct()
+    sets = sets_of(open_nodes).transform(written)
+    entries = several_groups(rare_buckets(sets, percent), groups).transform(written)
+    centre = F.min(F.struct("apart", "node", "root")).over(Window.partitionBy("bucket"))
+    stars = entries.withColumn("centre", centre).where("root <> centre.root").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
+    links = links.unionByName(similar(stars.distinct(), sets, percent)).transform(written)
+    groups = components(links)
+
+    left = several_groups(entries.select("bucket", "node"), groups).transform(written)
+    pairs = left.select("bucket", F.col("node").alias("a"), F.col("root").alias("of")).join(left.select("bucket", F.col("node").alias("b"), "root"), "bucket").where("of < root").select("a", "b")
+    more = similar(pairs.distinct(), sets, percent).transform(written)
+    return groups if more.isEmpty() else components(links.unionByName(more))

@@ -214,3 +214,30 @@ def test_empty_tables(spark, docs):
                    pack_documents(none, path), mix_sources(none), nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True))):
         assert result.count() == 0
     assert score_toxicity(docs, learn_toxicity(docs, labels)).count() == docs.count()
+
+
+def _linked(sets, percent):
+    """Smallest reachable key of every set, by comparing all pairs."""
+    group = {i: i for i in sets}
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items() if i < j and a and b and 100 * len(a & b) >= percent * len(a | b)]
+    for _ in sets:
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return group
+
+
+@pytest.mark.parametrize("percent, width", [(80, 5), (90, 3)])
+def test_groups_of_many_near_copies_match_all_pairs(spark, percent, width):
+    # Made-up groups: copies of one text with a few or many changed words, and unrelated texts around a common passage.
+    random = np.random.default_rng(percent)
+    base, passage = [[f"{name}{k}" for k in random.integers(0, 9999, size)] for name, size in (("b", 150), ("p", 60))]
+    texts = []
+    for i in range(240):
+        words = list(base) if i % 3 else [f"u{k}" for k in random.integers(0, 9999, 40)] + passage
+        for at in random.integers(0, len(words), random.integers(0, 9)):
+            words[at] = f"c{random.integers(0, 99999)}"
+        texts.append(words)
+    sets = {i: {tuple(w[k : k + width]) for k in range(len(w) - width + 1)} for i, w in enumerate(texts)}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join(docs, percent, width).collect()}
+    assert found == _linked(sets, percent) and len(set(found.values())) > 30
