@@ -7,21 +7,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.config import checkpoint_root
+import cellarbook
+from cellarbook.config import checkpoint_root, ship_package
 from cellarbook.llm.jaccard import jaccard_join
 from cellarbook.llm.licences import scan_licences
 from cellarbook.llm.mixing import mix_sources
 from cellarbook.llm.neighbours import nearest
 from cellarbook.llm.packing import pack_documents
 from cellarbook.llm.paragraphs import remove_repeated_paragraphs
+from cellarbook.llm.periods import find_periodic_runs
 from cellarbook.llm.pieces import count_pieces, read_vocabulary
 from cellarbook.llm.quality import quality_rules
 from cellarbook.llm.repeats import remove_repeats
+from cellarbook.llm.signatures import search
 from cellarbook.llm.toxicity import learn_toxicity, score_toxicity
 
 
+def prepare(spark: SparkSession) -> None:
+    """Sets up the shared checkpoint folder, where operators cut their lineage, and sends this package to the executors."""
+    checkpoint_root(spark)
+    ship_package(spark, cellarbook)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    checkpoint_root(spark)  # the operators cut their lineage there
+    prepare(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -88,3 +97,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     return mix_sources(_documents(spark, data_dir))
+
+
+def periodic_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the longest one, and digests of all runs and of the words left without repeats."""
+    found = find_periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run.length.alias("length"), (-run.start).alias("start"), (-run.period).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run.start.cast("string"), run.length.cast("string"), run.period.cast("string")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(_documents(spark, data_dir), _table(spark, data_dir, "benchmark"))
