@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import cellarbook
 from cellarbook.config import checkpoint_root, ship_package
+from cellarbook.llm.additive import learn_quality, score_quality
 from cellarbook.llm.jaccard import jaccard_join
 from cellarbook.llm.licences import scan_licences
 from cellarbook.llm.mixing import mix_sources
@@ -119,3 +120,11 @@ def periodic_digests(docs: DataFrame) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search(_documents(spark, data_dir), _table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality of every document; a quarter of the labels, by hashed id, is held out for evaluation."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = _documents(spark, data_dir)
+    model = learn_quality(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
