@@ -66,42 +66,58 @@ def size_classes(percent: int, largest: int) -> list[int]:
     return bounds
 
 
-def rare_keys(n: int, shared: np.ndarray, percent: int) -> np.ndarray:
+def rare_keys(n: int, shared: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket keys of a set of `n` items by its rarest ones, `shared` being those that other sets hold too, rarest first.
 
     Two sets that have `overlap` items in common share one of the first
     `n - overlap + 1` of each.  The least overlap depends on the other's size,
     so there is a key for every class of sizes that a similar set can have.
+    Comes with the side of the bucket that the set is on: 0 for sets larger than
+    those it is compared with, 1 for smaller ones, and 2 among sets of one class.
     """
     bounds = size_classes(percent, n * 100 // percent)
     own = bisect_right(bounds, n) - 1
-    keys = []
+    keys, sides = [], []
     for other in range(bisect_right(bounds, -(-n * percent // 100)) - 1, len(bounds) - 1):
         overlap = -(-percent * (n + bounds[other]) // (100 + percent))
         first = shared[: max(0, min(n, n - overlap + 1) - (n - len(shared)))]
         keys.append(mix(first ^ np.uint64(min(own, other) << 32 | max(own, other))))
-    return np.concatenate(keys)
+        sides.append(np.full(len(first), 2 if own == other else int(own < other), np.int32))
+    return np.concatenate(keys), np.concatenate(sides)
 
 
 def rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
-    """Candidate buckets (`bucket`, `node`) by rare items, and how much `apart` from the others a set is."""
+    """Candidate buckets (`bucket`, `node`, `side`) by rare items, and how much `apart` from the others a set is."""
     items = sets.select("node", "n", F.explode("items").alias("item"))
     held = items.groupBy("item").agg(F.count("*").alias("held")).where("held > 1")
     ranked = items.join(held, "item").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("held", "item"))).alias("shared"), (-F.sum(F.log("held")) / F.first("n")).alias("apart"))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows(batches):
-            keys = rare_keys(row["n"], np.array(row["shared"], np.int64).view(np.uint64), percent).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), row["node"])), pa.array(np.full(len(keys), row["apart"]))], ["bucket", "node", "apart"])
+            keys, sides = rare_keys(row["n"], np.array(row["shared"], np.int64).view(np.uint64), percent)
+            columns = keys.view(np.int64), np.full(len(keys), row["node"]), sides, np.full(len(keys), row["apart"])
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["bucket", "node", "side", "apart"])
 
-    return ranked.select("node", "n", "shared.item", "apart").withColumnRenamed("item", "shared").mapInArrow(keyed, "bucket long, node long, apart double")
+    return ranked.select("node", "n", "shared.item", "apart").withColumnRenamed("item", "shared").mapInArrow(keyed, "bucket long, node long, side int, apart double")
 
 
 def several_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """The entries of buckets whose nodes are in different groups, with each node's group as `root`."""
+    """The entries of buckets whose nodes are in different groups, with each node's group as `root`.
+
+    Where entries have a `side`, a bucket needs nodes on both or on the common one.
+    """
     grouped = entries.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     whole = Window.partitionBy("bucket")
-    return grouped.withColumn("low", F.min("root").over(whole)).withColumn("high", F.max("root").over(whole)).where("low <> high").drop("low", "high")
+    several = F.min("root").over(whole) < F.max("root").over(whole)
+    if "side" in entries.columns:
+        several &= (F.min("side").over(whole) < F.max("side").over(whole)) | (F.col("side") == 2)
+    return grouped.withColumn("several", several).where("several").drop("several")
+
+
+def one_of_alike(entries: DataFrame) -> DataFrame:
+    """The entries without buckets that hold the same nodes as another one."""
+    held = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node", "side").cast("decimal(20)")).alias("sum"), F.bit_xor(F.xxhash64("side", "node")).alias("xor"))
+    return entries.join(held.groupBy("n", "sum", "xor").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket", "left_semi")
 
 
 def similar_groups(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, sketches: DataFrame | None = None) -> DataFrame:
@@ -134,7 +150,8 @@ def similar_groups(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     links = links.unionByName(similar(stars.distinct(), sets, percent)).transform(written)
     groups = components(links)
 
-    left = several_groups(entries.select("bucket", "node"), groups).transform(written)
-    pairs = left.select("bucket", F.col("node").alias("a"), F.col("root").alias("of")).join(left.select("bucket", F.col("node").alias("b"), "root"), "bucket").where("of < root").select("a", "b")
+    left = several_groups(entries.select("bucket", "node", "side"), groups).transform(written).transform(one_of_alike).transform(written)
+    ends = [left.select("bucket", F.col("node").alias(end), F.col("root").alias(f"root_{end}"), F.col("side").alias(f"side_{end}")) for end in "ab"]
+    pairs = ends[0].join(ends[1], "bucket").where("root_a < root_b and (side_a <> side_b or side_a = 2)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = similar(pairs.distinct(), sets, percent).transform(written)
     return groups if more.isEmpty() else components(links.unionByName(more))
