@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook import schemas
-from cellarbook.operators import analytics, clean, joins, quality, ranking, revenue, stats
-from cellarbook.sources.extracts import Extracts, read_extracts
+from cellarbook.operators import analytics, clean, joins, quality, ranking, revenue, sales, stats
+from cellarbook.sources.extracts import Extracts, read_extracts, read_sales
 from cellarbook.sources.store import TableStore
 from cellarbook.sources.store import stage_table as store_table
 
@@ -521,6 +521,21 @@ def reconcile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_workbooks(spark: SparkSession, erp: str, links: str, web: str, expected: dict[str, int] | None = None) -> DataFrame:
+    """The whole monthly reconciliation from the merchant's three folders of
+    workbooks.  ``expected`` holds the row counts of the raw ERP, link and web
+    tables that the run has to find (keys ``erp``, ``links`` and ``web``)."""
+    from cellarbook.plans.reconcile import Expectations
+    from cellarbook.plans.reconcile import reconcile_catalog as reconcile
+    from cellarbook.plans.stages import RAW_NAMES
+    from cellarbook.sources.extracts import read_workbooks
+
+    given = _expect(spark)
+    counts = (given.row_counts or {}) | {RAW_NAMES[key]: rows for key, rows in (expected or {}).items()}
+    extracts = read_workbooks(spark, erp, links, web)
+    return _checked(spark, lambda: reconcile(spark, extracts, *_roots(spark, "workbooks"), Expectations(counts or None, given.total_revenue)))
+
+
 def reconcile_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the reconciliation after its merge stage, start it again with the
     same inputs, and return the check rows of the completed run."""
@@ -662,3 +677,50 @@ def price_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, units and revenue of the reconciled catalogue per EUR 10
     price band."""
     return analytics.price_band_report(analytics.with_revenue(Catalogue(spark, data_dir).merged))
+
+
+# --- dated sales -----------------------------------------------------------
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the merged catalogue, then read the columns that segmentation needs."""
+    store = TableStore.default(spark, "scans")
+    store.write("products_merged", Catalogue(spark, data_dir).merged)
+    return store.scan("products_merged", schemas.SEGMENT_COLUMNS[:7])
+
+
+def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per calendar month, from dated order lines."""
+    return sales.revenue_by_month(Catalogue(spark, data_dir).merged, sales.counted_lines(read_sales(spark, data_dir)))
+
+
+def sales_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web SKUs whose order lines and cumulative counter disagree."""
+    return sales.sales_counter_gaps(Catalogue(spark, data_dir).web_clean, sales.counted_lines(read_sales(spark, data_dir)))
+
+
+def reconcile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie every order line to the catalogue: counted lines are stored by month, all others in a quarantine table."""
+    store = _store(spark)
+    outcomes = store.write("sales_outcomes", sales.sales_outcomes(Catalogue(spark, data_dir).merged, read_sales(spark, data_dir)))
+    every = store.read("sales_outcomes", outcomes.version)
+    counted = store.write("sales_by_month", every.where("outcome = 'counted'").hint("rebalance", "month"), by=("month",))
+    rejected = store.write("sales_quarantine", every.where("outcome <> 'counted'"))
+    by_month = store.read("sales_by_month", counted.version) if counted.rows else every.limit(0)
+    return by_month.withColumn("month", F.col("month").cast("date")).select(*every.columns).unionByName(store.read("sales_quarantine", rejected.version))
+
+
+def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each product's stock lasts at its sales of the past year."""
+    return sales.stock_coverage(Catalogue(spark, data_dir).merged, sales.counted_lines(read_sales(spark, data_dir)))
+
+
+def shop_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose web-sale flag contradicts their post's status."""
+    c = Catalogue(spark, data_dir)
+    return sales.shop_status_conflicts(joins.erp_link_join(c.erp_clean, c.liaison_clean), c.web_clean)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of SKUs in the same orders."""
+    return sales.bought_together(sales.counted_lines(read_sales(spark, data_dir)))

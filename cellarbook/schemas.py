@@ -37,6 +37,19 @@ RAW_LINKS = _struct(
     [("product_id", LONG), ("id_web", STRING), ("source_file", STRING), ("source_row", LONG)]
 )
 
+# Raw order lines of the web shop.
+RAW_SALES = _struct(
+    [
+        ("order_id", LONG),
+        ("order_line", LONG),
+        ("sku", STRING),
+        ("ordered_at", TS),
+        ("quantity", LONG),
+        ("source_file", STRING),
+        ("source_row", LONG),
+    ]
+)
+
 # The 28 web-shop columns in export order (without post_id and lineage).
 WEB_COLUMNS = [
     "sku", "virtual", "downloadable", "rating_count", "average_rating", "total_sales",

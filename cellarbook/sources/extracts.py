@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from cellarbook import schemas
 from cellarbook.config import join_path
 from cellarbook.operators.clean import typed_projection
+from cellarbook.sources.workbook import scan_workbooks
 
 EXTRACT_TABLES = {"erp": "erp_products", "links": "sku_links", "web": "web_posts"}
 DECLARED = {"erp": schemas.RAW_ERP, "links": schemas.RAW_LINKS, "web": schemas.RAW_WEB}
@@ -56,3 +57,21 @@ def read_extracts(spark: SparkSession, data_dir: str) -> Extracts:
         k: conform(read_table(spark, data_dir, name), DECLARED[k]) for k, name in EXTRACT_TABLES.items()
     }
     return Extracts(**frames)
+
+
+def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated order lines of ``data_dir`` conformed to their schema."""
+    return conform(read_table(spark, data_dir, "sales_lines"), schemas.RAW_SALES)
+
+
+def read_workbooks(spark: SparkSession, erp: str, links: str, web: str) -> Extracts:
+    """The three extracts straight from their folders of workbooks.
+
+    A missing folder or column raises and a cell that does not fit its type
+    fails the job.  Every row keeps its workbook and sheet row.  Each workbook
+    is decoded in one task, so write the result out before reading it again.
+    """
+    folders = {"erp": erp, "links": links, "web": web}
+    lineage = {field.name for field in schemas.LINEAGE}
+    sheets = {key: T.StructType([f for f in declared.fields if f.name not in lineage]) for key, declared in DECLARED.items()}
+    return Extracts(**{key: conform(scan_workbooks(spark, folder, sheets[key]), DECLARED[key]) for key, folder in folders.items()})

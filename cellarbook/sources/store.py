@@ -134,15 +134,15 @@ class TableStore:
         record = json.dumps({"version": version, "run_tag": run_tag, "rows": rows})
         self._files.write_atomic(join_path(self._log(name), f"{version}.json"), record)
 
-    def write(self, name: str, df: DataFrame, run_tag: str | None = None) -> Commit:
-        """Write ``df`` as the new content of ``name``.
+    def write(self, name: str, df: DataFrame, run_tag: str | None = None, by: tuple[str, ...] = ()) -> Commit:
+        """Write ``df`` as the new content of ``name``, in a folder per value of the columns ``by``.
 
         The row count is gathered as a metric of the write itself and kept in
         the commit record.
         """
         version, folder = self.new_version(name)
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(folder)
+        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").partitionBy(*by).parquet(folder)
         rows = int(obs.get["n"])
         self.commit(name, version, run_tag, rows)
         return Commit(version, run_tag, rows)
@@ -172,14 +172,6 @@ class TableStore:
         prunes the others)."""
         return self.read(name).select(*columns)
 
-    def reuse(self, name: str, run_tag: str) -> DataFrame | None:
-        """The committed rows of ``name`` when its newest version was written
-        by the run ``run_tag``; None otherwise."""
-        commit = self.latest(name)
-        if commit is not None and commit.run_tag == run_tag:
-            return self.spark.read.parquet(self._data(name, commit.version))
-        return None
-
 
 def stage_table(store: TableStore, name: str, df: DataFrame, run_tag: str | None = None) -> DataFrame:
     """Store ``df`` under ``name``, replacing any earlier version whole, and

@@ -1,21 +1,17 @@
 """The per-SKU best web post kept current from a stream of export files.
 
-A file-source stream is aggregated per normalised SKU with a streaming
-``min`` over a struct that encodes the survivor order of ``web_clean``
-(product posts first, latest modification, earliest export line) followed by
-the row itself.  Spark keeps that minimum in its state store, aggregates
-partially inside each task before the shuffle (so a hot placeholder SKU is
-reduced early) and, in update mode, hands each micro-batch the SKUs whose
-best row was touched.  Because the order is total and includes the row
-lineage, late rows are never dropped and the result does not depend on the
-micro-batch split or on the arrival order of files.
-
-``foreachBatch`` merges the updated SKUs into the state table under the same
-order and rewrites the derived tables - revenue per product, running total,
-premium segment - from the state and the static ERP and link tables.  The
-merge changes nothing when it is repeated, and a replayed batch runs through
-all its writes again, so a stop between any two of them loses and repeats
-nothing, also when a new checkpoint meets existing tables.
+Each micro-batch is reduced to one row per normalised SKU and merged into the
+state table under the survivor order of ``web_clean`` (product posts first,
+latest modification, earliest export line).  The state table holds whole rows
+with the line each came from, so the order is total: late rows are never
+dropped, and the result does not depend on the micro-batch split or on the
+arrival order of files.
+
+Then the derived tables - revenue per product, running total, premium segment -
+are rewritten from the state and the static ERP and link tables.  A merge
+changes nothing when it is repeated, and a replayed batch runs through all its
+writes again, so a stop between any two of them loses and repeats nothing, also
+when a new checkpoint meets existing tables.
 """
 
 from __future__ import annotations
@@ -23,22 +19,22 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook import schemas
-from cellarbook.functions.keys import normalize_key, priority_rank
+from cellarbook.functions.keys import normalize_key
 from cellarbook.functions.money import cents
 from cellarbook.operators import joins, revenue, stats
-from cellarbook.operators.clean import web_typed
+from cellarbook.operators.clean import best_post_order, keep_first, web_typed
+from cellarbook.operators.upsert import merge_rows
 from cellarbook.sources.store import TableStore
 
 STATE = "web_best_post"
 REVENUE = "revenue_current"
 TOTAL = "total_revenue_current"
 PREMIUM = "premium_current"
-STREAM_COLUMNS = ["clean_sku", "post_type", "post_modified", "total_sales", "post_title", "post_name", "post_date"]
 
 
 def keyed_posts(raw_web: DataFrame) -> DataFrame:
@@ -47,34 +43,6 @@ def keyed_posts(raw_web: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("sku", "clean_sku").drop("post_id")
 
 
-def ntz_micros(c) -> Column:
-    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, from its calendar
-    fields, so no session time zone is involved."""
-    import datetime as dt
-
-    days = F.datediff(F.to_date(c), F.lit(dt.date(1970, 1, 1))).cast("long")
-    seconds = days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
-    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
-
-
-def best_row_per_sku(keyed: DataFrame) -> DataFrame:
-    """The survivor per clean_sku as a ``min`` aggregate (usable on a stream).
-
-    Ascending struct order: priority (product first), undated last, newest
-    modification first (negated microseconds), then the earliest line.
-    """
-    payload = [c for c in keyed.columns if c != "clean_sku"]
-    packed = F.struct(
-        priority_rank("post_type").alias("prio"),
-        F.col("post_modified").isNull().alias("undated"),
-        (-ntz_micros(F.col("post_modified"))).alias("age"),
-        F.col("source_file").alias("file"),
-        F.col("source_row").alias("line"),
-        F.struct(*payload).alias("row"),
-    )
-    return keyed.groupBy("clean_sku").agg(F.min(packed).alias("best")).select("clean_sku", "best.row.*")
-
-
 def _tag(batch_id: int) -> str:
     return f"batch-{batch_id:015d}"
 
@@ -88,19 +56,15 @@ class CatalogueStream:
     erp_clean: DataFrame | None = None
     liaison_clean: DataFrame | None = None
 
-    def apply_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Publish the SKUs whose best row this micro-batch touched."""
+    def apply_batch(self, posts: DataFrame, batch_id: int) -> None:
+        """Merge the keyed posts of a micro-batch into the state and publish what follows from it."""
         tag = _tag(batch_id)
-        updates = updates.persist()
+        held = self.store.read(STATE) if self.store.exists(STATE) else None
+        posts = keep_first(posts, ["clean_sku"], best_post_order()).persist()
         try:
-            state = updates
-            if self.store.exists(STATE):
-                held, touched = self.store.read(STATE), updates.select("clean_sku")
-                contenders = held.join(touched, "clean_sku", "left_semi").unionByName(updates)
-                state = held.join(touched, "clean_sku", "left_anti").unionByName(best_row_per_sku(contenders))
-            self.store.write(STATE, state, tag)
+            self.store.write(STATE, merge_rows(held, posts, ["clean_sku"], best_post_order()), tag)
         finally:
-            updates.unpersist()
+            posts.unpersist()
         if self.erp_clean is not None and self.liaison_clean is not None:
             self._derive(tag)
 
@@ -159,18 +123,12 @@ class CatalogueStream:
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source_dir)
         )
-        # The state holds what the results need and the lineage that orders ties.
-        best = best_row_per_sku(keyed_posts(stream).select(*STREAM_COLUMNS, "source_file", "source_row"))
-        writer = (
-            best.writeStream.outputMode("update")
-            .foreachBatch(self.apply_batch)
-            .option("checkpointLocation", checkpoint_dir)
-        )
+        writer = keyed_posts(stream).writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         return writer.start()
 
     def best_posts(self) -> DataFrame:
-        return self.store.read(STATE).select(*STREAM_COLUMNS)
+        return self.store.read(STATE).select(*schemas.WEB_CLEAN.fieldNames())
 
     def revenue(self) -> DataFrame:
         return self.store.read(REVENUE)
