@@ -724,3 +724,15 @@ def shop_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of SKUs in the same orders."""
     return sales.bought_together(sales.counted_lines(read_sales(spark, data_dir)))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of the last twelve full months per SKU, beside what was sold."""
+    from cellarbook.operators.forecast import demand_forecast as forecast
+    from cellarbook.operators.forecast import first_month
+
+    lines = sales.counted_lines(read_sales(spark, data_dir))
+    start = first_month(lines)
+    if start is None:
+        return spark.createDataFrame([], "sku string, month date, forecast_units double, sold_units bigint")
+    return forecast(lines, start)

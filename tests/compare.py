@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("erp_products", "sku_links", "web_posts")
+TABLES = ("erp_products", "sku_links", "web_posts", "sales_lines")
 
 
 class SqlResult:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cellarbook.plans import expected_sql, runs
+from cellarbook.plans import expected_sales_sql, expected_sql, runs
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = {
@@ -47,6 +47,13 @@ CASES = {
     "check_variance": (runs.check_variance, expected_sql.CHECK_VARIANCE),
     "stock_value_by_status": (runs.stock_value_by_status, expected_sql.STOCK_VALUE_BY_STATUS),
     "price_band_report": (runs.price_band_report, expected_sql.PRICE_BAND_REPORT),
+    "table_scan": (runs.table_scan, expected_sales_sql.TABLE_SCAN),
+    "revenue_by_month": (runs.revenue_by_month, expected_sales_sql.REVENUE_BY_MONTH),
+    "sales_counter_gaps": (runs.sales_counter_gaps, expected_sales_sql.SALES_COUNTER_GAPS),
+    "reconcile_sales": (runs.reconcile_sales, expected_sales_sql.SALES_OUTCOMES),
+    "stock_coverage": (runs.stock_coverage, expected_sales_sql.STOCK_COVERAGE),
+    "shop_status_conflicts": (runs.shop_status_conflicts, expected_sales_sql.SHOP_STATUS_CONFLICTS),
+    "bought_together": (runs.bought_together, expected_sales_sql.BOUGHT_TOGETHER),
 }
 
 
