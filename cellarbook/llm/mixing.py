@@ -88,6 +88,8 @@ def _fill(pool: pd.DataFrame) -> pd.DataFrame:
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of `docs`, each as often as the mix takes it."""
-    times = mix.groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies"))
-    return docs.join(times, F.col("doc_id").eqNullSafe(F.col("of"))).withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).where(F.col("copies") > 0).select(*docs.columns)
+    """The rows of `docs`, each as often as the mix takes it; further columns may have any name."""
+    times = mix.groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    copies = F.explode(F.sequence(F.lit(1), "copies"))
+    return rows.join(times, F.col("doc_id").eqNullSafe(F.col("of"))).select("row", copies).select("row.*")

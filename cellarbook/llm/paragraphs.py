@@ -1,4 +1,9 @@
-"""Removal of near-repeated paragraphs by MinHash banding and exact verification."""
+"""Removal of near-repeated paragraphs by MinHash banding and exact verification.
+
+A paragraph is a run of whole sentences of some 30 words.  Where one begins is
+decided by the first words of its sentence, so a passage that stands in two
+texts falls into the same paragraphs in both, whatever stands around it.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +21,8 @@ from cellarbook.llm.text import LOWER, SpanHash, batched, mix, rows, word_bounds
 #: So many paragraphs a task remembers at once, to band copies only once.
 REMEMBERED = 2**20
 
-SIGNED = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("node", pa.int64()), ("buckets", pa.list_(pa.int64()))])
+SIGNED = pa.schema([("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("node", pa.int64()), ("buckets", pa.list_(pa.int64()))])
+LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("hash", pa.int64())])
 
 
 def tune_bands(percent: int, hashes: int, recall: float) -> tuple[int, int]:
@@ -26,19 +32,59 @@ def tune_bands(percent: int, hashes: int, recall: float) -> tuple[int, int]:
     return hashes // width, width
 
 
-def paragraph_shingles(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of the lines with at least `width` words, where the shingles of each begin, and all their hashes."""
+def sentence_starts(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Numbers of the words that begin a sentence: the first, and those behind a line break, full stop, question or exclamation mark."""
+    if not len(start):
+        return np.zeros(0, np.int64)
+    breaks = np.cumsum(data == ord("\n"))
+    new = np.isin(data[end[:-1] - 1], list(b".?!")) | (breaks[start[1:]] > breaks[end[:-1] - 1])
+    return np.concatenate([[0], np.flatnonzero(new) + 1])
+
+
+def paragraph_bounds(starts: np.ndarray, chosen: np.ndarray, n: int, size: int) -> list[tuple[int, int]]:
+    """First sentence of each paragraph and the one behind its last, so that every sentence is in one.
+
+    A paragraph has at least `size` words, if the text has.  It begins at a
+    `chosen` sentence or where the last one ends, and two never share so much
+    that they would count as alike.
+    """
+    ends = np.append(starts[1:], n)
+    bounds: list[tuple[int, int]] = []
+    before, until = 0, 0  # words of the last paragraph
+    for k, at in enumerate(starts.tolist()):
+        if at < until and not (chosen[k] and 4 * (at - before) >= max(until - before, size)):
+            continue
+        last = int(np.searchsorted(ends, at + size))
+        if last == len(ends):  # too little is left
+            if until == n:
+                break
+            first = max(0, int(np.searchsorted(starts, n - size, "right")) - 1)
+            if bounds and 4 * (until - starts[first]) > 3 * (n - starts[first]):
+                bounds[-1] = bounds[-1][0], len(ends)
+            else:
+                bounds.append((first, len(ends)))
+            break
+        bounds.append((k, last + 1))
+        before, until = at, int(ends[last])
+    return bounds
+
+
+def paragraph_shingles(text: str | None, width: int, size: int) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
+    """The sentences of each paragraph, where the shingles of each begin, and all their hashes."""
     data = LOWER[np.frombuffer((text or "").encode(), np.uint8)]
     start, end = word_bounds(data)
     if len(start) < width:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    words, line = SpanHash(data)(start, end), np.searchsorted(np.flatnonzero(data == ord("\n")), start)
+        return [], np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    words, starts = SpanHash(data)(start, end), sentence_starts(data, start, end)
+    chosen = mix(words[starts] + mix(words[np.minimum(starts + 1, len(words) - 1)])) % np.uint64(3) == 0
+    bounds = paragraph_bounds(starts, chosen, len(words), size)
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
         runs = mix(runs) + words[k : len(words) - width + 1 + k]
-    long = np.bincount(line) >= width
-    inside = (line[: len(runs)] == line[width - 1 :]) & long[line[: len(runs)]]
-    return np.flatnonzero(long), np.flatnonzero(np.diff(line[: len(runs)][inside], prepend=-1)), mix(runs[inside])
+    runs, ends = mix(runs), np.append(starts[1:], len(words))
+    parts = [runs[starts[first] : max(ends[last - 1] - width + 1, starts[first] + 1)] for first, last in bounds]
+    sizes = np.array([len(part) for part in parts])
+    return bounds, np.cumsum(sizes) - sizes, np.concatenate(parts)
 
 
 def band_keys(items: np.ndarray, bounds: np.ndarray, bands: int, width: int) -> np.ndarray:
@@ -52,14 +98,38 @@ def band_keys(items: np.ndarray, bounds: np.ndarray, bands: int, width: int) ->
     return mix(keys).T
 
 
-def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int = 5, hashes: int = 48, recall: float = 0.995) -> DataFrame:
-    """Takes out each paragraph that resembles an earlier one, in the order of `doc_id` and line.
+def repeated_lines(docs: DataFrame, width: int) -> DataFrame:
+    """`doc_id` and the numbers, from 0, of its lines of at least `width` words that stand earlier in the same words (`common`)."""
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def hashed() -> Iterator[tuple]:
+            for row in rows(batches):
+                data = LOWER[np.frombuffer((row["text"] or "").encode(), np.uint8)]
+                start, end = word_bounds(data)
+                if len(start):
+                    line = np.searchsorted(np.flatnonzero(data == ord("\n")), start)
+                    first = np.flatnonzero(np.diff(line, prepend=-1))
+                    place = np.arange(len(start), dtype=np.uint64) - np.repeat(first, np.diff(first, append=len(start))).astype(np.uint64)
+                    whole = np.add.reduceat(mix(SpanHash(data)(start, end) ^ mix(place)), first).view(np.int64)
+                    long = np.diff(first, append=len(start)) >= width
+                    yield from zip([row["doc_id"]] * int(long.sum()), line[first][long].tolist(), whole[long].tolist(), strict=True)
 
-    Paragraphs are lines of at least `width` words; shorter ones stay.  Two
-    are alike when their sets of `width`-word shingles share `percent` of their
-    union; of each group connected by likeness the first stays.  Returns
-    `doc_id`, `n_paragraphs`, the `removed` line numbers from 0, `n_bytes`,
-    `n_removed` bytes of the lines taken out, and the `text` left.
+        yield from batched(hashed(), LINES)
+
+    found = docs.mapInArrow(lines, "doc_id long, line int, hash long").transform(written)
+    firsts = found.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("n")).where("n > 1")
+    return found.join(firsts, "hash").where(F.struct("doc_id", "line") != F.col("place")).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("common"))
+
+
+def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int = 5, size: int = 30, hashes: int = 48, recall: float = 0.995) -> DataFrame:
+    """Takes out each paragraph that resembles an earlier one, in the order of `doc_id` and place.
+
+    Paragraphs are runs of whole sentences with at least `size` words; a
+    shorter text is one, and a few words left at the end belong to the last.  Two are alike when their sets of `width`-word shingles
+    share `percent` of their union; of each group connected by likeness the
+    first stays.  Returns `doc_id`, `n_sentences`, the `removed` sentence numbers
+    from 0, `n_bytes`, `n_removed` bytes taken out, the `text` left, and as
+    `common` the lines that stand earlier too, which only go with a paragraph.
 
     A null or empty text has no paragraphs and stays as it is.  `doc_id` has to
     be unique; rows without one stay as they are.
@@ -70,8 +140,8 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
         def signed() -> Iterator[tuple]:
             seen: set[int] = set()
             for row in rows(batches):
-                lines, bounds, items = paragraph_shingles(row["text"], width)
-                if len(lines):
+                paragraphs, bounds, items = paragraph_shingles(row["text"], width, size)
+                if paragraphs:
                     nodes = np.add.reduceat(mix(items), bounds).view(np.int64).tolist()
                     if len(seen) > REMEMBERED:
                         seen.clear()
@@ -81,14 +151,14 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
                         keys = band_keys(items[np.repeat(new, sizes)], np.cumsum(sizes[new]) - sizes[new], bands, rows_each)
                         for at, key in zip(np.flatnonzero(new), keys.view(np.int64), strict=True):
                             buckets[at] = key
-                    yield from zip([row["doc_id"]] * len(lines), lines.tolist(), nodes, buckets, strict=True)
+                    yield from zip([row["doc_id"]] * len(nodes), *zip(*paragraphs, strict=True), nodes, buckets, strict=True)
 
         yield from batched(signed(), SIGNED)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def expanded() -> Iterator[tuple]:
             for row in rows(batches):
-                _, bounds, items = paragraph_shingles(row["text"], width)
+                _, bounds, items = paragraph_shingles(row["text"], width, size)
                 if len(bounds):
                     nodes = np.add.reduceat(mix(items), bounds).view(np.int64).tolist()
                     sets = [np.unique(part).view(np.int64) for part in np.split(items, bounds[1:])]
@@ -97,9 +167,10 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
         yield from batched(expanded(), pa.schema([("node", pa.int64()), ("n", pa.int64()), ("items", pa.list_(pa.int64()))]))
 
     texts = docs.select("doc_id", "text")
-    signed = texts.where("doc_id is not null").mapInArrow(sign, "doc_id long, line int, node long, buckets array<long>").transform(written)
-    places = signed.select("doc_id", "line", "node")
-    firsts = places.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("n"))
+    named = texts.where("doc_id is not null")
+    signed = named.mapInArrow(sign, "doc_id long, first int, last int, node long, buckets array<long>").transform(written)
+    places = signed.select("doc_id", "first", "last", "node")
+    firsts = places.groupBy("node").agg(F.min(F.struct("doc_id", "first")).alias("place"), F.count("*").alias("n"))
     one_each = signed.where("buckets is not null").select("node", "buckets").dropDuplicates(["node"])
 
     def sets_of(nodes: DataFrame) -> DataFrame:
@@ -109,18 +180,25 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
     groups = similar_groups(one_each.select("node", F.explode("buckets").alias("bucket")), sets_of, percent)
     rooted = firsts.join(groups, "node", "left").withColumn("linked", F.col("root").isNotNull()).withColumn("root", F.coalesce("root", "node")).where("linked or n > 1")
     keep = rooted.groupBy("root").agg(F.min("place").alias("keep"))
-    repeated = places.join(rooted.join(keep, "root").select("node", "keep"), "node").where(F.struct("doc_id", "line") != F.col("keep"))
-    cuts = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed"))
+    repeated = places.join(rooted.join(keep, "root").select("node", "keep"), "node").where(F.struct("doc_id", "first") != F.col("keep"))
+    cuts = repeated.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", F.col("last") - 1))))).alias("removed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done() -> Iterator[tuple]:
             for row in rows(batches):
-                text, removed = row["text"] or "", row["removed"] or []
-                lines, gone = text.split("\n"), set(removed)
-                kept = "\n".join(part for k, part in enumerate(lines) if k not in gone)
-                size = len(text.encode())
-                yield row["doc_id"], sum(1 for part in lines if part.strip()), removed, size, size - len(kept.encode()), kept
-
-        yield from batched(done(), pa.schema([("doc_id", pa.int64()), ("n_paragraphs", pa.int64()), ("removed", pa.list_(pa.int32())), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())]), 256)
-
-    return texts.join(cuts, "doc_id", "left").mapInArrow(cut, "doc_id long, n_paragraphs long, removed array<int>, n_bytes long, n_removed long, text string")
+                data = (row["text"] or "").encode()
+                array = np.frombuffer(data, np.uint8)
+                start, end = word_bounds(array)
+                sentences = start[sentence_starts(array, start, end)].tolist() if len(start) else []
+                removed, ends = row["removed"] or [], [*sentences[1:], len(data)]
+                kept, at = [], 0
+                for k in removed:
+                    kept.append(data[at : sentences[k]])
+                    at = ends[k]
+                left = b"".join([*kept, data[at:]])
+                yield row["doc_id"], len(sentences), removed, len(data), len(data) - len(left), left.decode(), row["common"] or []
+
+        yield from batched(done(), pa.schema([("doc_id", pa.int64()), ("n_sentences", pa.int64()), ("removed", pa.list_(pa.int32())), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string()), ("common", pa.list_(pa.int32()))]), 256)
+
+    marked = texts.join(cuts, "doc_id", "left").join(repeated_lines(named, width), "doc_id", "left")
+    return marked.mapInArrow(cut, "doc_id long, n_sentences long, removed array<int>, n_bytes long, n_removed long, text string, common array<int>")

@@ -17,7 +17,7 @@ from cellarbook.llm.licences import PHRASES, scan_licences
 from cellarbook.llm.mixing import capped_targets, mix_sources, repeat_documents
 from cellarbook.llm.neighbours import nearest
 from cellarbook.llm.packing import pack_documents
-from cellarbook.llm.paragraphs import remove_repeated_paragraphs
+from cellarbook.llm.paragraphs import paragraph_bounds, remove_repeated_paragraphs
 from cellarbook.llm.pieces import PieceCounter, count_pieces
 from cellarbook.llm.quality import quality_rules
 from cellarbook.llm.repeats import remove_repeats, suffix_array
@@ -144,16 +144,37 @@ def test_suffix_array_is_sorted():
 
 def test_repeated_paragraphs_go_but_the_first_stays(docs):
     found = {r["doc_id"]: r for r in remove_repeated_paragraphs(docs).collect()}
-    assert found[4]["removed"] == [] and found[5]["removed"] == [0] and found[6]["removed"] == [0]
-    assert found[7]["removed"] == [1] and found[8]["removed"] == [0] and found[14]["removed"] == [0, 1]
-    assert found[8]["text"] == "Released under the MIT License." and found[12]["n_removed"] == 0
-
-
-def test_short_repeated_paragraphs_go_too(spark):
-    line, tiny = "Orders placed before noon leave our cellar the same day", "See you soon"
-    rows = [(i, f"{tiny}\nOnly letter number {i} says exactly this {i * i}\n{line}") for i in range(1, 30)]
-    found = {r["doc_id"]: r["removed"] for r in remove_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {i: [] if i == 1 else [2] for i, _ in rows}
+    texts = _texts(docs)
+    assert found[4]["removed"] == [] and found[5]["text"] == "" and found[6]["text"] == ""
+    assert found[7]["text"].strip() == texts[7].split("\n")[0] and found[8]["text"] == ""
+    assert found[12]["n_removed"] == 0 and found[14]["text"] == "" and found[0]["text"] == found[1]["text"] == ""
+
+
+def test_passages_go_wherever_they_stand_in_a_text(spark):
+    # Made-up texts: some share a passage that begins within a line, others only a short common line.
+    random = np.random.default_rng(2)
+    say = lambda: " ".join(f"w{k}" for k in random.integers(0, 99999, random.integers(5, 14))).capitalize() + "."
+    passage, line = " ".join(say() for _ in range(12)), "Orders placed before noon leave our cellar the same day."
+    with_passage = {i for i in range(2, 60, 5)}
+    rows = [(i, " ".join(say() for _ in range(6)) + f"\n{line}\nThen " + (f"again {passage} and " if i in with_passage else "") + " ".join(say() for _ in range(8))) for i in range(60)]
+    found = {r["doc_id"]: r for r in remove_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i for i, r in found.items() if r["removed"]} == with_passage - {2}
+    assert all(len(r["text"]) > 0.9 * (len(text) - len(passage)) and r["common"] == ([1] if i else []) for (i, text), r in zip(rows, [found[i] for i, _ in rows], strict=True))
+    assert all(r["n_removed"] > 0.6 * len(passage) for i, r in found.items() if i in with_passage - {2})
+
+
+def test_paragraphs_cover_every_sentence_and_overlap_little():
+    random = np.random.default_rng(4)
+    for _ in range(2000):
+        lengths = random.integers(1, random.choice([4, 15, 90]), random.integers(1, 30))
+        starts, n = np.cumsum(lengths) - lengths, int(lengths.sum())
+        bounds = paragraph_bounds(starts, random.random(len(starts)) < 0.4, n, 30)
+        ends = np.append(starts[1:], n)
+        assert {k for first, last in bounds for k in range(first, last)} == set(range(len(starts)))
+        spans = [(int(starts[first]), int(ends[last - 1])) for first, last in bounds]
+        assert all(b - a >= min(30, n) for a, b in spans)
+        for (a, b), (c, d) in zip(spans, spans[1:]):
+            assert max(0, min(b, d) - max(a, c)) < 0.8 * (max(b, d) - min(a, c))
 
 
 def test_packing_keeps_every_token_once(docs):
