@@ -36,6 +36,13 @@ def _check_row(name: str, subject: str, actual: Column, expected: Column, passed
     ]
 
 
+def fingerprint(df: DataFrame) -> tuple:
+    """Row count and a sum of row hashes: equal for two tables of the same rows
+    in any order, and different when a value, a NULL or a repeated row differs."""
+    missing = [F.col(c).isNull() for c in df.columns]
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns, *missing).cast("decimal(20,0)"))).first())
+
+
 def check_row_count(df: DataFrame, subject: str, expected: int) -> DataFrame:
     """The table holds exactly ``expected`` rows (repeated lines counted)."""
     n = F.count(F.lit(1))

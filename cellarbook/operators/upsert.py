@@ -3,10 +3,13 @@
 The target keeps the lineage columns (source_file, source_row) of each held
 row, so a merge is the survivor of the held rows and the batch rows under one
 total order.  That makes a merge idempotent (merging a batch again changes
-nothing) and independent of how rows are split into batches.  Each merge
-writes a new version of the target through the ``TableStore``; the commit
-records every batch merged so far, so a restarted replay merges exactly those
-that are missing, late ones with lower names included.
+nothing) and independent of how rows are split into batches.
+
+The target is kept in buckets by the hash of its key.  A merge reads and
+rewrites only the buckets that hold a key of the batch, and commits them
+together through the ``TableStore``.  The commit records every batch merged so
+far, so a restarted replay merges exactly those that are missing, late ones
+with lower names included.
 """
 
 from __future__ import annotations
@@ -20,6 +23,10 @@ from pyspark.sql import functions as F
 from cellarbook.operators.clean import keep_first
 from cellarbook.sources.store import TableStore
 
+#: Buckets of a new target.  A batch of fewer keys leaves the rest untouched, so
+#: large tables want many: about one for each gigabyte.
+BUCKETS = 32
+
 
 def merge_rows(held: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Survivors per key of the held rows and the incoming batch.
@@ -38,6 +45,32 @@ def merge_rows(held: DataFrame | None, batch: DataFrame, keys: Sequence[str], or
     return held.join(touched, keys, "left_anti").unionByName(winners)
 
 
+def merge_into(
+    store: TableStore,
+    name: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    run_tag: str,
+    buckets: int = BUCKETS,
+) -> None:
+    """Merge ``batch`` into the target ``name``, rewriting only the buckets of its keys.
+
+    A target keeps the number of buckets it began with: it is part of the
+    bucket's name.  One that was stored whole is bucketed by its first merge.
+    """
+    held = store.latest(name)
+    if held is not None and held.parts:
+        buckets = int(next(iter(held.parts)).rpartition("-")[2])
+    bucket = F.concat_ws("-", F.pmod(F.xxhash64(*keys), F.lit(buckets)), F.lit(buckets))
+    if held is None or held.parts is None:
+        rows = None if held is None else store.read(name)
+    else:
+        touched = [f"bucket={r[0]}" for r in batch.select(bucket).distinct().collect()]
+        rows = store.read_parts(name, held, touched)
+    store.replace_parts(name, merge_rows(rows, batch, keys, order).withColumn("bucket", bucket), "bucket", run_tag)
+
+
 def merge_batch(
     store: TableStore,
     name: str,
@@ -47,9 +80,8 @@ def merge_batch(
     batch_name: str,
 ) -> None:
     """Merge ``batch`` into the target ``name`` and record it as merged."""
-    held = store.read(name) if store.exists(name) else None
     merged = merged_batches(store, name) | {batch_name}
-    store.write(name, merge_rows(held, batch, keys, order), json.dumps(sorted(merged)))
+    merge_into(store, name, batch, keys, order, json.dumps(sorted(merged)))
 
 
 def merged_batches(store: TableStore, name: str) -> set[str]:

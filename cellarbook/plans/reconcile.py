@@ -14,12 +14,14 @@ from __future__ import annotations
 import hashlib
 import json
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook import schemas
 from cellarbook.operators import quality
+from cellarbook.operators.analytics import kpi_summary
 from cellarbook.sources import delimited
 from cellarbook.sources.extracts import Extracts
 from cellarbook.sources.report import read_report_part
@@ -60,13 +62,9 @@ def expectations_from_conf(spark: SparkSession) -> Expectations:
 
 def input_fingerprint(spark: SparkSession, extracts: Extracts) -> dict:
     """Path, size and modification time of every input file (file metadata
-    only, read on the driver; no Spark job)."""
+    only, one listing per folder; no Spark job)."""
     files = Files(spark)
-    out = {}
-    for k, df in extracts.items():
-        paths = sorted(df.inputFiles())
-        out[k] = [(p, *files.stat(p)) for p in paths]
-    return out
+    return {k: sorted((p, *stat) for p, stat in files.stats(map(unquote, df.inputFiles())).items()) for k, df in extracts.items()}
 
 
 def code_fingerprint() -> str:
@@ -105,28 +103,33 @@ def run_tag_for(extracts: Extracts, expectations: Expectations, extra: str = "")
 
 
 def check_export(spark: SparkSession, folder: str | None, tables: stages.StageContext) -> DataFrame:
-    """Read the deliverables in ``folder`` back and compare their data rows with
-    the tables they came from.  A missing deliverable has a NULL count."""
+    """Read the deliverables in ``folder`` back and compare them with the tables
+    they came from.
+
+    The rows report the data rows of both sides.  A deliverable passes when
+    these agree and its content does too, whatever its order; a missing one has
+    a NULL count.
+    """
+    revenue, premium, ordinary = (tables.read(name) for name in ("revenue_by_product", "premium_wines", "ordinary_wines"))
     expected = {
-        "summary": 4,
-        "revenue_by_product": tables.commit("revenue_by_product").rows,
-        "premium_wines_csv": tables.commit("premium_wines").rows,
-        "ordinary_wines_csv": tables.commit("ordinary_wines").rows,
+        "summary": (4, kpi_summary(tables.read("total_revenue"), revenue, premium, ordinary)),
+        "revenue_by_product": (tables.commit("revenue_by_product").rows, revenue),
+        "premium_wines_csv": (tables.commit("premium_wines").rows, delimited.text_of(premium)),
+        "ordinary_wines_csv": (tables.commit("ordinary_wines").rows, delimited.text_of(ordinary)),
     }
-    actual: dict[str, int | None] = {k: None for k in expected}
-    if folder is not None:
-        for part in ("summary", "revenue_by_product"):
-            actual[part] = _safe_count(lambda p=part: read_report_part(spark, folder + "/report", p))
-        seg_schema = _segment_text_schema()
-        for seg in ("premium_wines", "ordinary_wines"):
-            actual[f"{seg}_csv"] = _safe_count(
-                lambda s=seg: delimited.read_csv(spark, f"{folder}/{s}.csv", seg_schema)
-            )
-    rows = [
-        ("export", k, None if actual[k] is None else float(actual[k]), float(expected[k]),
-         actual[k] is not None and actual[k] == expected[k])
-        for k in expected
-    ]
+    rows = []
+    for name, (count, content) in expected.items():
+        found, same = None, False
+        if folder is not None:
+            if name.endswith("_csv"):
+                path = f"{folder}/{name.removesuffix('_csv')}.csv"
+                found = _safe_count(lambda p=path: delimited.read_csv(spark, p, _segment_text_schema()))
+                written = lambda p=path: delimited.read_text(spark, p)
+            else:
+                written = lambda n=name, c=content: read_report_part(spark, folder + "/report", n).select(*c.columns)
+                found = _safe_count(written)
+            same = found == count and quality.fingerprint(written()) == quality.fingerprint(content)
+        rows.append(("export", name, None if found is None else float(found), float(count), same))
     return spark.createDataFrame(rows, schemas.CHECK_SCHEMA)
 
 

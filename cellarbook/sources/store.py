@@ -9,7 +9,12 @@ readers that started before the replacement.
 
 Commit records are tiny JSON files written to a temporary name and renamed
 into place, which is atomic on local disks and HDFS.  Local paths use the
-Python file API; other file systems go through Hadoop's ``FileSystem``.
+Python file API; other file systems go through Hadoop's ``FileSystem``.  A path
+without a scheme is on the session's default file system, as for Spark.
+
+A table can also be kept in parts, one per value of a column.  Its newest
+commit names the version that holds each part, so replacing some parts leaves
+the files of all others as they are.
 """
 
 from __future__ import annotations
@@ -18,10 +23,13 @@ import json
 import os
 import time
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellarbook.config import join_path, local_path, warehouse_root
 
@@ -38,12 +46,22 @@ class Files:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf), p, jvm
 
+    @cached_property
+    def _default_is_local(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(conf).getScheme() == "file"
+
+    def _local(self, path: str) -> str | None:
+        """The path for Python's file API, or None where Hadoop has to open it."""
+        return local_path(path) if path.startswith("file:") or self._default_is_local else None
+
     def write_atomic(self, path: str, text: str) -> None:
         self.write_bytes_atomic(path, text.encode("utf-8"))
 
     def write_bytes_atomic(self, path: str, data: bytes) -> None:
         """Write ``data`` under a temporary name and rename it to ``path``."""
-        local = local_path(path)
+        local = self._local(path)
         tmp_name = f".{os.path.basename(path)}.{uuid.uuid4().hex}.tmp"
         if local is not None:
             os.makedirs(os.path.dirname(local), exist_ok=True)
@@ -60,18 +78,28 @@ class Files:
         if not fs.rename(tmp, p) and not fs.exists(p):
             raise OSError(f"could not commit {path}")
 
-    def stat(self, path: str) -> tuple[int, int]:
-        """(size in bytes, modification time in ms) of a file."""
-        local = local_path(path)
+    def stats(self, paths: Iterable[str]) -> dict[str, tuple[int, int]]:
+        """(size in bytes, modification time in ms) of each file, from one listing per folder."""
+        wanted: dict[str, dict[str, str]] = {}
+        for path in paths:
+            folder, name = path.rsplit("/", 1)
+            wanted.setdefault(folder, {})[name] = path
+        found = {}
+        for folder, names in wanted.items():
+            for name, size, modified in self._listing(folder):
+                if name in names:
+                    found[names[name]] = size, modified
+        return found
+
+    def _listing(self, folder: str) -> list[tuple[str, int, int]]:
+        local = self._local(folder)
         if local is not None:
-            st = os.stat(local)
-            return st.st_size, int(st.st_mtime * 1000)
-        fs, p, _ = self._hadoop(path)
-        st = fs.getFileStatus(p)
-        return st.getLen(), st.getModificationTime()
+            return [(e.name, e.stat().st_size, int(e.stat().st_mtime * 1000)) for e in os.scandir(local)]
+        fs, p, _ = self._hadoop(folder)
+        return [(st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(p)]
 
     def list_names(self, folder: str) -> list[str]:
-        local = local_path(folder)
+        local = self._local(folder)
         if local is not None:
             return os.listdir(local) if os.path.isdir(local) else []
         fs, p, _ = self._hadoop(folder)
@@ -80,7 +108,7 @@ class Files:
         return [st.getPath().getName() for st in fs.listStatus(p)]
 
     def read_text(self, path: str) -> str:
-        local = local_path(path)
+        local = self._local(path)
         if local is not None:
             with open(local, encoding="utf-8") as fh:
                 return fh.read()
@@ -101,6 +129,10 @@ class Commit:
     version: str
     run_tag: str | None
     rows: int | None
+    #: Only for tables in parts: folder name of each part -> version that holds it,
+    #: and the columns as a Spark schema in JSON.
+    parts: dict[str, str] | None = None
+    schema: str | None = None
 
 
 class TableStore:
@@ -129,10 +161,12 @@ class TableStore:
     def _log(self, name: str) -> str:
         return join_path(self.root, name, "_commits")
 
-    def commit(self, name: str, version: str, run_tag: str | None = None, rows: int | None = None) -> None:
+    def commit(self, name: str, version: str, run_tag: str | None = None, rows: int | None = None, **layout) -> Commit:
         """Make ``version`` the newest committed content of ``name``."""
-        record = json.dumps({"version": version, "run_tag": run_tag, "rows": rows})
-        self._files.write_atomic(join_path(self._log(name), f"{version}.json"), record)
+        commit = Commit(version, run_tag, rows, **layout)
+        record = {key: value for key, value in asdict(commit).items() if value is not None or key in ("run_tag", "rows")}
+        self._files.write_atomic(join_path(self._log(name), f"{version}.json"), json.dumps(record))
+        return commit
 
     def write(self, name: str, df: DataFrame, run_tag: str | None = None, by: tuple[str, ...] = ()) -> Commit:
         """Write ``df`` as the new content of ``name``, in a folder per value of the columns ``by``.
@@ -144,28 +178,43 @@ class TableStore:
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").partitionBy(*by).parquet(folder)
         rows = int(obs.get["n"])
-        self.commit(name, version, run_tag, rows)
-        return Commit(version, run_tag, rows)
+        return self.commit(name, version, run_tag, rows)
+
+    def replace_parts(self, name: str, df: DataFrame, by: str, run_tag: str | None = None) -> Commit:
+        """Write ``df`` in a part per value of the column ``by``, replacing the
+        parts of those values and keeping all others of the table."""
+        before = self.latest(name)
+        version, folder = self.new_version(name)
+        df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(folder)
+        written = {part: version for part in self._files.list_names(folder) if part.startswith(f"{by}=")}
+        kept = before.parts or {} if before is not None else {}
+        return self.commit(name, version, run_tag, parts=kept | written, schema=df.drop(by).schema.json())
 
     def latest(self, name: str) -> Commit | None:
         """The newest committed version of ``name``, or None."""
         names = [n for n in self._files.list_names(self._log(name)) if n.endswith(".json") and not n.startswith(".")]
-        if not names:
-            return None
-        record = json.loads(self._files.read_text(join_path(self._log(name), max(names))))
-        return Commit(record["version"], record.get("run_tag"), record.get("rows"))
+        return self._commit(name, max(names).removesuffix(".json")) if names else None
+
+    def _commit(self, name: str, version: str) -> Commit:
+        return Commit(**json.loads(self._files.read_text(join_path(self._log(name), f"{version}.json"))))
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         """The rows of the newest (or the given) committed version."""
-        if version is None:
-            commit = self.latest(name)
-            if commit is None:
-                raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-            version = commit.version
-        return self.spark.read.parquet(self._data(name, version))
+        commit = self.latest(name) if version is None else self._commit(name, version)
+        if commit is None:
+            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
+        if commit.parts is not None:
+            return self.read_parts(name, commit, commit.parts)
+        return self.spark.read.parquet(self._data(name, commit.version))
+
+    def read_parts(self, name: str, commit: Commit, parts: Iterable[str]) -> DataFrame:
+        """The rows of those of the named parts that the commit holds."""
+        schema = T.StructType.fromJson(json.loads(commit.schema))
+        folders = [join_path(self._data(name, commit.parts[part]), part) for part in parts if part in commit.parts]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def scan(self, name: str, columns: list[str]) -> DataFrame:
         """Named columns of the newest committed version (the Parquet reader

@@ -28,7 +28,7 @@ from cellarbook.functions.keys import normalize_key
 from cellarbook.functions.money import cents
 from cellarbook.operators import joins, revenue, stats
 from cellarbook.operators.clean import best_post_order, keep_first, web_typed
-from cellarbook.operators.upsert import merge_rows
+from cellarbook.operators.upsert import merge_into
 from cellarbook.sources.store import TableStore
 
 STATE = "web_best_post"
@@ -59,10 +59,9 @@ class CatalogueStream:
     def apply_batch(self, posts: DataFrame, batch_id: int) -> None:
         """Merge the keyed posts of a micro-batch into the state and publish what follows from it."""
         tag = _tag(batch_id)
-        held = self.store.read(STATE) if self.store.exists(STATE) else None
         posts = keep_first(posts, ["clean_sku"], best_post_order()).persist()
         try:
-            self.store.write(STATE, merge_rows(held, posts, ["clean_sku"], best_post_order()), tag)
+            merge_into(self.store, STATE, posts, ["clean_sku"], best_post_order(), tag)
         finally:
             posts.unpersist()
         if self.erp_clean is not None and self.liaison_clean is not None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellarbook.operators import clean
 from cellarbook.operators.approx import approx_quantiles, frequent_keys
 from cellarbook.operators.hierarchy import root_posts
-from cellarbook.operators.upsert import replay_batches
+from cellarbook.operators.upsert import merge_into, replay_batches
 from cellarbook.sources.store import TableStore
 
 
@@ -125,3 +125,19 @@ def test_late_batch_with_lower_name_is_merged(spark, scratch_dir):
     before = store.latest("t")
     merge(frame(late))
     assert store.latest("t") == before
+
+
+def test_small_batch_rewrites_only_its_buckets(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "buckets"))
+    order = clean.newest_line_first()
+    frame = lambda rows: spark.createDataFrame(rows, "k long, v long, source_file string, source_row long")
+    store.write("t", frame([(k, 0, "a.xlsx", k) for k in range(200)]), "whole")  # a target that was stored whole
+    merge_into(store, "t", frame([(7, 1, "b.xlsx", 1)]), ["k"], order, "b", buckets=16)
+    first = store.latest("t")
+    assert len(first.parts) == 16
+    merge_into(store, "t", frame([(7, 2, "c.xlsx", 1), (1000, 2, "c.xlsx", 2), (8, 9, "0.xlsx", 1)]), ["k"], order, "c", buckets=99)
+    second = store.latest("t")
+    assert 1 <= sum(version == second.version for version in second.parts.values()) <= 3
+    assert set(second.parts) == set(first.parts)
+    got = {r["k"]: r["v"] for r in store.read("t").collect()}
+    assert got == {k: 0 for k in range(200)} | {7: 2, 1000: 2} and store.read("t").count() == 201

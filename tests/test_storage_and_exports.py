@@ -5,10 +5,14 @@ import os
 
 from pyspark.sql import functions as F
 
+from cellarbook.operators.quality import fingerprint
 from cellarbook.operators.ranking import export_order, price_order, revenue_order, top_k, with_positions
+from cellarbook.plans.reconcile import check_export, reconcile_catalog
+from cellarbook.plans.stages import StageContext, deliverables_folder
 from cellarbook.sources import delimited
+from cellarbook.sources.extracts import read_extracts
 from cellarbook.sources.report import read_report_part, report_detail, write_report
-from cellarbook.sources.store import TableStore, stage_table
+from cellarbook.sources.store import Files, TableStore, stage_table
 
 
 def test_stage_table_replaces_whole(spark, scratch_dir):
@@ -93,3 +97,67 @@ def test_report_round_trip(spark, scratch_dir):
     assert [r[0] for r in read_report_part(spark, folder, "summary").collect()] == ["total_revenue", "products_count"]
     detail = read_report_part(spark, folder, "revenue_by_product").orderBy("position").collect()
     assert [r["product_id"] for r in detail] == [5, 4, 2, 1, 3]
+
+
+def test_fingerprint_ignores_order_only(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "a string, b string")
+    rows = [("x", None), ("y", "z"), ("y", "z"), (None, None)]
+    same = fingerprint(frame(rows).repartition(3))
+    assert same == fingerprint(frame(rows[::-1]))
+    for other in ([(None, "x"), *rows[1:]], rows[1:], [*rows, rows[1]], [("x", ""), *rows[1:]], [rows[0], rows[1], rows[0], rows[3]]):
+        assert fingerprint(frame(other)) != same
+    assert fingerprint(frame([])) == (0, None)
+
+
+def test_text_of_a_segment_is_what_was_written(spark, scratch_dir):
+    # Titles made up for the test: line breaks, a carriage return, an empty title.
+    df = spark.createDataFrame([(1, "a\nb\n", 1.5), (2, "c\r\nd", None), (3, "", 2.0), (4, None, 2.0)], "product_id bigint, post_title string, price double")
+    path = os.path.join(scratch_dir, "out.csv")
+    delimited.write_csv(df, path, price_order())
+    assert fingerprint(delimited.read_text(spark, path)) == fingerprint(delimited.text_of(df))
+    changed = df.withColumn("price", F.when(F.col("product_id") == 1, 1.6).otherwise(F.col("price")))
+    assert fingerprint(delimited.read_text(spark, path)) != fingerprint(delimited.text_of(changed))
+
+
+def test_changed_value_fails_the_export_audit(spark, small_dir, scratch_dir):
+    extracts = read_extracts(spark, small_dir)
+    tables, publish = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "publish")
+    reconcile_catalog(spark, extracts, tables, publish, run_tag="month")
+    ctx = StageContext(TableStore(spark, tables), "month")
+    folder = deliverables_folder(TableStore(spark, publish))
+    assert all(r["passed"] for r in check_export(spark, folder, ctx).collect())
+    assert [r["actual"] for r in check_export(spark, None, ctx).collect()] == [None] * 4
+
+    dearer = ctx.read("ordinary_wines").withColumn("price", F.col("price") + 1)
+    ctx.store.write("ordinary_wines", dearer, "month")
+    audit = {r["subject"]: r for r in check_export(spark, folder, StageContext(TableStore(spark, tables), "month")).collect()}
+    assert [name for name, r in audit.items() if not r["passed"]] == ["ordinary_wines_csv"]
+    assert audit["ordinary_wines_csv"]["actual"] == audit["ordinary_wines_csv"]["expected"]
+
+
+def test_paths_without_a_scheme_are_on_the_default_file_system(spark, scratch_dir):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.viewfs.mounttable.shared.link./catalog", f"file://{scratch_dir}")
+    conf.set("fs.defaultFS", "viewfs://shared/")
+    try:
+        store = TableStore(spark, "/catalog/tables")
+        store.write("t", spark.createDataFrame([(1,)], "k int"))
+        assert [r[0] for r in store.read("t").collect()] == [1]
+        stats = Files(spark).stats([f"/catalog/tables/t/_commits/{store.latest('t').version}.json"])
+    finally:
+        conf.set("fs.defaultFS", before)
+    assert TableStore(spark, os.path.join(scratch_dir, "tables")).latest("t").rows == 1
+    assert stats and not os.path.exists("/catalog")
+
+
+def test_replaced_parts_leave_the_others(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
+    frame = lambda rows: spark.createDataFrame(rows, "k int, part string")
+    store.replace_parts("t", frame([]), "part")
+    assert store.read("t").columns == ["k"] and store.read("t").count() == 0
+    first = store.replace_parts("t", frame([(1, "a"), (2, "b")]), "part")
+    second = store.replace_parts("t", frame([(3, "b"), (4, "c")]), "part")
+    assert sorted(r[0] for r in store.read("t").collect()) == [1, 3, 4]
+    assert sorted(r[0] for r in store.read("t", first.version).collect()) == [1, 2]
+    assert second.parts == {"part=a": first.version, "part=b": second.version, "part=c": second.version}

@@ -62,8 +62,8 @@ class _Stops(TableStore):
 
     after: str | None = None
 
-    def write(self, name, df, run_tag=None):
-        commit = super().write(name, df, run_tag)
+    def commit(self, name, *args, **layout):
+        commit = super().commit(name, *args, **layout)
         if name == self.after:
             self.after = None
             raise InterruptedError(f"stopped after {name}")
