@@ -2,7 +2,10 @@
 
 A paragraph is a run of whole sentences of some 30 words.  Where one begins is
 decided by the first words of its sentence, so a passage that stands in two
-texts falls into the same paragraphs in both, whatever stands around it.
+texts falls into the same paragraphs in both, whatever stands around it.  Longer
+sentences, and text without punctuation, are cut into clauses in the same way:
+before pairs of words whose hash says so.  All that follows treats clauses as
+sentences.
 """
 
 from __future__ import annotations
@@ -32,13 +35,25 @@ def tune_bands(percent: int, hashes: int, recall: float) -> tuple[int, int]:
     return hashes // width, width
 
 
-def sentence_starts(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Numbers of the words that begin a sentence: the first, and those behind a line break, full stop, question or exclamation mark."""
-    if not len(start):
-        return np.zeros(0, np.int64)
+def sentence_starts(data: np.ndarray, start: np.ndarray, end: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of a lower-cased text, numbers of those that begin a sentence, and which of these are chosen to begin a paragraph.
+
+    Sentences begin with the first word, and behind a line break, full stop,
+    question or exclamation mark.  In those of over `size` words every eighth pair
+    of words, on average, begins another one.  Chosen are the beginnings of such
+    long sentences (2) and a third of all others, by their first two words (1).
+    """
+    words = SpanHash(data)(start, end)
+    if not len(words):
+        return words, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    pairs = mix(words + mix(np.append(words[1:], words[-1:])))
     breaks = np.cumsum(data == ord("\n"))
     new = np.isin(data[end[:-1] - 1], list(b".?!")) | (breaks[start[1:]] > breaks[end[:-1] - 1])
-    return np.concatenate([[0], np.flatnonzero(new) + 1])
+    new = np.append(True, new)
+    sizes = np.diff(np.flatnonzero(new), append=len(words))
+    long = np.repeat(sizes > size, sizes)
+    starts = np.flatnonzero(new | long & (pairs >> np.uint64(61) == 0))
+    return words, starts, np.where(new & long, 2, pairs % np.uint64(3) == 0)[starts]
 
 
 def paragraph_bounds(starts: np.ndarray, chosen: np.ndarray, n: int, size: int) -> list[tuple[int, int]]:
@@ -46,14 +61,21 @@ def paragraph_bounds(starts: np.ndarray, chosen: np.ndarray, n: int, size: int)
 
     A paragraph has at least `size` words, if the text has.  It begins at a
     `chosen` sentence or where the last one ends, and two never share so much
-    that they would count as alike.
+    that they would count as alike.  Where the last one began only just before a
+    sentence with a 2 in `chosen`, the few words between go to the one before it.
     """
     ends = np.append(starts[1:], n)
     bounds: list[tuple[int, int]] = []
     before, until = 0, 0  # words of the last paragraph
     for k, at in enumerate(starts.tolist()):
-        if at < until and not (chosen[k] and 4 * (at - before) >= max(until - before, size)):
+        if at < until and not chosen[k]:
             continue
+        if at < until and 4 * (at - before) < max(until - before, size):
+            if len(bounds) < 2 or chosen[k] < 2:
+                continue
+            bounds.pop()
+            bounds[-1] = bounds[-1][0], max(bounds[-1][1], k)
+            before, until = int(starts[bounds[-1][0]]), int(ends[bounds[-1][1] - 1])
         last = int(np.searchsorted(ends, at + size))
         if last == len(ends):  # too little is left
             if until == n:
@@ -75,8 +97,7 @@ def paragraph_shingles(text: str | None, width: int, size: int) -> tuple[list[tu
     start, end = word_bounds(data)
     if len(start) < width:
         return [], np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    words, starts = SpanHash(data)(start, end), sentence_starts(data, start, end)
-    chosen = mix(words[starts] + mix(words[np.minimum(starts + 1, len(words) - 1)])) % np.uint64(3) == 0
+    words, starts, chosen = sentence_starts(data, start, end, size)
     bounds = paragraph_bounds(starts, chosen, len(words), size)
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
@@ -187,9 +208,9 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
         def done() -> Iterator[tuple]:
             for row in rows(batches):
                 data = (row["text"] or "").encode()
-                array = np.frombuffer(data, np.uint8)
+                array = LOWER[np.frombuffer(data, np.uint8)]
                 start, end = word_bounds(array)
-                sentences = start[sentence_starts(array, start, end)].tolist() if len(start) else []
+                sentences = start[sentence_starts(array, start, end, size)[1]].tolist()
                 removed, ends = row["removed"] or [], [*sentences[1:], len(data)]
                 kept, at = [], 0
                 for k in removed:

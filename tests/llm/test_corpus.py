@@ -163,12 +163,25 @@ def test_passages_go_wherever_they_stand_in_a_text(spark):
     assert all(r["n_removed"] > 0.6 * len(passage) for i, r in found.items() if i in with_passage - {2})
 
 
+def test_passages_without_punctuation_go_too(spark):
+    # Made-up texts of random words without any full stop; every fourth holds one of two passages.
+    random = np.random.default_rng(6)
+    say = lambda n: " ".join(f"w{k}" for k in random.integers(0, 99999, n))
+    passages = [say(90), say(120)]
+    rows = [(i, f"{say(70)} {passages[i // 4 % 2].upper() if i % 3 else passages[i // 4 % 2]} {say(80)}" if i % 4 == 0 else say(200)) for i in range(48)]
+    rows += [(100, "same " * 300), (101, "same"), (102, None)]
+    found = {r["doc_id"]: r for r in remove_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i for i, r in found.items() if r["removed"]} == {i for i in range(8, 48, 4)} | ({100} if found[100]["removed"] else set())
+    for i in range(8, 48, 4):
+        assert 0.5 * len(passages[i // 4 % 2]) < found[i]["n_removed"] < 1.3 * len(passages[i // 4 % 2])
+
+
 def test_paragraphs_cover_every_sentence_and_overlap_little():
     random = np.random.default_rng(4)
     for _ in range(2000):
         lengths = random.integers(1, random.choice([4, 15, 90]), random.integers(1, 30))
         starts, n = np.cumsum(lengths) - lengths, int(lengths.sum())
-        bounds = paragraph_bounds(starts, random.random(len(starts)) < 0.4, n, 30)
+        bounds = paragraph_bounds(starts, random.choice(3, len(starts), p=[0.6, 0.25, 0.15]), n, 30)
         ends = np.append(starts[1:], n)
         assert {k for first, last in bounds for k in range(first, last)} == set(range(len(starts)))
         spans = [(int(starts[first]), int(ends[last - 1])) for first, last in bounds]
