@@ -351,7 +351,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ("web_without_missing_sku", clean.web_without_missing_sku(c.raw.web)),
         ("web_clean", c.web_clean),
         ("products_merged", merged),
-        ("revenue_by_product", c.revenue),
+        ("revenue_by_product", revenue.revenue_by_product(merged)),
     ]
     parts = [
         df.agg(F.lit(i + 1).alias("stage_order"), F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
