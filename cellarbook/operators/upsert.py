@@ -5,16 +5,22 @@ row, so a merge is the survivor of the held rows and the batch rows under one
 total order.  That makes a merge idempotent (merging a batch again changes
 nothing) and independent of how rows are split into batches.
 
-The target is kept in buckets by the hash of its key.  A merge reads and
-rewrites only the buckets that hold a key of the batch, and commits them
-together through the ``TableStore``.  The commit records every batch merged so
-far, so a restarted replay merges exactly those that are missing, late ones
-with lower names included.
+There are two layouts, both committed through the ``TableStore``:
+
+- ``merge_into`` keeps the target in buckets by the hash of its key, one row per
+  key.  A merge reads and rewrites only the buckets that hold a key of the batch.
+- ``merge_batch`` keeps it in runs: a merge writes the batch's survivors and
+  nothing else, and ``read_merged`` takes the best row per key of all runs.  Runs
+  are merged many at a time, so a long history of batches, each with keys of
+  every bucket, writes a row a few times and not once for each later batch.  The
+  commit records every batch merged so far, so a restarted replay merges exactly
+  those that are missing, late ones with lower names included.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +33,9 @@ from cellarbook.sources.store import TableStore
 #: large tables want many: about one for each gigabyte.
 BUCKETS = 32
 
+#: Runs of one tier that become one run of the next.
+RUNS = 64
+
 
 def merge_rows(held: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Survivors per key of the held rows and the incoming batch.
@@ -78,10 +87,29 @@ def merge_batch(
     keys: Sequence[str],
     order: Sequence[Column],
     batch_name: str,
+    runs: int = RUNS,
 ) -> None:
-    """Merge ``batch`` into the target ``name`` and record it as merged."""
+    """Merge ``batch`` into the target ``name`` as a new run and record it as merged.
+
+    The last of ``runs`` runs of a tier takes up the others and moves to the next tier.
+    """
     merged = merged_batches(store, name) | {batch_name}
-    merge_into(store, name, batch, keys, order, json.dumps(sorted(merged)))
+    held = store.latest(name)
+    tier, full = 0, []
+    if held is not None and held.parts is None:
+        batch = store.read(name).unionByName(batch)
+    elif held is not None:
+        while len(same := [part for part in held.parts if part.startswith(f"tier-{tier}-")]) >= runs - 1:
+            tier, full = tier + 1, full + same
+        if full:
+            batch = store.read_parts(name, held, full).unionByName(batch)
+    part = f"tier-{tier}-{uuid.uuid4().hex[:12]}"
+    store.add_part(name, keep_first(batch, keys, order), part, json.dumps(sorted(merged)), instead_of=full)
+
+
+def read_merged(store: TableStore, name: str, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The best row per key of all runs of the target ``name``."""
+    return keep_first(store.read(name), keys, order)
 
 
 def merged_batches(store: TableStore, name: str) -> set[str]:
@@ -116,4 +144,4 @@ def replay_batches(
         merged += 1
         if stop_after is not None and merged >= stop_after:
             raise InterruptedError(f"stopped after batch {b}")
-    return store.read(name)
+    return read_merged(store, name, keys, order)

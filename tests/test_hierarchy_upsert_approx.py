@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellarbook.operators import clean
 from cellarbook.operators.approx import approx_quantiles, frequent_keys
 from cellarbook.operators.hierarchy import root_posts
-from cellarbook.operators.upsert import merge_into, replay_batches
+from cellarbook.operators.upsert import merge_batch, merge_into, read_merged, replay_batches
 from cellarbook.sources.store import TableStore
 
 
@@ -141,3 +141,18 @@ def test_small_batch_rewrites_only_its_buckets(spark, scratch_dir):
     assert set(second.parts) == set(first.parts)
     got = {r["k"]: r["v"] for r in store.read("t").collect()}
     assert got == {k: 0 for k in range(200)} | {7: 2, 1000: 2} and store.read("t").count() == 201
+
+
+def test_merges_write_each_row_a_few_times(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "runs"))
+    order = clean.newest_line_first()
+    written, best = 0, {}
+    for b in range(14):
+        rows = [(k, b, f"{b * 5 % 14:02d}.xlsx", k) for k in range(b, b + 50)]  # names out of order: late batches
+        best |= {k: max(best.get(k, ("",)), (name, v)) for k, v, name, _ in rows}
+        merge_batch(store, "t", spark.createDataFrame(rows, "k long, v long, source_file string, source_row long"), ["k"], order, str(b), runs=3)
+        held = store.latest("t")
+        written += store.read_parts("t", held, [part for part, version in held.parts.items() if version == held.version]).count()
+        assert len(held.parts) <= 6
+    assert {r["k"]: (r["source_file"], r["v"]) for r in read_merged(store, "t", ["k"], order).collect()} == best
+    assert written <= 3 * 14 * 50
