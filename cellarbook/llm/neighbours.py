@@ -5,6 +5,8 @@ points.  A query walks all trees at once, always on from the branch whose plane
 is nearest, until it has seen enough leaves; the vectors in these leaves are
 then ranked by their exact cosine.  How many leaves are enough is measured on
 the table itself, since it depends on its size and on how near neighbours are.
+Most leaves hold nothing that is near enough: the vectors that the trees were
+fitted to tell what a query finds at least, and only what reaches that moves on.
 """
 
 from __future__ import annotations
@@ -68,6 +70,22 @@ class Forest:
         return found
 
 
+class Floors:
+    """What searches find at least, told by the vectors of a sample that are in the leaves they see."""
+
+    def __init__(self, forest: Forest, sample: np.ndarray) -> None:
+        self.forest, self.sample = forest, sample
+        self.leaves = forest.leaves(sample) & 0xFFFFFFFF
+
+    def __call__(self, vector: np.ndarray, leaves: list[int], most: int) -> float:
+        """A cosine that `most` of the vectors in these leaves reach."""
+        seen = np.zeros((self.forest.trees, 2 ** (self.forest.depth + 1)), bool)
+        seen[np.array(leaves) >> 32, np.array(leaves) & 0xFFFFFFFF] = True
+        cosines = (self.sample @ vector)[seen[np.arange(self.forest.trees), self.leaves].any(axis=1)]
+        # A little less, since the order of a sum can change its last digits.
+        return float(np.partition(cosines, -most)[-most]) - 1e-9 if len(cosines) >= most else -2.0
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
@@ -127,7 +145,7 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 5, trees: int = 12
     order = Window.partitionBy("node").orderBy("vec_id")
     smallest = rows.select("node", "vec_id", "embedding").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= most + 1)
     nodes = smallest.groupBy("node").agg(F.min_by("embedding", "turn").alias("embedding"), F.sort_array(F.collect_list("vec_id")).alias("ids")).transform(written)
-    drawn = nodes.orderBy(F.xxhash64("node")).select("node", "embedding").limit(sample).toArrow().to_pylist()
+    drawn = nodes.orderBy(F.xxhash64("node")).select("node", F.col("embedding").cast("array<float>").alias("embedding")).limit(sample).toArrow().to_pylist()
     if not drawn:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
     width = len(drawn[0]["embedding"])
@@ -139,35 +157,44 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 5, trees: int = 12
     visits = _visits_needed(nodes, grown, np.array([row["node"] for row in drawn[:probes]]), fitted[:probes], most, recall) if depth else 1
     if visits >= 2**depth:
         grown.trees = trees = 1
-    forest = vectors.sparkSession.sparkContext.broadcast(grown)
+    floors = vectors.sparkSession.sparkContext.broadcast(Floors(grown, fitted))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                leaves = forest.value.leaves(_unit(_matrix(batch["embedding"])))
+                leaves = floors.value.forest.leaves(_unit(_matrix(batch["embedding"])))
                 for tree in range(trees):
                     yield pa.RecordBatch.from_arrays([pa.array(leaves[:, tree]), batch["node"], batch["embedding"], batch["first_id"]], ["leaf", "node", "embedding", "first_id"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walked = ((leaf, node, vector) for batch in batches if batch.num_rows for node, vector, unit in zip(batch["node"].to_pylist(), batch["embedding"].to_pylist(), _unit(_matrix(batch["embedding"])), strict=True) for leaf in forest.value.search(unit, visits))
-        yield from batched(walked, pa.schema([("leaf", pa.int64()), ("query", pa.int64()), ("embedding", pa.list_(pa.float32()))]))
+        def walked() -> Iterator[tuple]:
+            for batch in batches:
+                if batch.num_rows:
+                    for node, vector, unit in zip(batch["node"].to_pylist(), batch["embedding"].to_pylist(), _unit(_matrix(batch["embedding"])), strict=True):
+                        leaves = floors.value.forest.search(unit, visits)
+                        least = floors.value(unit, leaves, most + 1)
+                        yield from ((leaf, node, vector, least) for leaf in leaves)
+
+        yield from batched(walked(), pa.schema([("leaf", pa.int64()), ("query", pa.int64()), ("embedding", pa.list_(pa.float32())), ("least", pa.float64())]))
 
     def rank(asked: pa.Table, held: pa.Table) -> pa.Table:
-        out: list[tuple] = [(), (), ()]
+        out: list[tuple] = [(), (), (), ()]
         if asked.num_rows and held.num_rows:
             cosines = _unit(_matrix(asked["embedding"])) @ _unit(_matrix(held["embedding"])).T
             first = held["first_id"].to_numpy()
             best = np.array([np.lexsort((first, -line))[: most + 1] for line in cosines])
-            out = [np.repeat(asked["query"].to_numpy(), best.shape[1]), held["node"].to_numpy()[best.ravel()], np.take_along_axis(cosines, best, 1).ravel()]
-        return pa.table({"query": pa.array(out[0], pa.int64()), "node": pa.array(out[1], pa.int64()), "score": pa.array(out[2], pa.float64())})
+            scores = np.take_along_axis(cosines, best, 1)
+            near = scores >= asked["least"].to_numpy()[:, None]
+            out = [asked["query"].to_numpy()[np.nonzero(near)[0]], held["node"].to_numpy()[best[near]], first[best[near]], scores[near]]
+        return pa.table({"query": pa.array(out[0], pa.int64()), "node": pa.array(out[1], pa.int64()), "first_id": pa.array(out[2], pa.int64()), "score": pa.array(out[3], pa.float64())})
 
     indexed = nodes.select("node", F.col("embedding").cast("array<float>").alias("embedding"), F.col("ids")[0].alias("first_id")).mapInArrow(index, "leaf long, node long, embedding array<float>, first_id long")
     asking = rows.where("asks").select("node", "vec_id")
-    walked = nodes.join(asking.select("node").distinct(), "node", "left_semi").select("node", F.col("embedding").cast("array<float>").alias("embedding")).mapInArrow(search, "leaf long, query long, embedding array<float>")
-    ranked = walked.groupBy("leaf").cogroup(indexed.groupBy("leaf")).applyInArrow(rank, "query long, node long, score double")
-    near = ranked.groupBy("query", "node").agg(F.max("score").alias("score")).join(nodes.select("node", "ids"), "node")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), F.col("ids")[0])
-    kept = near.withColumn("turn", F.row_number().over(best)).where(F.col("turn") <= most + 1).select("query", "score", F.explode("ids").alias("found"))
+    walked = nodes.join(asking.select("node").distinct(), "node", "left_semi").select("node", F.col("embedding").cast("array<float>").alias("embedding")).mapInArrow(search, "leaf long, query long, embedding array<float>, least double")
+    ranked = walked.groupBy("leaf").cogroup(indexed.groupBy("leaf")).applyInArrow(rank, "query long, node long, first_id long, score double")
+    near = ranked.groupBy("query", "node").agg(F.max("score").alias("score"), F.first("first_id").alias("first_id"))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "first_id")
+    kept = near.withColumn("turn", F.row_number().over(best)).where(F.col("turn") <= most + 1).join(nodes.select("node", "ids"), "node").select("query", "score", F.explode("ids").alias("found"))
     final = Window.partitionBy("query_id").orderBy(F.desc("score"), "found")
     pairs = asking.select(F.col("node").alias("query"), F.col("vec_id").alias("query_id")).join(kept, "query").where("query_id <> found")
     return pairs.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= most).select("query_id", "rank", F.col("found").alias("vec_id"), "score")

@@ -15,7 +15,7 @@ from cellarbook.llm import jobs
 from cellarbook.llm.jaccard import jaccard_join
 from cellarbook.llm.licences import PHRASES, scan_licences
 from cellarbook.llm.mixing import capped_targets, mix_sources, repeat_documents
-from cellarbook.llm.neighbours import nearest
+from cellarbook.llm.neighbours import Floors, Forest, nearest
 from cellarbook.llm.packing import pack_documents
 from cellarbook.llm.paragraphs import paragraph_bounds, remove_repeated_paragraphs
 from cellarbook.llm.pieces import PieceCounter, count_pieces
@@ -234,6 +234,18 @@ def test_neighbours_are_found_among_many_leaves(spark):
     assert len(found) == 600 and len(true & set(zip(found.query_id, found.vec_id, strict=True))) >= 0.9 * len(true)
 
 
+def test_few_vectors_of_the_leaves_seen_reach_the_floor():
+    vectors = np.random.default_rng(1).standard_normal((8000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    forest = Forest(vectors[:2000], 6, 4)
+    floors, places = Floors(forest, vectors[:2000]), forest.leaves(vectors)
+    for query in vectors[::400]:
+        leaves = forest.search(query, 40)
+        cosines = (vectors @ query)[np.isin(places, leaves).any(axis=1)]
+        assert 6 <= (cosines >= floors(query, leaves, 6)).sum() <= 100 < len(cosines)
+    assert floors(query, leaves, 2001) < -1
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = jobs.toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()
