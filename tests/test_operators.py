@@ -64,6 +64,16 @@ def test_web_survivor_prefers_product_then_latest(spark):
     assert clean.web_without_missing_sku(w).count() == 6
 
 
+def test_whole_posts_are_not_sorted_before_their_shuffle(spark, scratch_dir):
+    posts = fx.web(spark, [(1, "A", "attachment", T1, 5), (2, " A", "product", T0, 6), (3, "B", "product", None, 7)])
+    posts.unionByName(posts).write.parquet(f"{scratch_dir}/posts")
+    best = clean.web_clean(spark.read.parquet(f"{scratch_dir}/posts"))
+    assert sorted((r["clean_sku"], r["total_sales"]) for r in best.collect()) == [("A", 6), ("B", 7)]
+    plan = best._jdf.queryExecution().executedPlan().initialPlan().toString()
+    wide = [part for part in plan.split("Exchange ") if "FileScan" in part and "post_content" in part]
+    assert wide and not any("Sort [" in part for part in wide)
+
+
 def test_key_identity_is_exact(spark):
     e = fx.erp(spark, [(1, 10.0), (2, 20.0)])
     ln = fx.links(spark, [(1, "007"), (2, "a")])
