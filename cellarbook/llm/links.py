@@ -89,8 +89,8 @@ def rare_keys(n: int, shared: np.ndarray, percent: int) -> tuple[np.ndarray, np.
 def rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
     """Candidate buckets (`bucket`, `node`, `side`) by rare items, and how much `apart` from the others a set is."""
     items = sets.select("node", "n", F.explode("items").alias("item"))
-    held = items.groupBy("item").agg(F.count("*").alias("held")).where("held > 1")
-    ranked = items.join(held, "item").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("held", "item"))).alias("shared"), (-F.sum(F.log("held")) / F.first("n")).alias("apart"))
+    held = items.groupBy("item").agg(F.count("*").alias("held")).where("held > 1").transform(written)
+    ranked = items.join(held, "item").repartition("node").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("held", "item"))).alias("shared"), (-F.sum(F.log("held")) / F.first("n")).alias("apart"))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows(batches):
@@ -125,11 +125,11 @@ def similar_groups(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
 
     First every node is compared with the smallest node of each of its
     buckets, which settles most groups in as many comparisons as they have
-    members.  The nodes of buckets that still hold several groups get new
-    buckets by their rarest items: texts that only share a passage, or that
-    each differ from a common original, do not meet there.  In these every node
-    is compared with the one nearest to the others, and then those still in
-    different groups with each other, so no link between groups is lost.
+    members.  Where the other nodes of a bucket are still in several groups,
+    they get new buckets by their rarest items: texts that only share a passage,
+    or that each differ from a common original, do not meet there.  In these
+    every node is compared with the one nearest to the others, and then those
+    still in different groups with each other, so no link between groups is lost.
     `sets_of` returns `node`, `n` and `items` for a table of nodes; `sketches`
     has the same columns with the items of a part of the universe, and spares
     fetching the sets of pairs that differ too much in it.
@@ -139,11 +139,15 @@ def similar_groups(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     if sketches is not None:
         stars = similar(stars, sketches.join(members.select("node").distinct(), "node", "left_semi"), percent)
     stars = stars.transform(written)
-    links = similar(stars, sets_of(stars.select(F.col("a").alias("node")).union(stars.select("b")).distinct()).transform(written), percent).transform(written)
+    compared = sets_of(stars.select(F.col("a").alias("node")).union(stars.select("b")).distinct()).transform(written)
+    links = similar(stars, compared, percent).transform(written)
     groups = components(links)
 
-    open_nodes = several_groups(members.select("bucket", "node"), groups).select("node").distinct()
-    sets = sets_of(open_nodes).transform(written)
+    open_nodes = several_groups(members.where("node <> first").select("bucket", "node"), groups).select("node").distinct()
+    if sketches is None:  # then every node has been compared, so its set is at hand
+        sets = compared.join(open_nodes, "node", "left_semi").dropDuplicates(["node"]).transform(written)
+    else:
+        sets = sets_of(open_nodes).transform(written)
     entries = several_groups(rare_buckets(sets, percent), groups).transform(written)
     centre = F.min(F.struct("apart", "node", "root")).over(Window.partitionBy("bucket"))
     stars = entries.withColumn("centre", centre).where("root <> centre.root").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
