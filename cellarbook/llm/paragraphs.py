@@ -181,9 +181,11 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
             for row in rows(batches):
                 _, bounds, items = paragraph_shingles(row["text"], width, size)
                 if len(bounds):
-                    nodes = np.add.reduceat(mix(items), bounds).view(np.int64).tolist()
-                    sets = [np.unique(part).view(np.int64) for part in np.split(items, bounds[1:])]
-                    yield from zip(nodes, map(len, sets), sets, strict=True)
+                    nodes, ends = np.add.reduceat(mix(items), bounds).view(np.int64).tolist(), np.append(bounds[1:], len(items))
+                    places = dict(zip(nodes, zip(bounds, ends, strict=True), strict=True))
+                    for node in places.keys() & set(row["nodes"]):
+                        found = np.unique(items[slice(*places[node])])
+                        yield node, len(found), found.view(np.int64)
 
         yield from batched(expanded(), pa.schema([("node", pa.int64()), ("n", pa.int64()), ("items", pa.list_(pa.int64()))]))
 
@@ -192,17 +194,17 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
     signed = named.mapInArrow(sign, "doc_id long, first int, last int, node long, buckets array<long>").transform(written)
     places = signed.select("doc_id", "first", "last", "node")
     firsts = places.groupBy("node").agg(F.min(F.struct("doc_id", "first")).alias("place"), F.count("*").alias("n"))
-    one_each = signed.where("buckets is not null").select("node", "buckets").dropDuplicates(["node"])
+    entries = signed.where("buckets is not null").select("node", F.explode("buckets").alias("bucket"))
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        wanted = firsts.join(nodes, "node").select("place.doc_id").distinct()
-        return texts.join(wanted, "doc_id", "left_semi").mapInArrow(expand, "node long, n long, items array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+        wanted = firsts.join(nodes, "node").groupBy("place.doc_id").agg(F.collect_list("node").alias("nodes"))
+        return texts.join(wanted, "doc_id").select("text", "nodes").mapInArrow(expand, "node long, n long, items array<long>")
 
-    groups = similar_groups(one_each.select("node", F.explode("buckets").alias("bucket")), sets_of, percent)
+    groups = similar_groups(entries, sets_of, percent)
     rooted = firsts.join(groups, "node", "left").withColumn("linked", F.col("root").isNotNull()).withColumn("root", F.coalesce("root", "node")).where("linked or n > 1")
     keep = rooted.groupBy("root").agg(F.min("place").alias("keep"))
     repeated = places.join(rooted.join(keep, "root").select("node", "keep"), "node").where(F.struct("doc_id", "first") != F.col("keep"))
-    cuts = repeated.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", F.col("last") - 1))))).alias("removed"))
+    cuts = repeated.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", F.col("last") - 1))))).alias("removed")).transform(written)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done() -> Iterator[tuple]:
