@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.llm.tables import written
-from cellarbook.llm.text import mix, rows
+from cellarbook.llm.text import mix
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -66,6 +67,17 @@ def size_classes(percent: int, largest: int) -> list[int]:
     return bounds
 
 
+@lru_cache(maxsize=4096)
+def rarest(n: int, percent: int) -> list[tuple[int, int, int]]:
+    """For every class of sizes that a set similar to one of `n` items can have: how many of its rarest items count, a salt for both classes, and the side."""
+    bounds = size_classes(percent, n * 100 // percent)
+    own, found = bisect_right(bounds, n) - 1, []
+    for other in range(bisect_right(bounds, -(-n * percent // 100)) - 1, len(bounds) - 1):
+        overlap = -(-percent * (n + bounds[other]) // (100 + percent))
+        found.append((min(n, n - overlap + 1), min(own, other) << 32 | max(own, other), 2 if own == other else int(own < other)))
+    return found
+
+
 def rare_keys(n: int, shared: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket keys of a set of `n` items by its rarest ones, `shared` being those that other sets hold too, rarest first.
 
@@ -75,15 +87,10 @@ def rare_keys(n: int, shared: np.ndarray, percent: int) -> tuple[np.ndarray, np.
     Comes with the side of the bucket that the set is on: 0 for sets larger than
     those it is compared with, 1 for smaller ones, and 2 among sets of one class.
     """
-    bounds = size_classes(percent, n * 100 // percent)
-    own = bisect_right(bounds, n) - 1
-    keys, sides = [], []
-    for other in range(bisect_right(bounds, -(-n * percent // 100)) - 1, len(bounds) - 1):
-        overlap = -(-percent * (n + bounds[other]) // (100 + percent))
-        first = shared[: max(0, min(n, n - overlap + 1) - (n - len(shared)))]
-        keys.append(mix(first ^ np.uint64(min(own, other) << 32 | max(own, other))))
-        sides.append(np.full(len(first), 2 if own == other else int(own < other), np.int32))
-    return np.concatenate(keys), np.concatenate(sides)
+    classes = rarest(n, percent)
+    counts = [max(0, count - (n - len(shared))) for count, _, _ in classes]
+    salts, sides = np.array([salt for _, salt, _ in classes], np.uint64), np.array([side for _, _, side in classes], np.int32)
+    return mix(np.concatenate([shared[:count] for count in counts]) ^ np.repeat(salts, counts)), np.repeat(sides, counts)
 
 
 def rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
@@ -93,10 +100,14 @@ def rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
     ranked = items.join(held, "item").repartition("node").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("held", "item"))).alias("shared"), (-F.sum(F.log("held")) / F.first("n")).alias("apart"))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows(batches):
-            keys, sides = rare_keys(row["n"], np.array(row["shared"], np.int64).view(np.uint64), percent)
-            columns = keys.view(np.int64), np.full(len(keys), row["node"]), sides, np.full(len(keys), row["apart"])
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["bucket", "node", "side", "apart"])
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                found = [rare_keys(row["n"], np.array(row["shared"], np.int64).view(np.uint64), percent) for row in part.select(["n", "shared"]).to_pylist()]
+                sizes = [len(keys) for keys, _ in found]
+                keys, sides = map(np.concatenate, zip(*found, strict=True))
+                columns = keys.view(np.int64), np.repeat(part["node"].to_numpy(), sizes), sides, np.repeat(part["apart"].to_numpy(), sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["bucket", "node", "side", "apart"])
 
     return ranked.select("node", "n", "shared.item", "apart").withColumnRenamed("item", "shared").mapInArrow(keyed, "bucket long, node long, side int, apart double")
 

@@ -10,6 +10,7 @@ sentences.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +24,11 @@ from cellarbook.llm.text import LOWER, SpanHash, batched, mix, rows, word_bounds
 
 #: So many paragraphs a task remembers at once, to band copies only once.
 REMEMBERED = 2**20
+#: Bytes that end a sentence.
+IS_STOP = np.isin(np.arange(256), list(b".?!"))
 
+#: Paragraphs, and lines as rows without `last`: their number is `first` and their hash `node`.
 SIGNED = pa.schema([("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("node", pa.int64()), ("buckets", pa.list_(pa.int64()))])
-LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("hash", pa.int64())])
 
 
 def tune_bands(percent: int, hashes: int, recall: float) -> tuple[int, int]:
@@ -47,10 +50,12 @@ def sentence_starts(data: np.ndarray, start: np.ndarray, end: np.ndarray, size:
     if not len(words):
         return words, np.zeros(0, np.int64), np.zeros(0, np.int64)
     pairs = mix(words + mix(np.append(words[1:], words[-1:])))
-    breaks = np.cumsum(data == ord("\n"))
-    new = np.isin(data[end[:-1] - 1], list(b".?!")) | (breaks[start[1:]] > breaks[end[:-1] - 1])
-    new = np.append(True, new)
-    sizes = np.diff(np.flatnonzero(new), append=len(words))
+    new = np.ones(len(words) + 1, bool)
+    new[1:] = IS_STOP[data[end - 1]]
+    new[np.searchsorted(start, np.flatnonzero(data == ord("\n")))] = True  # the next word, or the place behind the last
+    new[-1] = True
+    bounds = np.flatnonzero(new)
+    new, sizes = new[:-1], bounds[1:] - bounds[:-1]
     long = np.repeat(sizes > size, sizes)
     starts = np.flatnonzero(new | long & (pairs >> np.uint64(61) == 0))
     return words, starts, np.where(new & long, 2, pairs % np.uint64(3) == 0)[starts]
@@ -64,10 +69,11 @@ def paragraph_bounds(starts: np.ndarray, chosen: np.ndarray, n: int, size: int)
     that they would count as alike.  Where the last one began only just before a
     sentence with a 2 in `chosen`, the few words between go to the one before it.
     """
-    ends = np.append(starts[1:], n)
+    starts, chosen = starts.tolist(), chosen.tolist()
+    ends = [*starts[1:], n]
     bounds: list[tuple[int, int]] = []
     before, until = 0, 0  # words of the last paragraph
-    for k, at in enumerate(starts.tolist()):
+    for k, at in enumerate(starts):
         if at < until and not chosen[k]:
             continue
         if at < until and 4 * (at - before) < max(until - before, size):
@@ -75,37 +81,47 @@ def paragraph_bounds(starts: np.ndarray, chosen: np.ndarray, n: int, size: int)
                 continue
             bounds.pop()
             bounds[-1] = bounds[-1][0], max(bounds[-1][1], k)
-            before, until = int(starts[bounds[-1][0]]), int(ends[bounds[-1][1] - 1])
-        last = int(np.searchsorted(ends, at + size))
+            before, until = starts[bounds[-1][0]], ends[bounds[-1][1] - 1]
+        last = bisect_left(ends, at + size)
         if last == len(ends):  # too little is left
             if until == n:
                 break
-            first = max(0, int(np.searchsorted(starts, n - size, "right")) - 1)
+            first = max(0, bisect_right(starts, n - size) - 1)
             if bounds and 4 * (until - starts[first]) > 3 * (n - starts[first]):
                 bounds[-1] = bounds[-1][0], len(ends)
             else:
                 bounds.append((first, len(ends)))
             break
         bounds.append((k, last + 1))
-        before, until = at, int(ends[last])
+        before, until = at, ends[last]
     return bounds
 
 
-def paragraph_shingles(text: str | None, width: int, size: int) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
-    """The sentences of each paragraph, where the shingles of each begin, and all their hashes."""
+def paragraph_shingles(text: str | None, width: int, size: int, lines: bool = False) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    """The sentences of each paragraph, where the shingles of each begin, all their hashes, and the `line_hashes` if asked for."""
     data = LOWER[np.frombuffer((text or "").encode(), np.uint8)]
     start, end = word_bounds(data)
     if len(start) < width:
-        return [], np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return [], np.zeros(0, np.int64), np.zeros(0, np.uint64), []
     words, starts, chosen = sentence_starts(data, start, end, size)
     bounds = paragraph_bounds(starts, chosen, len(words), size)
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
         runs = mix(runs) + words[k : len(words) - width + 1 + k]
-    runs, ends = mix(runs), np.append(starts[1:], len(words))
-    parts = [runs[starts[first] : max(ends[last - 1] - width + 1, starts[first] + 1)] for first, last in bounds]
+    runs, firsts = mix(runs), [*starts.tolist(), len(words)]
+    parts = [runs[firsts[first] : max(firsts[last] - width + 1, firsts[first] + 1)] for first, last in bounds]
     sizes = np.array([len(part) for part in parts])
-    return bounds, np.cumsum(sizes) - sizes, np.concatenate(parts)
+    return bounds, np.cumsum(sizes) - sizes, np.concatenate(parts), line_hashes(data, start, words, width) if lines else []
+
+
+def line_hashes(data: np.ndarray, start: np.ndarray, words: np.ndarray, width: int) -> list[tuple[int, int]]:
+    """Number, from 0, and hash of each line of at least `width` words, given where a text's words start and their hashes."""
+    line = np.searchsorted(np.flatnonzero(data == ord("\n")), start)
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    sizes = np.diff(first, append=len(start))
+    place = (np.arange(len(start)) - np.repeat(first, sizes)).astype(np.uint64)
+    whole = np.add.reduceat(mix(words ^ mix(place)), first).view(np.int64)
+    return list(zip(line[first][sizes >= width].tolist(), whole[sizes >= width].tolist(), strict=True))
 
 
 def band_keys(items: np.ndarray, bounds: np.ndarray, bands: int, width: int) -> np.ndarray:
@@ -119,27 +135,10 @@ def band_keys(items: np.ndarray, bounds: np.ndarray, bands: int, width: int) ->
     return mix(keys).T
 
 
-def repeated_lines(docs: DataFrame, width: int) -> DataFrame:
-    """`doc_id` and the numbers, from 0, of its lines of at least `width` words that stand earlier in the same words (`common`)."""
-
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def hashed() -> Iterator[tuple]:
-            for row in rows(batches):
-                data = LOWER[np.frombuffer((row["text"] or "").encode(), np.uint8)]
-                start, end = word_bounds(data)
-                if len(start):
-                    line = np.searchsorted(np.flatnonzero(data == ord("\n")), start)
-                    first = np.flatnonzero(np.diff(line, prepend=-1))
-                    place = np.arange(len(start), dtype=np.uint64) - np.repeat(first, np.diff(first, append=len(start))).astype(np.uint64)
-                    whole = np.add.reduceat(mix(SpanHash(data)(start, end) ^ mix(place)), first).view(np.int64)
-                    long = np.diff(first, append=len(start)) >= width
-                    yield from zip([row["doc_id"]] * int(long.sum()), line[first][long].tolist(), whole[long].tolist(), strict=True)
-
-        yield from batched(hashed(), LINES)
-
-    found = docs.mapInArrow(lines, "doc_id long, line int, hash long").transform(written)
-    firsts = found.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("n")).where("n > 1")
-    return found.join(firsts, "hash").where(F.struct("doc_id", "line") != F.col("place")).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("common"))
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """`doc_id` and the numbers of its lines that stand earlier in the same words (`common`), given `doc_id`, `line` and `hash`."""
+    firsts = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("n")).where("n > 1")
+    return lines.join(firsts, "hash").where(F.struct("doc_id", "line") != F.col("place")).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("common"))
 
 
 def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int = 5, size: int = 30, hashes: int = 48, recall: float = 0.995) -> DataFrame:
@@ -161,7 +160,7 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
         def signed() -> Iterator[tuple]:
             seen: set[int] = set()
             for row in rows(batches):
-                paragraphs, bounds, items = paragraph_shingles(row["text"], width, size)
+                paragraphs, bounds, items, lines = paragraph_shingles(row["text"], width, size, lines=True)
                 if paragraphs:
                     nodes = np.add.reduceat(mix(items), bounds).view(np.int64).tolist()
                     if len(seen) > REMEMBERED:
@@ -173,18 +172,20 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
                         for at, key in zip(np.flatnonzero(new), keys.view(np.int64), strict=True):
                             buckets[at] = key
                     yield from zip([row["doc_id"]] * len(nodes), *zip(*paragraphs, strict=True), nodes, buckets, strict=True)
+                    yield from ((row["doc_id"], line, None, whole, None) for line, whole in lines)
 
         yield from batched(signed(), SIGNED)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def expanded() -> Iterator[tuple]:
             for row in rows(batches):
-                _, bounds, items = paragraph_shingles(row["text"], width, size)
+                _, bounds, items, _ = paragraph_shingles(row["text"], width, size)
                 if len(bounds):
                     nodes, ends = np.add.reduceat(mix(items), bounds).view(np.int64).tolist(), np.append(bounds[1:], len(items))
                     places = dict(zip(nodes, zip(bounds, ends, strict=True), strict=True))
                     for node in places.keys() & set(row["nodes"]):
-                        found = np.unique(items[slice(*places[node])])
+                        found = np.sort(items[slice(*places[node])])
+                        found = found[np.append(True, found[1:] != found[:-1])]
                         yield node, len(found), found.view(np.int64)
 
         yield from batched(expanded(), pa.schema([("node", pa.int64()), ("n", pa.int64()), ("items", pa.list_(pa.int64()))]))
@@ -192,7 +193,8 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
     texts = docs.select("doc_id", "text")
     named = texts.where("doc_id is not null")
     signed = named.mapInArrow(sign, "doc_id long, first int, last int, node long, buckets array<long>").transform(written)
-    places = signed.select("doc_id", "first", "last", "node")
+    places = signed.where("last is not null").select("doc_id", "first", "last", "node")
+    lines = signed.where("last is null").select("doc_id", F.col("first").alias("line"), F.col("node").alias("hash"))
     firsts = places.groupBy("node").agg(F.min(F.struct("doc_id", "first")).alias("place"), F.count("*").alias("n"))
     entries = signed.where("buckets is not null").select("node", F.explode("buckets").alias("bucket"))
 
@@ -210,6 +212,9 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
         def done() -> Iterator[tuple]:
             for row in rows(batches):
                 data = (row["text"] or "").encode()
+                if row["removed"] is None and row["n_sentences"] is not None:  # nothing to look for
+                    yield row["doc_id"], row["n_sentences"], [], len(data), 0, row["text"], row["common"] or []
+                    continue
                 array = LOWER[np.frombuffer(data, np.uint8)]
                 start, end = word_bounds(array)
                 sentences = start[sentence_starts(array, start, end, size)[1]].tolist()
@@ -223,5 +228,6 @@ def remove_repeated_paragraphs(docs: DataFrame, percent: int = 80, width: int =
 
         yield from batched(done(), pa.schema([("doc_id", pa.int64()), ("n_sentences", pa.int64()), ("removed", pa.list_(pa.int32())), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string()), ("common", pa.list_(pa.int32()))]), 256)
 
-    marked = texts.join(cuts, "doc_id", "left").join(repeated_lines(named, width), "doc_id", "left")
+    sentences = places.groupBy("doc_id").agg(F.max("last").alias("n_sentences"))
+    marked = texts.join(sentences, "doc_id", "left").join(cuts, "doc_id", "left").join(repeated_lines(lines), "doc_id", "left")
     return marked.mapInArrow(cut, "doc_id long, n_sentences long, removed array<int>, n_bytes long, n_removed long, text string, common array<int>")

@@ -17,7 +17,7 @@ from cellarbook.llm.licences import PHRASES, scan_licences
 from cellarbook.llm.mixing import capped_targets, mix_sources, repeat_documents
 from cellarbook.llm.neighbours import Floors, Forest, nearest
 from cellarbook.llm.packing import pack_documents
-from cellarbook.llm.paragraphs import paragraph_bounds, remove_repeated_paragraphs
+from cellarbook.llm.paragraphs import paragraph_bounds, paragraph_shingles, remove_repeated_paragraphs
 from cellarbook.llm.pieces import PieceCounter, count_pieces
 from cellarbook.llm.quality import quality_rules
 from cellarbook.llm.repeats import remove_repeats, suffix_array
@@ -176,6 +176,13 @@ def test_passages_without_punctuation_go_too(spark):
         assert 0.5 * len(passages[i // 4 % 2]) < found[i]["n_removed"] < 1.3 * len(passages[i // 4 % 2])
 
 
+def test_lines_are_hashed_with_the_paragraphs():
+    text = "\nOne two three four five\nsix seven\n\n  one TWO three\tfour five \nfive four three two one"
+    lines = paragraph_shingles(text, 5, 30, lines=True)[3]
+    assert [line for line, _ in lines] == [1, 4, 5]
+    assert lines[0][1] == lines[1][1] != lines[2][1]
+
+
 def test_paragraphs_cover_every_sentence_and_overlap_little():
     random = np.random.default_rng(4)
     for _ in range(2000):
