@@ -48,11 +48,13 @@ class WordTokenizer:
     The tokenizer's rules never join characters across white space, so the ids
     of recently seen words are remembered instead of worked out again.  Where
     the tokenizer lower-cases and splits words as `_PARTS` does, which is tried
-    out first, words of Latin letters go straight to its merges.
+    out first, words of Latin letters go straight to its merges.  About
+    `remembered` words are kept, fewer where they are long; when half of these
+    are new, those not seen since the last time are forgotten.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000) -> None:
-        self.tokenizer, self.known, self.remembered = Tokenizer.from_file(path), {}, remembered
+    def __init__(self, path: str, remembered: int = 500_000) -> None:
+        self.tokenizer, self.known, self.older, self.remembered, self.letters = Tokenizer.from_file(path), {}, {}, remembered, 0
         tried = ["Don't", "ÉTÉ,", "x1234y--z'll", "façade", "Größe's", "<|a|>", "WE'VE", "ñandú&&&", "THE!!"]
         self.direct = all(self._merged(word) == self._encoded([word])[0] for word in tried)
         added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -69,12 +71,15 @@ class WordTokenizer:
 
     def __call__(self, text: str) -> bytes:
         words = _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
-        known = self.known
-        if len(known) > self.remembered:
-            known.clear()
-        other = []
-        for word in set(words).difference(known):
-            if self.direct and _LATIN.fullmatch(word) and not self.added(word):
+        if 2 * len(self.known) > self.remembered or self.letters > 8 * self.remembered:
+            self.known, self.older, self.letters = {}, self.known, 0
+        known, older, other = self.known, self.older, []
+        new = set(words).difference(known)
+        self.letters += sum(map(len, new))
+        for word in new:
+            if word in older:
+                known[word] = older[word]
+            elif self.direct and _LATIN.fullmatch(word) and not self.added(word):
                 known[word] = self._merged(word)
             else:
                 other.append(word)

@@ -16,7 +16,7 @@ from cellarbook.llm.jaccard import jaccard_join
 from cellarbook.llm.licences import PHRASES, scan_licences
 from cellarbook.llm.mixing import capped_targets, mix_sources, repeat_documents
 from cellarbook.llm.neighbours import Floors, Forest, nearest
-from cellarbook.llm.packing import pack_documents
+from cellarbook.llm.packing import WordTokenizer, pack_documents
 from cellarbook.llm.paragraphs import paragraph_bounds, paragraph_shingles, remove_repeated_paragraphs
 from cellarbook.llm.pieces import PieceCounter, count_pieces
 from cellarbook.llm.quality import quality_rules
@@ -183,6 +183,15 @@ def test_lines_are_hashed_with_the_paragraphs():
     assert lines[0][1] == lines[1][1] != lines[2][1]
 
 
+def test_remembered_words_take_bounded_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode, plain = WordTokenizer(path, remembered=1000), Tokenizer.from_file(path)
+    for k in range(300):  # long words of digits and letters, made up for the test
+        text = " ".join(["the", *(f"{k}x{j}" * 20 for j in range(3)), f"{k - 1}x0" * 20])
+        assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert sum(map(len, encode.known)) + sum(map(len, encode.older)) < 18_000
+
+
 def test_paragraphs_cover_every_sentence_and_overlap_little():
     random = np.random.default_rng(4)
     for _ in range(2000):
